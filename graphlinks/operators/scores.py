@@ -123,14 +123,6 @@ def score_candidates(
     )
 
 
-def canonical_request_pairs(requests: DataFrame) -> DataFrame:
-    """Scorable-shape pairs of a request table as ``(smaller, larger)`` ids."""
-    s, d = F.col(SRC), F.col(DST)
-    return requests.where(s.isNotNull() & d.isNotNull() & (s != d)).select(
-        F.least(s, d).alias(SRC), F.greatest(s, d).alias(DST), *[c for c in requests.columns if c not in (SRC, DST)]
-    )
-
-
 def attach_degrees(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
     """Add ``du`` and ``dv``; pairs with an endpoint outside the graph drop out."""
     return pairs.join(degree_lookup(degrees, SRC, "du"), SRC).join(
@@ -170,12 +162,14 @@ def score_pairs(
     edges: DataFrame,
     degrees: DataFrame | None = None,
     keep: list[str] | None = None,
+    with_degrees: bool = False,
 ) -> DataFrame:
     """Score given pairs (``source_node < destination_node``, distinct).
 
     Pairs naming a node outside the graph are dropped; pairs without a shared
     neighbor are kept with CN = JC = AA = RA = ND = 0.  ``keep`` lists extra
-    columns of ``pairs`` to carry through (one value per pair).
+    columns of ``pairs`` to carry through (one value per pair);
+    ``with_degrees`` adds both endpoint degrees as ``du`` and ``dv``.
     """
     keep = keep or []
     degrees = node_degrees(edges) if degrees is None else degrees
@@ -220,4 +214,5 @@ def score_pairs(
         DST,
         *keep,
         *_score_columns(F.col("cn"), F.col("du"), F.col("dv"), F.col("aa"), F.col("ra")),
+        *([F.col("du").cast("long").alias("du"), F.col("dv").cast("long").alias("dv")] if with_degrees else []),
     )
