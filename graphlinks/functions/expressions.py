@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 SRC = "source_node"
 DST = "destination_node"
 
-# Fixed-point scale of the resource-allocation terms: each 1/d(w) term is
-# rounded to 12 decimal places, as a decimal(…,12) sum would give.
+# Fixed-point scale of the Adamic-Adar and resource-allocation terms: each
+# term is rounded to 12 decimal places (for resource allocation exactly as a
+# decimal(…,12) sum would give) and summed as an exact long.
 RA_SCALE = 10**12
 
 
@@ -35,14 +36,18 @@ def high(u: str | Column, v: str | Column) -> Column:
     return F.greatest(col(u), col(v))
 
 
-def adamic_weight(degree: str | Column) -> Column:
-    """1 / log10(d): the Adamic-Adar contribution of a shared neighbor.
+def adamic_weight_units(degree: str | Column) -> Column:
+    """round(10^12 / log10(d)) as a long: the Adamic-Adar term of a shared
+    neighbor in fixed point.
 
+    Summing fixed-point longs makes the score exact and independent of the
+    order in which a pair's terms arrive, so equal sums stay equal (and ties
+    break by id) on every run.  The term is within 5e-13 of 1 / log10(d).
     A shared neighbor has degree >= 2; degree 1 (log10 = 0) gives null rather
     than a division by zero.
     """
     d = col(degree)
-    return F.when(d > 1, F.lit(1.0) / F.log10(d.cast("double")))
+    return F.when(d > 1, F.round(F.lit(float(RA_SCALE)) / F.log10(d.cast("double"))).cast("long"))
 
 
 def resource_weight_units(degree: str) -> Column:

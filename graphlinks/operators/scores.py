@@ -17,8 +17,9 @@ Two plans compute the same numbers:
   number of paths in the graph.  Pairs without a shared neighbor are kept
   with zero scores.
 
-Resource-allocation terms are 1/d(w) rounded to 12 decimal places and summed
-exactly as fixed-point longs; Adamic-Adar uses the base-10 logarithm.
+Adamic-Adar terms (1/log10 d(w), base-10 logarithm) and resource-allocation
+terms (1/d(w)) are rounded to 12 decimal places and summed exactly as
+fixed-point longs, so a score never depends on the order of its terms.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from graphlinks.functions.expressions import (
     DST,
     SRC,
-    adamic_weight,
+    adamic_weight_units,
     resource_weight_units,
     units_to_double,
 )
@@ -56,7 +57,7 @@ def _score_columns(cn: Column, du: Column, dv: Column, aa: Column, ra_units: Col
         cn.cast("long").alias(CN),
         F.when(union > 0, cn_d / union).otherwise(F.lit(0.0)).alias(JC),
         product.alias(PA),
-        F.coalesce(aa, F.lit(0.0)).cast("double").alias(AA),
+        units_to_double(F.coalesce(aa, F.lit(0))).alias(AA),
         units_to_double(F.coalesce(ra_units, F.lit(0))).alias(RA),
         F.when(product > 0, cn_d / F.sqrt(product.cast("double"))).otherwise(F.lit(0.0)).alias(ND),
         du.cast("long").alias(DU),
@@ -78,7 +79,7 @@ def score_candidates(
         edges,
         degrees,
         left_columns={
-            "aa_term": adamic_weight("via_degree"),
+            "aa_term": adamic_weight_units("via_degree"),
             "ra_term": resource_weight_units("via_degree"),
         },
         paths_per_cell=paths_per_cell,
@@ -98,7 +99,7 @@ def score_candidates(
         F.lit(0).alias("path"),
         F.lit(None).cast("long").alias("source_degree"),
         F.lit(None).cast("long").alias("destination_degree"),
-        F.lit(None).cast("double").alias("aa_term"),
+        F.lit(None).cast("long").alias("aa_term"),
         F.lit(None).cast("long").alias("ra_term"),
         F.lit(1).alias("is_edge"),
     )
@@ -179,7 +180,7 @@ def score_pairs(
         SRC,
         DST,
         F.lit(1).alias("shared"),
-        adamic_weight("via_degree").alias("aa_term"),
+        adamic_weight_units("via_degree").alias("aa_term"),
         resource_weight_units("via_degree").alias("ra_term"),
         F.lit(None).cast("long").alias("du"),
         F.lit(None).cast("long").alias("dv"),
@@ -189,7 +190,7 @@ def score_pairs(
         SRC,
         DST,
         F.lit(0).alias("shared"),
-        F.lit(0.0).alias("aa_term"),
+        F.lit(0).cast("long").alias("aa_term"),
         F.lit(0).cast("long").alias("ra_term"),
         F.col("du").cast("long").alias("du"),
         F.col("dv").cast("long").alias("dv"),
