@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphlinks.operators import events as ev
 from graphlinks.operators import requests as rq
-from graphlinks.operators.graph import node_degrees
-from graphlinks.plans.graph_queries import edges_of
+from graphlinks.plans.graph_queries import edges_of, graph_of
 from graphlinks.runtime import stable_path
 from graphlinks.sources.tables import collab_events, pair_requests
 
@@ -49,8 +48,8 @@ def late_event_quarantine(spark: SparkSession, base_dir: str, lateness_seconds:
 
 def request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status of every scoring request: ok or its first defect."""
-    edges = edges_of(spark, base_dir)
-    status = rq.request_status(pair_requests(spark, base_dir), edges, node_degrees(edges))
+    edges, degrees = graph_of(spark, base_dir)
+    status = rq.request_status(pair_requests(spark, base_dir), edges, degrees)
     return status.select("request_id", "status")
 
 
@@ -61,9 +60,9 @@ def pair_neighborhoods(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def common_neighbor_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every shared co-author of every scorable request, with its degree."""
-    return rq.common_neighbor_rows(pair_requests(spark, base_dir), edges_of(spark, base_dir))
+    return rq.common_neighbor_rows(pair_requests(spark, base_dir), *graph_of(spark, base_dir))
 
 
 def score_given_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct requested pairs with request counts and the seven features."""
-    return rq.score_requested_pairs(pair_requests(spark, base_dir), edges_of(spark, base_dir))
+    return rq.score_requested_pairs(pair_requests(spark, base_dir), *graph_of(spark, base_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators import graph, labels, ranking
-from graphlinks.operators.paths import two_hop_paths as path_table
+from graphlinks.operators.paths import path_rows
 from graphlinks.operators.scores import AA, CN, DU, FEATURES, JC, ND, PA, RA, score_candidates
 from graphlinks.runtime import materialize, stable_path
 from graphlinks.sources.sinks import read_ranking, write_ranking
@@ -23,11 +23,20 @@ DEFAULT_SEED = 42
 
 
 def edges_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    return graph.simple_graph(coauthor_edges(spark, base_dir))
+    """The simple graph, materialized: later plans scan it several times
+    (both sides of the path join, degrees, edge marks), and deduplicating the
+    raw edge list once is cheaper than once per scan."""
+    return materialize(graph.simple_graph(coauthor_edges(spark, base_dir)))
+
+
+def graph_of(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``(edges, degrees)``, both materialized."""
+    edges = edges_of(spark, base_dir)
+    return edges, materialize(graph.node_degrees(edges))
 
 
 def candidates_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    return score_candidates(edges_of(spark, base_dir))
+    return score_candidates(*graph_of(spark, base_dir))
 
 
 def stored_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,12 +94,13 @@ def edge_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def two_hop_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every path u - w - v with u < v."""
-    return path_table(edges_of(spark, base_dir))
+    edges, degrees = graph_of(spark, base_dir)
+    return path_rows(edges, degrees, with_end_degree=False).select(SRC, "via_node", DST)
 
 
 def triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of co-author triangles."""
-    return graph.triangle_count(edges_of(spark, base_dir))
+    return graph.triangle_count(*graph_of(spark, base_dir))
 
 
 def candidate_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,10 +110,10 @@ def candidate_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     missing links need the candidate aggregate.  The two one-row aggregates
     are combined by a union and a final sum, without a join.
     """
-    edges = edges_of(spark, base_dir)
+    edges, degrees = graph_of(spark, base_dir)
     d = F.col("degree")
     zero = F.lit(0).cast("long")
-    from_degrees = graph.node_degrees(edges).agg(
+    from_degrees = degrees.agg(
         F.count(F.lit(1)).cast("long").alias("nodes"),
         (F.sum(d) / 2).cast("long").alias("edges"),
         F.max(d).cast("long").alias("max_degree"),
@@ -112,7 +122,7 @@ def candidate_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         zero.alias("missing_links"),
     )
     label = F.col("label")
-    from_candidates = score_candidates(edges).agg(
+    from_candidates = score_candidates(edges, degrees).agg(
         zero.alias("nodes"),
         zero.alias("edges"),
         zero.alias("max_degree"),

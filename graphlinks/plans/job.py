@@ -83,7 +83,8 @@ def labeled_features(
     ``labeled`` holds every labeled pair with its seven features and label.
     """
     edges = materialize(simple_graph(raw_edges))
-    candidates = materialize(score_candidates(edges, node_degrees(edges), paths_per_cell))
+    degrees = materialize(node_degrees(edges))
+    candidates = materialize(score_candidates(edges, degrees, paths_per_cell))
     cols = [SRC, DST, *FEATURES, "label"]
     labeled = materialize(labeled_links(candidates, seed, cols))
     return edges, candidates, labeled
