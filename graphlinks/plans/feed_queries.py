@@ -26,7 +26,8 @@ def edge_upsert_from_events(spark: SparkSession, base_dir: str) -> DataFrame:
     The merged table is written (replacing the previous version) and read
     back; merging the same feed again yields the same table.
     """
-    latest = ev.latest_change_per_pair(ev.valid_changes(collab_events(spark, base_dir)))
+    changes = ev.valid_changes(ev.event_dedup(collab_events(spark, base_dir)))
+    latest = ev.latest_change_per_pair(changes)
     merged = ev.merge_edge_changes(edges_of(spark, base_dir), latest)
     path = stable_path(spark, "edge_upsert_from_events")
     merged.write.mode("overwrite").parquet(path)

@@ -77,16 +77,23 @@ JOIN deg dv ON dv.node = p.v
 LEFT JOIN shared sh ON sh.u = p.u AND sh.v = p.v
 """
 
-EVENT_DEDUP_SQL = """
-SELECT event_id, source_node, destination_node, paper_key, op, event_time, min(ingest_time) AS ingest_time
-FROM collab_events
-GROUP BY event_id, source_node, destination_node, paper_key, op, event_time
-"""
+FIRST_ARRIVALS = """firsts AS (
+  SELECT event_id, source_node, destination_node, paper_key, op, event_time, ingest_time FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY event_id
+      ORDER BY ingest_time NULLS FIRST, source_node NULLS FIRST, destination_node NULLS FIRST,
+               paper_key NULLS FIRST, op NULLS FIRST, event_time NULLS FIRST) AS rn
+    FROM collab_events
+  ) WHERE rn = 1
+)"""
 
-VALID_CHANGES = """changes AS (
+EVENT_DEDUP_SQL = with_ctes(FIRST_ARRIVALS) + "SELECT * FROM firsts"
+
+VALID_CHANGES = FIRST_ARRIVALS + """,
+changes AS (
   SELECT event_id, least(source_node, destination_node) AS u, greatest(source_node, destination_node) AS v,
          lower(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) AS op, event_time
-  FROM collab_events
+  FROM firsts
   WHERE source_node IS NOT NULL AND destination_node IS NOT NULL AND source_node <> destination_node
     AND lower(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) IN ('add', 'remove')
 ),
@@ -165,3 +172,57 @@ EDGE_FILE_INGEST_SQL = with_ctes(CLASSIFIED_LINES) + """
 SELECT DISTINCT least(a, b) AS source_node, greatest(a, b) AS destination_node
 FROM classified WHERE kind = 'valid'
 """
+
+KEPT_ADDS = """kept AS (
+  SELECT DISTINCT event_id, least(source_node, destination_node) AS u,
+         greatest(source_node, destination_node) AS v, event_time
+  FROM collab_events
+  WHERE source_node IS NOT NULL AND destination_node IS NOT NULL AND source_node <> destination_node
+    AND lower(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) = 'add'
+)"""
+
+STREAMING_EDGE_INGEST_SQL = with_ctes(KEPT_ADDS) + """
+SELECT u AS source_node, v AS destination_node, min(event_time) AS first_event_time,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS event_count
+FROM kept GROUP BY u, v
+"""
+
+STREAMING_DAILY_NEW_LINKS_SQL = with_ctes(KEPT_ADDS) + """
+SELECT DATE '1970-01-01' + CAST(epoch_us(event_time) // 86400000000 AS INTEGER) AS day,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS add_events,
+       CAST(count(DISTINCT (u, v)) AS BIGINT) AS distinct_pairs
+FROM kept GROUP BY 1
+"""
+
+STREAMING_EDGE_UPSERT_SQL = EDGE_UPSERT_FROM_EVENTS_SQL
+
+STREAMING_DEGREE_UPDATES_SQL = with_ctes(GRAPH, VALID_CHANGES, MERGED_EDGES) + """
+SELECT node, CAST(count(*) AS BIGINT) AS degree FROM (
+  SELECT u AS node FROM merged UNION ALL SELECT v AS node FROM merged
+) GROUP BY node
+"""
+
+REQUEST_SHARED_TERMS = """shared AS (
+  SELECT ok.request_id, count(*) AS cn, sum(CAST(round(1e12 / log10(dw.degree)) AS BIGINT)) AS aa_units,
+         sum((2000000000000 + dw.degree) // (2 * dw.degree)) AS ra_units
+  FROM ok
+  JOIN s s1 ON s1.a = ok.source_node
+  JOIN s s2 ON s2.a = ok.destination_node AND s2.b = s1.b
+  JOIN deg dw ON dw.node = s1.b
+  GROUP BY ok.request_id
+)"""
+
+STREAMING_REQUEST_SCORING_SQL = with_ctes(GRAPH, SYMMETRIC, DEGREES, SCORABLE, REQUEST_SHARED_TERMS) + """
+SELECT ok.request_id, ok.source_node, ok.destination_node,
+       CAST(coalesce(sh.cn, 0) AS BIGINT) AS common_neighbors_count,
+       CAST(coalesce(sh.cn, 0) AS DOUBLE) / CAST(du.degree + dv.degree - coalesce(sh.cn, 0) AS DOUBLE) AS jaccard_coefficient,
+       CAST(du.degree * dv.degree AS BIGINT) AS pref_attach_score,
+       CAST(coalesce(sh.aa_units, 0) AS DOUBLE) / 1e12 AS adamic_score,
+       CAST(coalesce(sh.ra_units, 0) AS DOUBLE) / 1e12 AS resource_allocation_index,
+       CAST(coalesce(sh.cn, 0) AS DOUBLE) / sqrt(CAST(du.degree * dv.degree AS DOUBLE)) AS neighborhood_distance_score,
+       CAST(du.degree AS BIGINT) AS source_node_degree
+FROM ok
+JOIN deg du ON du.node = ok.source_node
+JOIN deg dv ON dv.node = ok.destination_node
+LEFT JOIN shared sh ON sh.request_id = ok.request_id
+"""

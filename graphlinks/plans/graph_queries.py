@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlinks.functions.expressions import DST, SRC
-from graphlinks.operators import graph, labels, ranking
+from graphlinks.operators import graph, labels, ranking, sketches
 from graphlinks.operators.paths import path_rows
 from graphlinks.operators.scores import AA, CN, DU, FEATURES, JC, ND, PA, RA, score_candidates
 from graphlinks.runtime import materialize, stable_path
@@ -290,3 +290,27 @@ def per_author_recommendations(spark: SparkSession, base_dir: str, k: int = 10)
     """For every author, the k best authors two steps away by Adamic-Adar."""
     missing = candidates_of(spark, base_dir).where(F.col("label") == 0)
     return ranking.per_node_top_k(missing, AA, k)
+
+
+# Sketches
+
+
+def approx_node_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of authors (HLL sketch, relative error well under 5%)."""
+    return sketches.approx_node_count(coauthor_edges(spark, base_dir))
+
+
+def approx_degree_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate degree quantiles 0.5, 0.9, 0.99 and 0.999."""
+    return sketches.approx_degree_quantiles(edges_of(spark, base_dir))
+
+
+def approx_candidate_pair_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of candidate pairs, without generating any path."""
+    return sketches.approx_candidate_pair_count(edges_of(spark, base_dir))
+
+
+def approx_jaccard_similar_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs with strongly overlapping co-author sets, found by MinHash LSH."""
+    edges, degrees = graph_of(spark, base_dir)
+    return sketches.approx_jaccard_similar_pairs(edges, degrees=degrees)

@@ -10,6 +10,7 @@ from graphlinks.plans import feed_sql as fs
 from graphlinks.plans import graph_queries as gq
 from graphlinks.plans import graph_sql as gs
 from graphlinks.plans import job_queries as jq
+from graphlinks.streaming import queries as sq
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -51,6 +52,11 @@ CASES = {
     "read_edge_list": (jq.read_edge_list, fs.READ_EDGE_LIST_SQL),
     "edge_line_quarantine": (jq.edge_line_quarantine, fs.EDGE_LINE_QUARANTINE_SQL),
     "edge_file_ingest": (jq.edge_file_ingest, fs.EDGE_FILE_INGEST_SQL),
+    "streaming_edge_ingest": (sq.streaming_edge_ingest, fs.STREAMING_EDGE_INGEST_SQL),
+    "streaming_daily_new_links": (sq.streaming_daily_new_links, fs.STREAMING_DAILY_NEW_LINKS_SQL),
+    "streaming_edge_upsert": (sq.streaming_edge_upsert, fs.STREAMING_EDGE_UPSERT_SQL),
+    "streaming_degree_updates": (sq.streaming_degree_updates, fs.STREAMING_DEGREE_UPDATES_SQL),
+    "streaming_request_scoring": (sq.streaming_request_scoring, fs.STREAMING_REQUEST_SCORING_SQL),
 }
 
 
@@ -60,7 +66,18 @@ def test_small_tables_match_sql(spark, small_dir, name):
     assert_same_rows(query(spark, small_dir), small_dir, sql)
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
+# In the odd-rows copy one event id can carry different rows.  Streaming
+# deduplication keeps the copy its state store sees first, which is defined
+# for redeliveries (equal rows) but not for such conflicts.
+STREAM_DEDUP = {
+    "streaming_edge_ingest",
+    "streaming_daily_new_links",
+    "streaming_edge_upsert",
+    "streaming_degree_updates",
+}
+
+
+@pytest.mark.parametrize("name", sorted(set(CASES) - STREAM_DEDUP))
 def test_odd_rows_match_sql(spark, odd_dir, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, odd_dir), odd_dir, sql)
