@@ -85,12 +85,22 @@ def train_link_classifier(
 
     A train side holding a single label is rejected: a classifier fitted on it
     would predict that label for every pair.
+
+    Tree binning samples rows per partition, so the rows are first
+    hash-partitioned and sorted by pair: with the same seed and input the
+    fitted tree is then the same on every run, whatever the upstream layout.
     """
-    check_feature_slots(train.sparkSession, width)
+    spark = train.sparkSession
+    check_feature_slots(spark, width)
     labels = [r[0] for r in train.select("label").distinct().limit(3).collect()]
     if sorted(labels) != [0, 1]:
         raise ValueError(f"training data needs both labels 0 and 1, found {sorted(labels)}")
-    training = train.withColumn("label", F.col("label").cast("double"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    training = (
+        train.repartition(partitions, SRC, DST)
+        .sortWithinPartitions(SRC, DST)
+        .withColumn("label", F.col("label").cast("double"))
+    )
     return link_classifier(width, num_trees, max_depth, seed).fit(training)
 
 

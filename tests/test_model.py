@@ -15,13 +15,19 @@ from graphlinks.plans import model as m
 
 
 def feature_rows(spark, n=400, seed=0):
-    """Made-up feature rows in which label 1 has clearly larger CN and AA."""
+    """Made-up feature rows: label 1 pairs share most of their small
+    neighborhoods, label 0 pairs share one neighbor of large neighborhoods,
+    so the classes stay apart after row-wise normalization."""
     rng = random.Random(seed)
     rows = []
     for i in range(n):
         label = i % 2
-        cn = rng.randint(3, 9) if label else rng.randint(1, 2)
-        du, dv = rng.randint(cn, 20), rng.randint(cn, 20)
+        if label:
+            cn = rng.randint(5, 9)
+            du, dv = cn + rng.randint(0, 1), cn + rng.randint(0, 1)
+        else:
+            cn = 1
+            du, dv = rng.randint(10, 20), rng.randint(10, 20)
         rows.append((i, i + n, cn, cn / (du + dv - cn), du * dv, cn * 1.5, cn * 0.2, cn / (du * dv) ** 0.5, du, label))
     cols = [SRC, DST, *FEATURES, "label"]
     return spark.createDataFrame(rows, cols).withColumn("label", F.col("label").cast("int"))
@@ -65,7 +71,7 @@ def test_forest_learns_separable_links_and_metrics_agree(spark):
     assert accuracy["accuracy"] >= 0.9
     assert accuracy["test_error"] == pytest.approx(1 - accuracy["accuracy"])
     evaluator = MulticlassClassificationEvaluator(labelCol="label_d", predictionCol="prediction", metricName="accuracy")
-    assert evaluator.evaluate(predictions.withColumn("label_d", F.col("label").cast("double"))) == pytest.approx(
+    assert evaluator.evaluate(predictions.drop("probability").withColumn("label_d", F.col("label").cast("double"))) == pytest.approx(
         accuracy["accuracy"]
     )
     bad = predictions.where((F.col("prediction") == 1.0) != (F.col("probability") > 0.5)).count()
