@@ -28,6 +28,17 @@ from graphlinks.operators.graph import node_degrees, symmetric_edges
 DEFAULT_PATHS_PER_CELL = 1 << 21
 
 
+def fan_out_partitions(df: DataFrame) -> int:
+    """Partitions for an operator whose output is much larger than its input.
+
+    Adaptive execution sizes shuffle partitions by their input bytes, which
+    would put a small edge table -- and the billions of paths it expands to --
+    into a handful of tasks.  Explicit repartitioning to the session's
+    configured shuffle width is kept as is by adaptive execution.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def degree_lookup(degrees: DataFrame, key: str, degree: str) -> DataFrame:
     return degrees.select(F.col("node").alias(key), F.col("degree").alias(degree))
 
@@ -91,11 +102,13 @@ def pair_neighbors(
         bucket.alias("cell_b"),
         every.alias("cell_a"),
     )
-    return (
-        left.join(right, ["via_node", "cell_a", "cell_b"])
-        .where(F.col(SRC) < F.col(DST))
-        .drop("cell_a", "cell_b")
-    )
+    keys = ["via_node", "cell_a", "cell_b"]
+    # Both sides are hash-partitioned on the join keys with the same width, so
+    # the sort-merge join reuses this partitioning and adds no shuffle.
+    n = fan_out_partitions(rows)
+    left = left.repartition(n, *keys)
+    right = right.repartition(n, *keys)
+    return left.join(right, keys).where(F.col(SRC) < F.col(DST)).drop("cell_a", "cell_b")
 
 
 def path_rows(

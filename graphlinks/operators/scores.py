@@ -35,7 +35,7 @@ from graphlinks.functions.expressions import (
     units_to_double,
 )
 from graphlinks.operators.graph import node_degrees, symmetric_edges
-from graphlinks.operators.paths import DEFAULT_PATHS_PER_CELL, degree_lookup, path_rows
+from graphlinks.operators.paths import DEFAULT_PATHS_PER_CELL, degree_lookup, fan_out_partitions, path_rows
 
 CN = "common_neighbors_count"
 JC = "jaccard_coefficient"
@@ -150,7 +150,8 @@ def shared_neighbor_rows(pairs_with_degrees: DataFrame, edges: DataFrame, degree
     )
     sym = symmetric_edges(edges)
     around = sym.select(F.col(SRC).alias("pivot"), F.col(DST).alias("via_node"))
-    expanded = pivots.join(around, "pivot")
+    n = fan_out_partitions(pivots)
+    expanded = pivots.repartition(n, "pivot").join(around.repartition(n, "pivot"), "pivot")
     adjacent = sym.select(F.col(SRC).alias("via_node"), F.col(DST).alias("other"))
     shared = expanded.join(adjacent, ["via_node", "other"], "left_semi")
     return shared.join(degree_lookup(degrees, "via_node", "via_degree"), "via_node").select(

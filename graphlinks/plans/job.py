@@ -7,10 +7,10 @@ for each of the six measures, splits the labeled pairs 80/20 by seeded hash,
 trains a one-tree random forest on the train side, writes up to 10,000 test
 predictions and a six-statement run report, and returns a one-row summary.
 
-Intermediate tables that feed several actions (the simple graph, the scored
-candidates, the labeled features) are materialized once with a reliable
-checkpoint, so the two-hop aggregation runs once per job and a lost executor
-recomputes from the checkpoint, not from the raw input.  Every output is
+Intermediate tables that feed several actions (the simple graph, degrees, the
+scored candidates, the labeled and split features) are written once as
+Parquet under the checkpoint folder, so the two-hop aggregation runs once per
+job and a lost executor recomputes from those tables, not from the raw input.  Every output is
 written in ``overwrite`` mode, so rerunning after a stop replaces whatever the
 stopped attempt left.
 """
@@ -76,18 +76,22 @@ class JobOutputs:
 
 
 def labeled_features(
-    raw_edges: DataFrame, seed: int = 42, paths_per_cell: int = DEFAULT_PATHS_PER_CELL
+    raw_edges: DataFrame,
+    seed: int = 42,
+    train_fraction: float = 0.8,
+    paths_per_cell: int = DEFAULT_PATHS_PER_CELL,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(edges, candidates, labeled)``, each materialized.
+    """``(edges, degrees, labeled)``, each materialized.
 
-    ``labeled`` holds every labeled pair with its seven features and label.
+    ``labeled`` holds every labeled pair with its seven features, its label
+    and its ``side`` of the seeded train/test split.
     """
     edges = materialize(simple_graph(raw_edges))
     degrees = materialize(node_degrees(edges))
     candidates = materialize(score_candidates(edges, degrees, paths_per_cell))
     cols = [SRC, DST, *FEATURES, "label"]
-    labeled = materialize(labeled_links(candidates, seed, cols))
-    return edges, candidates, labeled
+    labeled = materialize(train_test_split(labeled_links(candidates, seed, cols), seed, train_fraction))
+    return edges, degrees, labeled
 
 
 def write_measure_rankings(labeled: DataFrame, outputs: JobOutputs, k: int = 100, mode: str = "overwrite") -> None:
@@ -106,13 +110,15 @@ def measure_rankings_job(
     """Score the labeled pairs, write the six rankings, return the features."""
     _, _, labeled = labeled_features(raw_edges, seed)
     write_measure_rankings(labeled, outputs, k, mode)
-    return labeled
+    return labeled.drop("side")
 
 
-def run_counts(edges: DataFrame, split: DataFrame) -> dict:
-    """Counts of the run report (three small aggregate actions)."""
-    edge_rows = edges.count() * 2
-    node_count = node_degrees(edges).count()
+def run_counts(degrees: DataFrame, split: DataFrame) -> dict:
+    """Counts of the run report (two one-row aggregate actions)."""
+    graph = degrees.agg(
+        F.count(F.lit(1)).alias("nodes"), F.coalesce(F.sum("degree"), F.lit(0)).alias("ends")
+    ).first()
+    edge_rows, node_count = graph["ends"], graph["nodes"]
     sides = split.agg(
         F.count(F.lit(1)).alias("labeled_pairs"),
         F.count(F.when(F.col("side") == "train", F.lit(1))).alias("train_rows"),
@@ -146,8 +152,7 @@ def link_prediction_job(
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"stop_after must be one of {STAGES}")
     spark = raw_edges.sparkSession
-    edges, _, labeled = labeled_features(raw_edges, seed, paths_per_cell)
-    split = materialize(train_test_split(labeled, seed, train_fraction))
+    _, degrees, split = labeled_features(raw_edges, seed, train_fraction, paths_per_cell)
 
     def summary(counts: dict, accuracy: float | None) -> DataFrame:
         row = (counts["edge_rows"], counts["node_count"], counts["labeled_pairs"],
@@ -155,7 +160,7 @@ def link_prediction_job(
         return spark.createDataFrame([row], SUMMARY_SCHEMA)
 
     write_measure_rankings(split, outputs, mode=mode)
-    counts = run_counts(edges, split)
+    counts = run_counts(degrees, split)
     if stop_after == "rankings":
         return summary(counts, None)
     write_run_report(spark.createDataFrame([counts]), outputs.report, train_fraction, mode)

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlinks.functions.expressions import DST, SRC
-from graphlinks.operators.graph import simple_graph
 from graphlinks.operators.ranking import top_links
 from graphlinks.operators.scores import AA
 from graphlinks.plans import job
 from graphlinks.plans import model as m
-from graphlinks.plans.graph_queries import DEFAULT_SEED, candidates_of
+from graphlinks.plans.graph_queries import DEFAULT_SEED, candidates_of, graph_of
 from graphlinks.plans.model_queries import split_table, test_predictions
 from graphlinks.runtime import stable_path
 from graphlinks.sources import edge_files, sinks
@@ -55,8 +54,7 @@ def write_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_run_report(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The six-statement run report, written as one text file and read back."""
     split = split_table(spark, base_dir, seed)
-    edges = simple_graph(coauthor_edges(spark, base_dir))
-    counts = job.run_counts(edges, split)
+    counts = job.run_counts(graph_of(spark, base_dir)[1], split)
     path = stable_path(spark, "write_run_report")
     sinks.write_run_report(spark.createDataFrame([counts]), path)
     return sinks.read_run_report(spark, path)

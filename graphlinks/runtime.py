@@ -1,8 +1,9 @@
 """Session-level helpers: where durable intermediate data goes.
 
-Large intermediate tables (the scored candidate pairs, the static graph of a
-streaming job) are cut from their lineage with a reliable checkpoint so that a
-lost executor does not force the whole two-hop join to be recomputed.  The
+Large intermediate tables (the simple graph, degrees, the scored candidate
+pairs, the labeled features) are written once as Parquet under the checkpoint
+folder and read back, which cuts their lineage: a lost executor does not force
+the whole two-hop join to be recomputed, and repeated scans read columns.  The
 checkpoint folder comes from the session (``spark.checkpoint.dir``, which on a
 cluster names shared storage).  Only when a session has none -- a single-machine
 session, as in tests -- is a fresh local folder created and registered.
@@ -42,9 +43,17 @@ def stable_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once, write it as Parquet under the checkpoint folder,
+    and return a DataFrame reading it back.
+
+    This cuts the lineage like a reliable checkpoint, but the stored table is
+    columnar: later scans read only the columns they use and push filters
+    into the scan, which a checkpointed RDD of rows cannot do.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def cache(df: DataFrame) -> DataFrame:
