@@ -85,7 +85,8 @@ def pair_neighbors(
     row per ``(via_node, source_node < destination_node)`` with the extra
     left and right columns (expressions over ``rows``).
     """
-    rows = rows.withColumn("cells", grid_side("via_degree", paths_per_cell))
+    # A middle node with one neighbor forms no path; its rows need not move.
+    rows = rows.where(F.col("via_degree") > 1).withColumn("cells", grid_side("via_degree", paths_per_cell))
     bucket = F.pmod(F.xxhash64("end_node"), F.col("cells")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
     left = rows.select(

@@ -286,6 +286,21 @@ def top_missing_links_cn(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranking.top_links(candidates_of(spark, base_dir), CN, 100, missing_only=True)
 
 
+def top_missing_links_jc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best not-yet collaborations by Jaccard coefficient."""
+    return ranking.top_links(candidates_of(spark, base_dir), JC, 100, missing_only=True)
+
+
+def top_missing_links_pa(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best not-yet collaborations by preferential attachment."""
+    return ranking.top_links(candidates_of(spark, base_dir), PA, 100, missing_only=True)
+
+
+def top_missing_links_nd(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best not-yet collaborations by neighborhood distance (cosine)."""
+    return ranking.top_links(candidates_of(spark, base_dir), ND, 100, missing_only=True)
+
+
 def per_author_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """For every author, the k best authors two steps away by Adamic-Adar."""
     missing = candidates_of(spark, base_dir).where(F.col("label") == 0)

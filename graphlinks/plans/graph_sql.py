@@ -163,6 +163,9 @@ def top_missing_sql(measure: str) -> str:
 TOP_MISSING_LINKS_AA_SQL = top_missing_sql("adamic_score")
 TOP_MISSING_LINKS_RA_SQL = top_missing_sql("resource_allocation_index")
 TOP_MISSING_LINKS_CN_SQL = top_missing_sql("common_neighbors_count")
+TOP_MISSING_LINKS_JC_SQL = top_missing_sql("jaccard_coefficient")
+TOP_MISSING_LINKS_PA_SQL = top_missing_sql("pref_attach_score")
+TOP_MISSING_LINKS_ND_SQL = top_missing_sql("neighborhood_distance_score")
 
 BOTH_ENDS = """both_ends AS (
   SELECT source_node AS node, destination_node AS candidate, adamic_score FROM scored WHERE label = 0

@@ -23,7 +23,8 @@ from graphlinks.sources.tables import coauthor_edges, edge_lines
 
 
 def read_edge_list(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed edge lines read as the original job read its files."""
+    """Landed edge lines read leniently: tab-separated, first line of each file
+    skipped as a header, unparsable or missing fields null."""
     return edge_files.parse_edge_lines(edge_lines(spark, base_dir))
 
 
@@ -77,7 +78,7 @@ def link_prediction_job(spark: SparkSession, base_dir: str, seed: int = DEFAULT_
 
 
 def link_prediction_from_files(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The whole batch job on the landed edge files, read the original way."""
+    """The whole batch job on the landed edge files, read leniently."""
     raw = edge_files.parse_edge_lines(edge_lines(spark, base_dir))
     return job.link_prediction_job(raw, _outputs(spark, "link_prediction_from_files"), seed)
 

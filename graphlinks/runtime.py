@@ -15,7 +15,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -53,13 +52,9 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, "table")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def cache(df: DataFrame) -> DataFrame:
-    """Keep ``df`` for reuse within one job (memory, spilling to disk)."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
 
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that plain file APIs can read the path."""

@@ -3,7 +3,7 @@
 Edge files arrive as ``source_node<TAB>destination_node`` text, usually with a
 header line and sometimes with ``#`` comment lines.  Two readings are offered:
 
-* The reference reading (``read_edge_list`` for files on storage,
+* The lenient reading (``read_edge_list`` for files on storage,
   ``parse_edge_lines`` for a table of already-landed lines): tab separator,
   the first line of each file skipped as a header, no comment character, a
   fixed two-column ``bigint`` schema; unparsable or missing fields become
@@ -56,7 +56,7 @@ def _field_value(field: Column) -> Column:
 
 
 def parse_edge_lines(lines: DataFrame) -> DataFrame:
-    """The reference reading of landed lines: ``source_node, destination_node``.
+    """The lenient reading of landed lines: ``source_node, destination_node``.
 
     The first line of every file is skipped as a header (even when it holds an
     edge), empty lines give no row, every other line gives one row.  Fields

@@ -63,7 +63,8 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 
 REPORT_STATEMENTS = [
-    # The run report's six statements, in order; %d is replaced by a count.
+    # The run report's six statements, in order, worded exactly as the report
+    # format expects; %d is replaced by a count and %s by a percentage.
     "Total number of edges in the DBLP dataset %d",
     "Total number of people/nodes are %d",
     "Total number of links(Hidden and Missing) are %d",

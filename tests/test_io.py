@@ -38,7 +38,7 @@ def lines_df(spark):
     return spark.createDataFrame(LINES, "file_name string, line_no long, line string")
 
 
-def test_reference_reading(spark):
+def test_lenient_reading(spark):
     rows = [tuple(r) for r in edge_files.parse_edge_lines(lines_df(spark)).collect()]
     assert (None, None) in rows  # the second '#' line of a.tsv
     assert (1, 2) in rows and (None, 4) in rows and (5, None) in rows and (7, 8) in rows
@@ -101,17 +101,17 @@ def test_ranking_round_trip_and_overwrite(spark, tmp_out):
 
 def test_run_report_text(spark, tmp_out):
     counts = spark.createDataFrame(
-        [{"edge_rows": 2099732, "node_count": 317080, "labeled_pairs": 1953448, "train_rows": 1562855, "test_rows": 390593}]
+        [{"edge_rows": 4242, "node_count": 1234, "labeled_pairs": 1000, "train_rows": 801, "test_rows": 199}]
     )
     sinks.write_run_report(counts, f"{tmp_out}/report")
     statements = [r["text"] for r in sinks.read_run_report(spark, f"{tmp_out}/report").orderBy("statement_no").collect()]
     assert statements == [
-        "Total number of edges in the DBLP dataset 2099732",
-        "Total number of people/nodes are 317080",
-        "Total number of links(Hidden and Missing) are 1953448",
+        "Total number of edges in the DBLP dataset 4242",
+        "Total number of people/nodes are 1234",
+        "Total number of links(Hidden and Missing) are 1000",
         "train_split is 80.0 and test_split is 20.0",
-        "Training dataset length 1562855",
-        "Testing dataset length 390593",
+        "Training dataset length 801",
+        "Testing dataset length 199",
     ]
     assert len(glob.glob(f"{tmp_out}/report/part-*")) == 1
 

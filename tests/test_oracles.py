@@ -40,6 +40,9 @@ CASES = {
     "top_missing_links_aa": (gq.top_missing_links_aa, gs.TOP_MISSING_LINKS_AA_SQL),
     "top_missing_links_ra": (gq.top_missing_links_ra, gs.TOP_MISSING_LINKS_RA_SQL),
     "top_missing_links_cn": (gq.top_missing_links_cn, gs.TOP_MISSING_LINKS_CN_SQL),
+    "top_missing_links_jc": (gq.top_missing_links_jc, gs.TOP_MISSING_LINKS_JC_SQL),
+    "top_missing_links_pa": (gq.top_missing_links_pa, gs.TOP_MISSING_LINKS_PA_SQL),
+    "top_missing_links_nd": (gq.top_missing_links_nd, gs.TOP_MISSING_LINKS_ND_SQL),
     "per_author_recommendations": (gq.per_author_recommendations, gs.PER_AUTHOR_RECOMMENDATIONS_SQL),
     "write_ranking": (jq.write_ranking, gs.TOP_MISSING_LINKS_AA_SQL),
     "request_validation": (fq.request_validation, fs.REQUEST_VALIDATION_SQL),
