@@ -232,3 +232,31 @@ def test_ranking_uses_take_ordered(spark):
     e = graph.simple_graph(edges_df(spark, TINY))
     plan = ranking.top_links(score_candidates(e), "adamic_score", 100)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_two_hop_pairs_orientations(spark):
+    from graphlinks.operators.paths import two_hop_pairs
+
+    e = graph.simple_graph(edges_df(spark, TINY))
+    assert two_hop_pairs(e).count() == 13
+    both = two_hop_pairs(e, canonical=False)
+    assert both.count() == 26
+    assert both.where("source_node > destination_node").count() == 13
+
+
+def test_command_line_job(spark, tmp_out):
+    import os
+
+    from graphlinks.__main__ import main
+
+    folder = os.path.join(tmp_out, "landed")
+    os.makedirs(folder)
+    rng = random.Random(9)
+    with open(os.path.join(folder, "part-0.tsv"), "w") as handle:
+        handle.write("source_node\tdestination_node\n")
+        for _ in range(600):
+            handle.write(f"{rng.randint(1, 120)}\t{rng.randint(1, 120)}\n")
+    outs = [os.path.join(tmp_out, name) for name in ("CN", "JC", "PA", "AA", "RA", "ND", "Logging", "Predictions")]
+    main([folder, *outs])
+    for path in outs:
+        assert os.path.isdir(path) and os.path.exists(os.path.join(path, "_SUCCESS"))
