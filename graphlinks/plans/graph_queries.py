@@ -39,9 +39,12 @@ def candidates_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_candidates(*graph_of(spark, base_dir))
 
 
-def stored_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The scored candidate table, materialized for repeated scans."""
-    return materialize(candidates_of(spark, base_dir))
+def stored_candidates(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The scored candidate table (or some of its columns), materialized for
+    repeated scans.  Selecting columns first lets the optimizer drop the
+    score sums that are not needed."""
+    candidates = candidates_of(spark, base_dir)
+    return materialize(candidates.select(*columns) if columns else candidates)
 
 
 # Graph construction and statistics
@@ -156,12 +159,12 @@ def positive_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def balanced_negatives(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """min(P, M) missing links chosen by seeded hash, labeled 0."""
-    return labels.balanced_negatives(stored_candidates(spark, base_dir), seed)
+    return labels.balanced_negatives(stored_candidates(spark, base_dir, [SRC, DST, "label"]), seed)
 
 
 def labeled_links(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Positives plus balanced negatives."""
-    return labels.labeled_links(stored_candidates(spark, base_dir), seed)
+    return labels.labeled_links(stored_candidates(spark, base_dir, [SRC, DST, "label"]), seed)
 
 
 def labeled_feature_table(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
