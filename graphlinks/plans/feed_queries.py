@@ -31,7 +31,7 @@ def edge_upsert_from_events(spark: SparkSession, base_dir: str) -> DataFrame:
     merged = ev.merge_edge_changes(edges_of(spark, base_dir), latest)
     path = stable_path(spark, "edge_upsert_from_events")
     merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 def late_event_quarantine(spark: SparkSession, base_dir: str, lateness_seconds: int = 24 * 3600) -> DataFrame:
@@ -44,7 +44,7 @@ def late_event_quarantine(spark: SparkSession, base_dir: str, lateness_seconds:
     root = stable_path(spark, "late_event_quarantine")
     late.write.mode("overwrite").parquet(f"{root}/late")
     on_time.write.mode("overwrite").parquet(f"{root}/on_time")
-    return spark.read.parquet(f"{root}/late")
+    return spark.read.schema(late.schema).parquet(f"{root}/late")
 
 
 def request_validation(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,8 +32,9 @@ def edge_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invalid data lines of the landed files with their reason, written as a table."""
     classified = edge_files.classify_edge_lines(edge_lines(spark, base_dir))
     path = stable_path(spark, "edge_line_quarantine")
-    edge_files.quarantined_lines(classified).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    quarantine = edge_files.quarantined_lines(classified)
+    quarantine.write.mode("overwrite").parquet(path)
+    return spark.read.schema(quarantine.schema).parquet(path)
 
 
 def edge_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from graphlinks.functions.expressions import DST, SRC, high, low, normalized_op, valid_pair
@@ -100,9 +101,26 @@ def run_until_caught_up(
     return query
 
 
-def newest_per_key(spark: SparkSession, table: str, keys: list[str], columns: list[str]) -> DataFrame:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """All batch folders of a table, with ``batch_id``; empty if none was written."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(table)
+
+
+def newest_per_key(
+    spark: SparkSession, table: str, keys: list[str], columns: list[str], schema: T.StructType
+) -> DataFrame:
     """The newest row per key of a batch-folder table (largest ``batch_id``)."""
-    rows = spark.read.parquet(table)
+    rows = read_batches(spark, table, schema)
     newest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*columns), F.col("batch_id")).alias("row")
     )
@@ -125,9 +143,10 @@ def pair_activity(events: DataFrame) -> DataFrame:
 
 def ingest_pair_activity(events_stream: DataFrame, paths: StreamPaths) -> DataFrame:
     """Run the pair-activity stream until caught up; return the pair table."""
-    run_until_caught_up(pair_activity(events_stream), paths)
+    activity = pair_activity(events_stream)
+    run_until_caught_up(activity, paths)
     spark = events_stream.sparkSession
-    return newest_per_key(spark, paths.table, [SRC, DST], ["first_event_time", "event_count"])
+    return newest_per_key(spark, paths.table, [SRC, DST], ["first_event_time", "event_count"], activity.schema)
 
 
 # Daily activity
@@ -146,8 +165,9 @@ def daily_pair_events(events: DataFrame) -> DataFrame:
 
 def daily_new_links(events_stream: DataFrame, paths: StreamPaths) -> DataFrame:
     """``day, add_events, distinct_pairs`` after consuming the stream."""
-    run_until_caught_up(daily_pair_events(events_stream), paths)
-    per_pair = newest_per_key(events_stream.sparkSession, paths.table, ["day", SRC, DST], ["events"])
+    daily = daily_pair_events(events_stream)
+    run_until_caught_up(daily, paths)
+    per_pair = newest_per_key(events_stream.sparkSession, paths.table, ["day", SRC, DST], ["events"], daily.schema)
     return per_pair.groupBy("day").agg(
         F.sum("events").cast("long").alias("add_events"),
         F.count(F.lit(1)).cast("long").alias("distinct_pairs"),
@@ -175,8 +195,9 @@ def upsert_edges(events_stream: DataFrame, base_edges: DataFrame, paths: StreamP
     Each micro-batch writes the changed pairs with their winning change; the
     edge table is the base edges merged with the newest change of every pair.
     """
-    run_until_caught_up(latest_changes(events_stream), paths)
-    latest = newest_per_key(events_stream.sparkSession, paths.table, [SRC, DST], ["latest"])
+    changes = latest_changes(events_stream)
+    run_until_caught_up(changes, paths)
+    latest = newest_per_key(events_stream.sparkSession, paths.table, [SRC, DST], ["latest"], changes.schema)
     return merge_edge_changes(base_edges, latest)
 
 
@@ -235,7 +256,8 @@ def maintain_degrees(events_stream: DataFrame, base_edges: DataFrame, folder: st
     run_until_caught_up(latest_changes(events_stream), paths, sink)
     spark = events_stream.sparkSession
     base = node_degrees(base_edges).select("node", F.col("degree").alias("delta"))
-    deltas = spark.read.parquet(degrees_table).select("node", "delta")
+    delta_schema = T.StructType([T.StructField("node", T.LongType()), T.StructField("delta", T.LongType())])
+    deltas = read_batches(spark, degrees_table, delta_schema).select("node", "delta")
     total = base.unionByName(deltas).groupBy("node").agg(F.sum("delta").cast("long").alias("degree"))
     return total.where(F.col("degree") > 0)
 
@@ -258,7 +280,8 @@ def score_request_stream(
 
     run_until_caught_up(requests_stream, paths, write, output_mode="append")
     spark = requests_stream.sparkSession
-    scored = spark.read.parquet(paths.table)
+    no_requests = spark.createDataFrame([], requests_stream.schema)
+    scored = read_batches(spark, paths.table, score_each_request(no_requests, edges, degrees).schema)
     # A request appears in one batch only; keep the newest copy regardless.
     newest = Window.partitionBy("request_id").orderBy(F.desc("batch_id"))
     return scored.withColumn("copy", F.row_number().over(newest)).where(F.col("copy") == 1).drop(

@@ -129,3 +129,14 @@ def test_similar_pairs_find_high_jaccard_pairs(spark):
     assert len(strong - set(found)) <= max(1, math.ceil(0.05 * len(strong)))
     for pair, estimate in found.items():
         assert truth[pair] >= 0.4 and abs(estimate - truth[pair]) <= 0.1
+
+
+def test_streams_over_an_empty_feed(spark, tmp_out):
+    folder = f"{tmp_out}/empty"
+    spark.createDataFrame([], EVENT_SCHEMA).write.parquet(folder)
+    base = spark.createDataFrame(BASE, "source_node long, destination_node long")
+    assert feed.ingest_pair_activity(feed.read_feed_stream(spark, folder), feed.StreamPaths.under(f"{tmp_out}/a")).count() == 0
+    merged = feed.upsert_edges(feed.read_feed_stream(spark, folder), base, feed.StreamPaths.under(f"{tmp_out}/b"))
+    assert sorted(map(tuple, merged.collect())) == sorted(BASE)
+    degrees = feed.maintain_degrees(feed.read_feed_stream(spark, folder), base, f"{tmp_out}/c")
+    assert {r["node"]: r["degree"] for r in degrees.collect()} == {1: 1, 4: 1, 5: 1, 9: 1}
