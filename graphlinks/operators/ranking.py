@@ -29,12 +29,21 @@ def top_links(scored: DataFrame, measure: str, k: int = 100, missing_only: bool
 
 
 def per_node_top_k(
-    pairs: DataFrame, score: str, k: int = 10, node: str = "node", other: str = "candidate"
+    pairs: DataFrame,
+    score: str,
+    k: int = 10,
+    node: str = "node",
+    other: str = "candidate",
+    both_ends: bool = True,
 ) -> DataFrame:
-    """For each node of each pair (both ends), its ``k`` best partners by ``score``."""
-    both = pairs.select(F.col(SRC).alias(node), F.col(DST).alias(other), score).unionByName(
-        pairs.select(F.col(DST).alias(node), F.col(SRC).alias(other), score)
-    )
+    """For each node, its ``k`` best partners by ``score``.
+
+    With ``both_ends`` each pair ranks under both of its nodes; otherwise only
+    under ``source_node``.
+    """
+    both = pairs.select(F.col(SRC).alias(node), F.col(DST).alias(other), score)
+    if both_ends:
+        both = both.unionByName(pairs.select(F.col(DST).alias(node), F.col(SRC).alias(other), score))
     order = Window.partitionBy(node).orderBy(F.desc(score), F.asc(other))
     return (
         both.withColumn("rank", F.row_number().over(order))

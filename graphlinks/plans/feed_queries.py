@@ -7,9 +7,11 @@ Each function takes ``(spark, base_dir)`` and reads ``collab_events``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphlinks.operators import events as ev
 from graphlinks.operators import requests as rq
+from graphlinks.operators.recommend import recommendations_for
 from graphlinks.plans.graph_queries import edges_of, graph_of
 from graphlinks.runtime import stable_path
 from graphlinks.sources.tables import collab_events, pair_requests
@@ -67,3 +69,17 @@ def common_neighbor_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_given_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct requested pairs with request counts and the seven features."""
     return rq.score_requested_pairs(pair_requests(spark, base_dir), *graph_of(spark, base_dir))
+
+
+def requested_author_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For every author who is the source of a scoring request, the k best
+    not-yet co-authors two steps away by Adamic-Adar.
+
+    Only the requested authors' two-step neighborhoods are walked, so the
+    cost follows the requests rather than every path of the graph.
+    """
+    edges, degrees = graph_of(spark, base_dir)
+    authors = pair_requests(spark, base_dir).select(F.col("source_node").alias("node")).where(
+        F.col("node").isNotNull()
+    )
+    return recommendations_for(authors, edges, degrees, k)

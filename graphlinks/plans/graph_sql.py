@@ -179,3 +179,11 @@ SELECT node, candidate, adamic_score FROM (
   FROM both_ends
 ) WHERE rn <= 10
 """
+
+REQUESTED_AUTHOR_RECOMMENDATIONS_SQL = with_ctes(GRAPH, SYMMETRIC, DEGREES, PATHS, SCORED, BOTH_ENDS) + """
+SELECT node, candidate, adamic_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY node ORDER BY adamic_score DESC, candidate) AS rn
+  FROM both_ends
+  WHERE node IN (SELECT source_node FROM pair_requests WHERE source_node IS NOT NULL)
+) WHERE rn <= 10
+"""

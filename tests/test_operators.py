@@ -260,3 +260,18 @@ def test_command_line_job(spark, tmp_out):
     main([folder, *outs])
     for path in outs:
         assert os.path.isdir(path) and os.path.exists(os.path.join(path, "_SUCCESS"))
+
+
+def test_recommendations_for_chosen_authors_match_all_candidates(spark):
+    from graphlinks.operators.recommend import recommendations_for, two_step_scores
+
+    rng = random.Random(21)
+    rows = [(rng.randint(1, 60), rng.randint(1, 60)) for _ in range(220)] + [(0, i) for i in range(1, 30)]
+    e = graph.simple_graph(edges_df(spark, rows))
+    d = graph.node_degrees(e)
+    chosen = spark.createDataFrame([(0,), (5,), (17,), (999,)], "node long")
+    expected = ranking.per_node_top_k(score_candidates(e).where("label = 0"), "adamic_score", 3)
+    expected = sorted(map(tuple, expected.where("node in (0, 5, 17)").collect()))
+    assert sorted(map(tuple, recommendations_for(chosen, e, d, 3).collect())) == expected
+    tight = sorted(map(tuple, two_step_scores(chosen, e, d, rows_per_cell=4).collect()))
+    assert tight == sorted(map(tuple, two_step_scores(chosen, e, d).collect()))
