@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlinks.functions.expressions import DST, SRC, seeded_hash
+from graphlinks.operators.scores import FEATURES, score_pairs
 
 HASH_BITS = 16
 EXACT_ORDER_LIMIT = 100_000
@@ -130,6 +131,19 @@ def balanced_negatives(candidates: DataFrame, seed: int = 42, columns: list[str]
     return chosen.select(*cols)
 
 
+def labeled_features(candidate_labels: DataFrame, edges: DataFrame, degrees: DataFrame, seed: int = 42) -> DataFrame:
+    """Labeled pairs with their seven features, scoring only the labeled pairs.
+
+    ``candidate_labels`` is a materialized table of every candidate pair with
+    its ``label`` (no scores).  Missing links usually outnumber positives by
+    far, so the features of the ``P + min(P, M)`` labeled pairs are computed
+    with the given-pairs plan instead of scoring every candidate.
+    """
+    chosen = labeled_links(candidate_labels, seed)
+    scored = score_pairs(chosen, edges, degrees, keep=["label"])
+    return scored.select(SRC, DST, *FEATURES, F.col("label").cast("int").alias("label"))
+
+
 def labeled_links(candidates: DataFrame, seed: int = 42, columns: list[str] | None = None) -> DataFrame:
     """All positives plus the balanced negatives: the pairs the job scores.
 

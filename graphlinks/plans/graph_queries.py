@@ -168,8 +168,10 @@ def labeled_links(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED)
 
 
 def labeled_feature_table(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    cols = [SRC, DST, *FEATURES, "label"]
-    return labels.labeled_links(stored_candidates(spark, base_dir), seed, cols)
+    """Labeled pairs with features; only the labeled pairs are scored."""
+    edges, degrees = graph_of(spark, base_dir)
+    candidate_labels = materialize(score_candidates(edges, degrees).select(SRC, DST, "label"))
+    return labels.labeled_features(candidate_labels, edges, degrees, seed)
 
 
 def link_features(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

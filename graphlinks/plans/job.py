@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators.graph import node_degrees, simple_graph
-from graphlinks.operators.labels import labeled_links
+from graphlinks.operators.labels import labeled_features as label_features
 from graphlinks.operators.paths import DEFAULT_PATHS_PER_CELL
 from graphlinks.operators.ranking import top_links
 from graphlinks.operators.scores import AA, CN, FEATURES, JC, MEASURES, ND, PA, RA, score_candidates
@@ -84,13 +84,14 @@ def labeled_features(
     """``(edges, degrees, labeled)``, each materialized.
 
     ``labeled`` holds every labeled pair with its seven features, its label
-    and its ``side`` of the seeded train/test split.
+    and its ``side`` of the seeded train/test split.  Only ``(pair, label)``
+    of every candidate is stored; features are computed for labeled pairs.
     """
     edges = materialize(simple_graph(raw_edges))
     degrees = materialize(node_degrees(edges))
-    candidates = materialize(score_candidates(edges, degrees, paths_per_cell))
-    cols = [SRC, DST, *FEATURES, "label"]
-    labeled = materialize(train_test_split(labeled_links(candidates, seed, cols), seed, train_fraction))
+    candidate_labels = materialize(score_candidates(edges, degrees, paths_per_cell).select(SRC, DST, "label"))
+    features = label_features(candidate_labels, edges, degrees, seed)
+    labeled = materialize(train_test_split(features, seed, train_fraction))
     return edges, degrees, labeled
 
 
