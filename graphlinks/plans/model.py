@@ -9,6 +9,7 @@ depend on partitioning, unlike ``randomSplit``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, Normalizer
@@ -100,8 +101,14 @@ def train_link_classifier(
         train.repartition(partitions, SRC, DST)
         .sortWithinPartitions(SRC, DST)
         .withColumn("label", F.col("label").cast("double"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return link_classifier(width, num_trees, max_depth, seed).fit(training)
+    # The forest scans its input several times (metadata, split candidates,
+    # one pass per level); keep the shuffled training rows for those scans.
+    try:
+        return link_classifier(width, num_trees, max_depth, seed).fit(training)
+    finally:
+        training.unpersist()
 
 
 def fitted_forest(model: PipelineModel):
