@@ -28,7 +28,7 @@ from graphlinks.operators.graph import node_degrees, simple_graph
 from graphlinks.operators.labels import labeled_features as label_features
 from graphlinks.operators.paths import DEFAULT_PATHS_PER_CELL
 from graphlinks.operators.ranking import top_links
-from graphlinks.operators.scores import AA, CN, FEATURES, JC, MEASURES, ND, PA, RA, score_candidates
+from graphlinks.operators.scores import AA, CN, JC, ND, PA, RA, score_candidates
 from graphlinks.plans.model import (
     evaluate_predictions,
     predict_links,

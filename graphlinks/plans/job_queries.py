@@ -8,13 +8,10 @@ that every run replaces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators.ranking import top_links
 from graphlinks.operators.scores import AA
 from graphlinks.plans import job
-from graphlinks.plans import model as m
 from graphlinks.plans.graph_queries import DEFAULT_SEED, candidates_of, graph_of
 from graphlinks.plans.model_queries import split_table, test_predictions
 from graphlinks.runtime import stable_path

@@ -4,11 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import os
 import random
 
-import pytest
-from pyspark.sql import functions as F
 
 from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators import events as ev

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators import graph, labels, ranking
-from graphlinks.operators.paths import path_rows, two_hop_paths
+from graphlinks.operators.paths import two_hop_paths
 from graphlinks.operators.scores import score_candidates, score_pairs
 from graphlinks.runtime import materialize
 
