@@ -201,44 +201,60 @@ def upsert_edges(events_stream: DataFrame, base_edges: DataFrame, paths: StreamP
     return merge_edge_changes(base_edges, latest)
 
 
-def degree_delta_writer(base_edges: DataFrame, changes_table: str, degrees_table: str):
-    """``foreachBatch`` sink maintaining node degrees incrementally.
-
-    For each changed pair the batch's winning change is compared with the
-    pair's state before the batch (its newest earlier change, else its
-    presence in the base edges); a pair that became an edge adds 1 to both
-    endpoints' degrees and one that stopped being an edge subtracts 1.  The
-    batch writes both its changes and its degree deltas to its own folders,
-    so a replayed batch recomputes the same deltas.
+FLIP_SCHEMA = "source_node long, destination_node long, delta int"
+PAIR_STATE_SCHEMA = "event_time timestamp, event_id long, op string, is_edge boolean"
+
+
+def _apply_pair_changes(key, batches, state):
+    """Per pair: keep the winning change in state, emit +1/-1 on an edge flip.
+
+    The pair's state before its first change is its presence in the base
+    edges (``in_base``).  Events older than the stored winner never win, so
+    late events and redeliveries cannot flip a pair back.
+    """
+    import pandas as pd
+
+    rows = pd.concat(list(batches), ignore_index=True)
+    if state.exists:
+        best_time, best_id, best_op, was_edge = state.get
+    else:
+        best_time, best_id, best_op = None, None, None
+        was_edge = bool(rows["in_base"].eq(True).any())
+    newest = rows.sort_values(["event_time", "event_id"]).iloc[-1]
+    if best_time is None or (newest["event_time"], newest["event_id"]) > (pd.Timestamp(best_time), best_id):
+        best_time, best_id, best_op = newest["event_time"], int(newest["event_id"]), newest["op"]
+    is_edge = best_op == "add"
+    state.update((best_time, int(best_id), best_op, is_edge))
+    if is_edge != was_edge:
+        yield pd.DataFrame(
+            {"source_node": [key[0]], "destination_node": [key[1]], "delta": [1 if is_edge else -1]}
+        )
+
+
+def edge_flips(events: DataFrame, base_edges: DataFrame) -> DataFrame:
+    """Streaming ``source_node, destination_node, delta``: +1 when a pair
+    becomes an edge, -1 when it stops being one.
+
+    A stateful operator keyed by the canonical pair holds the pair's winning
+    change (``applyInPandasWithState``), so each micro-batch costs only its
+    own changes; the base edges join the stream as a static side.
     """
-    base_marked = base_edges.select(SRC, DST, F.lit(True).alias("in_base"))
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    marked = base_edges.select(SRC, DST, F.lit(True).alias("in_base"))
+    changes = valid_changes(events).join(marked, [SRC, DST], "left")
+    return changes.groupBy(SRC, DST).applyInPandasWithState(
+        _apply_pair_changes, FLIP_SCHEMA, PAIR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def degree_delta_writer(table: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink: the batch's net degree change per node."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{changes_table}/batch_id={batch_id}")
-        now = spark.read.parquet(f"{changes_table}/batch_id={batch_id}").select(
-            SRC, DST, (F.col("latest.op") == "add").alias("is_edge")
-        )
-        before_batches = None
-        if batch_id > 0:
-            earlier = spark.read.parquet(changes_table).where(F.col("batch_id") < batch_id)
-            before_batches = earlier.join(now.select(SRC, DST), [SRC, DST], "left_semi").groupBy(SRC, DST).agg(
-                F.max_by(F.col("latest.op"), F.col("batch_id")).alias("prev_op")
-            )
-        state = now.join(base_marked, [SRC, DST], "left")
-        if before_batches is not None:
-            state = state.join(before_batches, [SRC, DST], "left")
-        else:
-            state = state.withColumn("prev_op", F.lit(None).cast("string"))
-        was_edge = F.when(F.col("prev_op").isNotNull(), F.col("prev_op") == "add").otherwise(
-            F.coalesce(F.col("in_base"), F.lit(False))
-        )
-        delta = F.col("is_edge").cast("int") - was_edge.cast("int")
-        changed = state.select(SRC, DST, delta.alias("delta")).where(F.col("delta") != 0)
-        deltas = changed.select(F.explode(F.array(SRC, DST)).alias("node"), "delta").groupBy("node").agg(
-            F.sum("delta").cast("long").alias("delta")
-        )
-        deltas.write.mode("overwrite").parquet(f"{degrees_table}/batch_id={batch_id}")
+        ends = batch.select(F.explode(F.array(SRC, DST)).alias("node"), "delta")
+        deltas = ends.groupBy("node").agg(F.sum("delta").cast("long").alias("delta"))
+        deltas.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     return write
 
@@ -246,18 +262,19 @@ def degree_delta_writer(base_edges: DataFrame, changes_table: str, degrees_table
 def maintain_degrees(events_stream: DataFrame, base_edges: DataFrame, folder: str) -> DataFrame:
     """Keep node degrees current while the feed streams in.
 
-    Returns ``node, degree`` for every node with at least one edge after all
-    available events: base degrees plus every batch's deltas.
+    Each micro-batch writes its net degree changes; the degree table is the
+    base degrees plus all changes.  Returns ``node, degree`` for every node
+    with at least one edge after all available events.
     """
     folder = folder.rstrip("/")
-    paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/changes")
-    degrees_table = f"{folder}/degree_deltas"
-    sink = degree_delta_writer(base_edges, paths.table, degrees_table)
-    run_until_caught_up(latest_changes(events_stream), paths, sink)
+    paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/degree_deltas")
+    run_until_caught_up(
+        edge_flips(events_stream, base_edges), paths, degree_delta_writer(paths.table), output_mode="append"
+    )
     spark = events_stream.sparkSession
     base = node_degrees(base_edges).select("node", F.col("degree").alias("delta"))
     delta_schema = T.StructType([T.StructField("node", T.LongType()), T.StructField("delta", T.LongType())])
-    deltas = read_batches(spark, degrees_table, delta_schema).select("node", "delta")
+    deltas = read_batches(spark, paths.table, delta_schema).select("node", "delta")
     total = base.unionByName(deltas).groupBy("node").agg(F.sum("delta").cast("long").alias("degree"))
     return total.where(F.col("degree") > 0)
 
