@@ -1,9 +1,10 @@
 """Streaming jobs over the collaboration feed and the scoring requests.
 
 All jobs share one shape: a file stream with a declared schema, a stateful
-streaming operator (deduplication and/or aggregation, state kept in the
-checkpoint), and a ``foreachBatch`` sink that writes each micro-batch's
-changed rows to ``<table>/batch_id=<n>``.  Writing a batch overwrites exactly
+streaming operator (deduplication, aggregation, or per-pair state with
+``applyInPandasWithState``; state kept in the checkpoint), and a
+``foreachBatch`` sink that writes each micro-batch's changed rows to
+``<table>/batch_id=<n>``.  Writing a batch overwrites exactly
 that batch's folder, so a micro-batch replayed after a failure (for example
 between its write and its commit) rewrites the same rows instead of adding a
 second copy.  The current table is the newest row per key across batches.
