@@ -134,3 +134,16 @@ def test_job_writes_everything_and_reruns(spark, small_dir, summary, tmp_out):
 def test_job_from_files(spark, small_dir):
     row = jq.link_prediction_from_files(spark, small_dir).first()
     assert row["labeled_pairs"] == row["train_rows"] + row["test_rows"]
+
+
+def test_odd_rows_labels_split_and_job(spark, odd_dir, tmp_out):
+    summary = gq.candidate_summary(spark, odd_dir).first().asDict()
+    p, m = summary["positives"], summary["missing_links"]
+    labeled = gq.labeled_links(spark, odd_dir).collect()
+    assert len(labeled) == p + min(p, m)
+    assert len({(r[SRC], r[DST]) for r in labeled}) == len(labeled)
+    balance = {(r["side"], r["label"]): r["pairs"] for r in mq.split_class_balance(spark, odd_dir).collect()}
+    assert balance[("train", 1)] + balance[("test", 1)] == p
+    row = link_prediction_job(coauthor_edges(spark, odd_dir), JobOutputs.under(tmp_out)).first()
+    assert row["edge_rows"] == 2 * summary["edges"] and row["labeled_pairs"] == p + min(p, m)
+    assert row["accuracy"] >= 0.70
