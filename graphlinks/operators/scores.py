@@ -149,14 +149,16 @@ def shared_neighbor_rows(pairs_with_degrees: DataFrame, edges: DataFrame, degree
         F.when(small_first, v).otherwise(u).alias("other"),
     )
     sym = symmetric_edges(edges)
-    around = sym.select(F.col(SRC).alias("pivot"), F.col(DST).alias("via_node"))
+    # The neighbor's degree is attached to the (edge-sized) neighbor relation
+    # before the expansion, not to the (much larger) expanded rows after it.
+    around = sym.select(F.col(SRC).alias("pivot"), F.col(DST).alias("via_node")).join(
+        degree_lookup(degrees, "via_node", "via_degree"), "via_node"
+    )
     n = fan_out_partitions(pivots)
     expanded = pivots.repartition(n, "pivot").join(around.repartition(n, "pivot"), "pivot")
     adjacent = sym.select(F.col(SRC).alias("via_node"), F.col(DST).alias("other"))
     shared = expanded.join(adjacent, ["via_node", "other"], "left_semi")
-    return shared.join(degree_lookup(degrees, "via_node", "via_degree"), "via_node").select(
-        SRC, DST, "via_node", "via_degree"
-    )
+    return shared.select(SRC, DST, "via_node", "via_degree")
 
 
 def score_pairs(
