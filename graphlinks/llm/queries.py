@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlinks.llm.exact_dedup import exact_duplicates
+from graphlinks.llm.html_text import extracted
+from graphlinks.llm.language_id import fit_languages, identified
 from graphlinks.llm.mixing import mix_to_targets
 from graphlinks.llm.token_counts import with_token_counts
 from graphlinks.llm.url_rules import judge_urls
@@ -61,3 +63,21 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     counted = with_token_counts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), F.col("text"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones.
+
+    A quarter of the documents, chosen by a checksum of their ids, is held out
+    so that its labels can measure the accuracy.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = _table(spark, base_dir, "documents")
+    found = docs.select("doc_id", held_out.alias("held_out"), identified(F.col("text"), fit_languages(docs.where(~held_out))).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, base_dir, "pages").select("page_id", "url", extracted(F.col("html")).alias("text"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
