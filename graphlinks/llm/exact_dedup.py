@@ -8,8 +8,8 @@ is clear is certainly unique and passes straight through; only the rest are
 grouped by their full SHA-256.  A false positive costs a little shuffling and
 never changes the result.
 
-The packed filter is ``FILTER_BITS / 8`` bytes (8 MiB) at every corpus size,
-which is why it may be broadcast.
+The packed filter has the same 8 MiB at every corpus size, which is why it may
+be broadcast.
 """
 
 from __future__ import annotations
@@ -17,12 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphlinks.llm.bit_filter import packed, position, probed
 from graphlinks.runtime import materialize
 
-FILTER_BITS = 1 << 26
-#: Bits in one value of Spark's bitmap aggregate.
-BITMAP_BITS = 32768
-
 
 def normalized(text: Column) -> Column:
     """Text with every run of ASCII white space as one space; null is empty."""
@@ -34,29 +31,9 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.encode(normalized(text), "UTF-8"), 256))
 
 
-def _position(digest: Column) -> Column:
-    return F.pmod(F.xxhash64(digest), F.lit(FILTER_BITS))
-
-
 def repeated_positions(digests: DataFrame) -> DataFrame:
-    """First pass: ``(bucket, bits)``, the filter positions hit more than once."""
-    hit = digests.groupBy(_position(F.col("digest")).alias("position")).count().where("count > 1")
-    return hit.groupBy(F.floor(F.col("position") / BITMAP_BITS).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.pmod("position", F.lit(BITMAP_BITS))).alias("bits")
-    )
-
-
-def _probe(rows: DataFrame, bits: DataFrame) -> DataFrame:
-    """Add ``maybe_repeated`` to rows that carry ``digest``."""
-    at = _position(F.col("digest"))
-    offset = F.pmod(at, F.lit(BITMAP_BITS)).cast("int")
-    byte = F.conv(F.hex(F.substring("bits", F.floor(offset / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (
-        rows.withColumn("bucket", F.floor(at / BITMAP_BITS))
-        .join(F.broadcast(bits), "bucket", "left")
-        .withColumn("maybe_repeated", F.coalesce(F.getbit(byte, offset % 8) == 1, F.lit(False)))
-        .drop("bucket", "bits")
-    )
+    """First pass: the filter positions that more than one document hits."""
+    return packed(digests.groupBy(position(F.col("digest")).alias("position")).count().where("count > 1"))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -74,11 +51,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def _decisions(digests: DataFrame, bits: DataFrame) -> DataFrame:
-    probed = _probe(digests, bits)
-    unique = probed.where(~F.col("maybe_repeated")).select(
+    marked = probed(digests, bits, F.col("digest"))
+    unique = marked.where(~F.col("maybe")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest"
     )
-    suspects = probed.where("maybe_repeated").select("doc_id", "digest")
+    suspects = marked.where("maybe").select("doc_id", "digest")
     groups = suspects.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     grouped = suspects.join(groups, "digest").select("doc_id", "keep_id", "group_size", "digest")
     return unique.unionByName(grouped).select(
@@ -100,7 +77,7 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     bits = repeated_positions(digests)
     dropped = _decisions(digests, bits).where(~F.col("kept")).select(F.col("doc_id").alias("gone")).distinct()
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text_digest(docs[text_col]).alias("digest"))
-    probed = _probe(rows, bits)
-    suspects = probed.where("maybe_repeated")
+    marked = probed(rows, bits, F.col("digest"))
+    suspects = marked.where("maybe")
     stay = suspects.join(dropped, F.col(f"row.{id_col}").eqNullSafe(F.col("gone")), "left_anti")
-    return probed.where(~F.col("maybe_repeated")).select("row.*").unionByName(stay.select("row.*"))
+    return marked.where(~F.col("maybe")).select("row.*").unionByName(stay.select("row.*"))

@@ -23,6 +23,8 @@ DIMENSIONS = 4096
 UNKNOWN = "und"
 #: Bytes of text turned into trigrams at once, which bounds memory for any text length.
 PIECE = 1 << 20
+#: A labelled sample is taken for so many languages at most.
+MOST_LANGUAGES = 1000
 #: Documents vectorized together.
 ROWS = 256
 
@@ -62,16 +64,20 @@ def unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 def labelled_sample(docs: DataFrame, id_col: str, lang_col: str, per_language: int) -> DataFrame:
     """At most ``per_language`` labelled rows of each language, the same ones on every run.
 
-    The cut is found on ids and languages alone; texts are read once, for the
-    chosen rows only.
+    The cut is found on ids and languages alone; texts are read once and never
+    shuffled.  There may be ``MOST_LANGUAGES`` languages.
     """
     order = F.xxhash64(F.col(id_col).cast("string"))
-    labelled = docs.where(F.col(lang_col).isNotNull())
-    ranked = labelled.select(F.col(lang_col).alias("sampled_lang"), order.alias("cut")).withColumn(
-        "place", F.row_number().over(W.partitionBy("sampled_lang").orderBy("cut"))
+    ranked = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), order.alias("cut")).withColumn(
+        "place", F.row_number().over(W.partitionBy("lang").orderBy("cut"))
     )
-    cuts = ranked.where(F.col("place") <= per_language).groupBy("sampled_lang").agg(F.max("cut").alias("cut"))
-    return labelled.join(cuts, (F.col(lang_col) == F.col("sampled_lang")) & (order <= F.col("cut"))).drop("cut", "sampled_lang")
+    cuts = ranked.where(F.col("place") <= per_language).groupBy("lang").agg(F.max("cut").alias("cut")).limit(MOST_LANGUAGES + 1).collect()
+    if len(cuts) > MOST_LANGUAGES:
+        raise ValueError(f"more than {MOST_LANGUAGES} languages are labelled")
+    if not cuts:
+        return docs.limit(0)
+    cut_of = F.create_map(*[F.lit(x) for row in cuts for x in (row["lang"], row["cut"])])
+    return docs.where(order <= cut_of[F.col(lang_col)])
 
 
 def fit_languages(

@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphlinks.llm.decontaminate import contaminated
 from graphlinks.llm.exact_dedup import exact_duplicates
 from graphlinks.llm.html_text import extracted
 from graphlinks.llm.language_id import fit_languages, identified
 from graphlinks.llm.mixing import mix_to_targets
+from graphlinks.llm.near_dedup import near_duplicates
 from graphlinks.llm.token_counts import with_token_counts
 from graphlinks.llm.url_rules import judge_urls
 
@@ -81,3 +83,13 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, base_dir, "pages").select("page_id", "url", extracted(F.col("html")).alias("text"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, and which one stays."""
+    return near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, also slightly edited."""
+    return contaminated(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
