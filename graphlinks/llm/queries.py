@@ -17,6 +17,7 @@ from graphlinks.llm.html_text import extracted
 from graphlinks.llm.language_id import fit_languages, identified
 from graphlinks.llm.mixing import mix_to_targets
 from graphlinks.llm.near_dedup import near_duplicates
+from graphlinks.llm.sentence_dedup import without_repeated_passages
 from graphlinks.llm.substring_dedup import without_repeated_strings
 from graphlinks.llm.token_counts import with_token_counts
 from graphlinks.llm.url_rules import judge_urls
@@ -99,3 +100,8 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_strings_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the long strings of earlier ones."""
     return without_repeated_strings(_table(spark, base_dir, "documents")).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the sentences of passages that occurred before."""
+    return without_repeated_passages(_table(spark, base_dir, "documents"))
