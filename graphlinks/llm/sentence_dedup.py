@@ -2,91 +2,106 @@
 
 Every run of a few consecutive sentences is hashed, and runs with equal hashes are
 brought together over the whole corpus.  The first one, by document id and place,
-stays; sentences covered by any later one are removed.  A run has at least
-``RUN`` sentences and ``RUN_WORDS`` words, so short phrases that many texts share
+stays; sentences covered by any later one are removed.  A run has
+``RUN`` sentences and at least ``RUN_WORDS`` words, so short phrases that many texts share
 by chance stay.  Sentences of more than ``LONG`` words count as several, so that a
 passage of few long sentences is found as well; they are cut after words chosen by
-their hash, about every fifth, so that equal passages are cut alike.
+their hash, about every eighth, so that equal passages are cut alike.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphlinks.llm.bit_filter import packed, position, probed
+from graphlinks.llm.words import SPACE, hash_words, mixed, pieces
 from graphlinks.runtime import materialize
 
-RUN, RUN_WORDS, LONG = 3, 15, 15
-
-_SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?=\s|$)|[.!?]+|\n|$)\s*")
-_WORD = re.compile(r"\S+\s*")
-
-
-def sentences(text: str) -> list[str]:
-    """The text cut into sentences and parts of long ones; joined, they give it back."""
-    out: list[str] = []
-    held = ""
-    for piece in _SENTENCE.findall(text):
-        held += piece
-        # A full stop inside a word or number does not end a sentence.
-        if held and (held[-1].isspace() or not piece):
-            out.extend(_parts(held))
-            held = ""
-    return out + _parts(held) if held else out
-
-
-def _parts(sentence: str) -> list[str]:
-    if sentence.count(" ") < LONG:
-        return [sentence]
-    cuts = [m.end() for m in _WORD.finditer(sentence) if xxhash.xxh32_intdigest(m[0].strip().lower()) % 5 == 0 and m.end() < len(sentence)]
-    return [sentence[a:b] for a, b in zip([0, *cuts], [*cuts, len(sentence)], strict=True)]
-
-
-def sentence_runs(parts: list[str]) -> list[tuple[int, int, int]]:
-    """``(hash, first, last)`` of the shortest sufficient run from and up to each sentence."""
-    words = [p.split() for p in parts]
-    filled = [i for i, w in enumerate(words) if w]
-    hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(words[i]).lower()) for i in filled], np.uint64)
-    total = np.concatenate([[0], np.cumsum([len(words[i]) for i in filled])]).astype(np.int64)
-    count = len(filled)
-    if count < RUN:
-        return []
-    place = np.arange(count)
-    last = np.maximum(place + RUN - 1, np.searchsorted(total, total[:-1] + RUN_WORDS) - 1)
-    first = np.minimum(place - RUN + 1, np.searchsorted(total, total[1:] - RUN_WORDS, "right") - 1)
-    pairs = {(a, b) for a, b in zip(place.tolist(), last.tolist(), strict=True) if b < count}
-    pairs |= {(a, b) for a, b in zip(first.tolist(), place.tolist(), strict=True) if a >= 0}
-    return [(xxhash.xxh3_64_intdigest(hashes[a : b + 1].tobytes()) - (1 << 63), filled[a], filled[b]) for a, b in sorted(pairs)]
+RUN, RUN_WORDS, LONG = 3, 6, 15
+
+_STEP = 0xFF51AFD7ED558CCD
+_BACK = pow(_STEP, -1, 1 << 64)
+
+
+def sentences(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The byte and the word at which every sentence of a text starts, with an end mark.
+
+    Parts of a long sentence count as sentences.
+    """
+    hashes, starts, ends = _words(data)
+    if not len(hashes):
+        return np.array([0, len(data)]), np.array([0, 0])
+    raw = np.frombuffer(data, np.uint8)
+    lines = np.concatenate([[0], np.cumsum(raw == 10)])
+    last = raw[ends - 1]
+    full = (last == 46) | (last == 33) | (last == 63)
+    full[:-1] |= lines[starts[1:]] > lines[ends[:-1]]
+    full[-1] = True
+    length = np.diff(np.flatnonzero(full), prepend=-1)
+    full |= (np.repeat(length, length) > LONG) & (hashes % np.uint64(8) == 0)
+    firsts = np.concatenate([[0], np.flatnonzero(full) + 1])
+    return np.append(np.where(firsts[:-1] == 0, 0, starts[firsts[:-1]]), len(data)), firsts
+
+
+def _words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a text of any length, ASCII letters folded."""
+    found, at = [], 0
+    for piece in pieces(data.lower(), SPACE):
+        hashes, starts, ends = hash_words(piece)
+        found.append((hashes, starts + at, ends + at))
+        at += len(piece)
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def sentence_runs(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of sentences with enough words, and its first sentence."""
+    _, firsts = sentences(data)
+    if len(firsts) <= RUN:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashes = _words(data)[0]
+    # Differences of one running sum give the hash of any stretch of words.
+    forward = np.full(len(hashes), _STEP, np.uint64)
+    forward[0] = 1
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * np.multiply.accumulate(forward))])
+    back = np.full(len(hashes) + 1, _BACK, np.uint64)
+    back[0] = 1
+    a, b = firsts[:-RUN], firsts[RUN:]
+    keys = mixed((total[b] - total[a]) * np.multiply.accumulate(back)[a] + (b - a).astype(np.uint64))
+    enough = np.flatnonzero(b - a >= RUN_WORDS)
+    return keys[enough].view(np.int64), enough
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["doc_id", "key", "first", "last"]
     for batch in batches:
-        rows: list[tuple] = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            rows.extend((doc_id, *run) for run in sentence_runs(sentences(text or "")))
-            if len(rows) > 100_000:
-                yield pd.DataFrame(rows, columns=columns)
-                rows = []
-        yield pd.DataFrame(rows, columns=columns)
+        for start in range(0, len(batch), 512):
+            part = batch.iloc[start : start + 512]
+            found = [sentence_runs(_encoded(t)) for t in part["text"]]
+            yield pd.DataFrame({
+                "doc_id": np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found]),
+                "key": np.concatenate([f[0] for f in found]),
+                "first": np.concatenate([f[1] for f in found]).astype(np.int32),
+            })
+
+
+def _encoded(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass")
 
 
-def _without(texts: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
+def _without(texts: pd.Series, firsts: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, starts, ends in zip(texts, first, last, strict=True):
-        parts = sentences(text or "")
-        gone = np.zeros(len(parts) + 1, np.int64)
-        np.add.at(gone, np.asarray(starts, np.int64), 1)
-        np.add.at(gone, np.asarray(ends, np.int64) + 1, -1)
-        gone = np.cumsum(gone[:-1]) > 0
-        rows.append(("".join(p for p, g in zip(parts, gone, strict=True) if not g), int(gone.sum())))
+    for text, found in zip(texts, firsts, strict=True):
+        data = _encoded(text)
+        begins, _ = sentences(data)
+        gone = np.zeros(len(begins) - 1, bool)
+        for step in range(RUN if len(found) else 0):
+            gone[np.asarray(found, np.int64) + step] = True
+        kept = b"".join(data[a:b] for a, b, g in zip(begins, begins[1:], gone, strict=False) if not g)
+        rows.append((kept.decode("utf-8", "replace"), int(gone.sum())))
     return pd.DataFrame(rows, columns=["text", "n_removed"])
 
 
@@ -99,17 +114,17 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     of which the first equal passage stays in each.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    runs = docs.where("doc_id is not null").mapInPandas(_runs, "doc_id long, key long, first int, last int")
+    runs = docs.where("doc_id is not null").mapInPandas(_runs, "doc_id long, key long, first int")
     earliest = F.min(F.struct("doc_id", "first"))
     repeated = materialize(runs.groupBy("key").agg(earliest.alias("kept"), F.count("*").alias("n")).where("n > 1").select("key", "kept"))
     # Runs without a partner are dropped where they are made; few others pass the filter.
     marked = probed(runs, packed(repeated.select(position(F.col("key")).alias("position")).distinct()), F.col("key"))
     later = marked.where("maybe").join(repeated, "key").where(F.struct("doc_id", "first") != F.col("kept"))
-    lost = materialize(later.select("doc_id", "first", "last").distinct())
+    lost = materialize(later.select("doc_id", "first").distinct())
     rows = probed(docs, packed(lost.select(position(F.col("doc_id")).alias("position")).distinct()), F.col("doc_id"))
-    by_doc = lost.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("lost"))
+    by_doc = lost.groupBy("doc_id").agg(F.collect_list("first").alias("lost"))
     none = F.array().cast("array<int>")
     cut = F.pandas_udf(_without, "text string, n_removed long")
     some = rows.where("maybe").join(by_doc, "doc_id", "left")
-    changed = some.select("doc_id", cut("text", F.coalesce("lost.first", none), F.coalesce("lost.last", none)).alias("cut")).select("doc_id", "cut.*")
+    changed = some.select("doc_id", cut("text", F.coalesce("lost", none)).alias("cut")).select("doc_id", "cut.*")
     return rows.where("not maybe or maybe is null").select("doc_id", "text", F.lit(0).cast("long").alias("n_removed")).unionByName(changed)

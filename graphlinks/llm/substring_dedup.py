@@ -100,20 +100,21 @@ def trigger_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def shared_phrases(marked: Callable[[], np.ndarray]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Phrases whose trigger may occur in several documents, with their text."""
+    """Each document's distinct phrases whose trigger may occur in several documents."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = marked()
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                data = _encoded(text)
+                data, own = _encoded(text), {}
                 for triggers, starts, ends in phrases(data):
                     at = triggers & np.uint64(TRIGGER_BITS - 1)
                     kept = np.flatnonzero(bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
                     for trigger, a, b in zip(triggers[kept].view(np.int64).tolist(), starts[kept].tolist(), ends[kept].tolist(), strict=True):
                         phrase = data[a : b + WINDOW - 1]
-                        rows.append((doc_id, trigger, _phrase_hash(phrase), phrase))
+                        own[_phrase_hash(phrase)] = trigger, phrase
+                rows.extend((doc_id, trigger, key, phrase) for key, (trigger, phrase) in own.items())
                 if len(rows) > 50_000:
                     yield pd.DataFrame(rows, columns=["doc_id", "trigger", "phrase", "text"])
                     rows = []
@@ -122,6 +123,17 @@ def shared_phrases(marked: Callable[[], np.ndarray]) -> Callable[[Iterator[pd.Da
     return run
 
 
+def repeated_triggers(docs: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the triggers that several documents have."""
+    repeated = docs.mapInPandas(trigger_keys, "trigger long").groupBy("trigger").count().where("count > 1")
+    marked = packed(repeated.select(F.pmod("trigger", F.lit(TRIGGER_BITS)).alias("position")).distinct())
+    bits = np.zeros(TRIGGER_BITS // 8, np.uint8)
+    for row in marked.toLocalIterator():
+        at = row["bucket"] * BITMAP_BITS // 8
+        bits[at : at + BITMAP_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
+    return bits
+
+
 def _phrase_hash(phrase: bytes) -> int:
     return xxhash.xxh3_64_intdigest(phrase) - (1 << 63)
 
@@ -191,12 +203,16 @@ def single_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def repeated_strings(found: DataFrame) -> DataFrame:
     """``(doc_id, phrase, strings)``: what each document loses, as bits of window starts."""
-    parse = found.select("doc_id", "phrase").distinct()
-    dictionary = materialize(found.groupBy("phrase").agg(F.min("doc_id").alias("doc_id"), F.first("trigger").alias("trigger"), F.first("text").alias("text")))
-    firsts = dictionary.select("phrase", F.col("doc_id").alias("first"))
-    whole = parse.join(firsts, "phrase").where("doc_id > first").select("doc_id", "phrase", F.lit(-1).cast("long").alias("strings"))
-    sizes = dictionary.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1")
-    several = dictionary.join(sizes, "trigger")
+    firsts = materialize(found.groupBy("phrase").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), F.first("trigger").alias("trigger")))
+    repeated = firsts.where("n > 1").select("phrase", "first")
+    whole = found.select("doc_id", "phrase").join(repeated, "phrase").where("doc_id > first").select("doc_id", "phrase", F.lit(-1).cast("long").alias("strings"))
+    # Texts move only for phrases that share their trigger with another phrase.
+    sizes = materialize(firsts.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1"))
+    marked = packed(sizes.select(position(F.col("trigger")).alias("position")).distinct())
+    dictionary = probed(found, marked, F.col("trigger")).where("maybe").groupBy("phrase").agg(
+        F.min("doc_id").alias("doc_id"), F.first("trigger").alias("trigger"), F.first("text").alias("text")
+    )
+    several = materialize(dictionary.join(sizes, "trigger"))
     columns = "doc_id long, phrase long, strings long"
     few = several.where(F.col("n") <= SORTED_TOGETHER).select("trigger", "doc_id", "phrase", "text")
     by_order = few.repartition("trigger").sortWithinPartitions("trigger").mapInPandas(sorted_dictionary, columns)
@@ -245,13 +261,7 @@ def without_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col:
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     named = docs.where("doc_id is not null")
     spark = docs.sparkSession
-    repeated = named.mapInPandas(trigger_keys, "trigger long").groupBy("trigger").count().where("count > 1")
-    marked = packed(repeated.select(F.pmod("trigger", F.lit(TRIGGER_BITS)).alias("position")).distinct())
-    bits = np.zeros(TRIGGER_BITS // 8, np.uint8)
-    for row in marked.toLocalIterator():
-        at = row["bucket"] * BITMAP_BITS // 8
-        bits[at : at + BITMAP_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
-    shared = spark.sparkContext.broadcast(bits)
+    shared = spark.sparkContext.broadcast(repeated_triggers(named))
     found = materialize(named.mapInPandas(shared_phrases(lambda: shared.value), "doc_id long, trigger long, phrase long, text binary"))
     lost = materialize(repeated_strings(found))
     shortened = packed(lost.select(position(F.col("doc_id")).alias("position")).distinct())

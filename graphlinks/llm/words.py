@@ -40,20 +40,20 @@ def _powers_to(n: int) -> np.ndarray:
     return _powers
 
 
-def hash_words(data: bytes, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of ``data`` and the byte at which it starts."""
+def hash_words(data: bytes, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every word of ``data`` and the bytes at which it starts and ends."""
     raw = np.frombuffer(data, dtype=np.uint8)
     inside = ~separators[raw]
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return np.zeros(0, np.uint64), starts
+        return np.zeros(0, np.uint64), starts, ends
     lengths = ends - starts
     offsets = np.zeros(len(lengths), np.int64)
     np.cumsum(lengths[:-1], out=offsets[1:])
     letters = raw[inside].astype(np.uint64) + np.uint64(1)
     letters *= _powers_to(int(lengths.max()))[np.arange(len(letters)) - np.repeat(offsets, lengths)]
-    return mixed(np.add.reduceat(letters, offsets)), starts
+    return mixed(np.add.reduceat(letters, offsets)), starts, ends
 
 
 def pieces(data: bytes, separators: np.ndarray) -> list[bytes]:
@@ -74,7 +74,7 @@ def word_hashes(texts: list[str | None], separators: np.ndarray = SPACE) -> list
 
     def flush() -> None:
         if group:
-            hashes, starts = hash_words(b" ".join(group), separators)
+            hashes, starts, _ = hash_words(b" ".join(group), separators)
             bounds = np.cumsum([len(g) + 1 for g in group])[:-1]
             out.extend(np.split(hashes, np.searchsorted(starts, bounds)))
             group.clear()
