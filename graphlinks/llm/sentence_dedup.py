@@ -6,7 +6,7 @@ stays; sentences covered by any later one are removed.  A run has
 ``RUN`` sentences and at least ``RUN_WORDS`` words, so short phrases that many texts share
 by chance stay.  Sentences of more than ``LONG`` words count as several, so that a
 passage of few long sentences is found as well; they are cut after words chosen by
-their hash, about every eighth, so that equal passages are cut alike.
+their hash, about every fourth, so that equal passages are cut alike.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def sentences(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     full[:-1] |= lines[starts[1:]] > lines[ends[:-1]]
     full[-1] = True
     length = np.diff(np.flatnonzero(full), prepend=-1)
-    full |= (np.repeat(length, length) > LONG) & (hashes % np.uint64(8) == 0)
+    full |= (np.repeat(length, length) > LONG) & (hashes % np.uint64(4) == 0)
     firsts = np.concatenate([[0], np.flatnonzero(full) + 1])
     return np.append(np.where(firsts[:-1] == 0, 0, starts[firsts[:-1]]), len(data)), firsts
 
