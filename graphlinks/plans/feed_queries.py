@@ -13,7 +13,7 @@ from graphlinks.operators import events as ev
 from graphlinks.operators import requests as rq
 from graphlinks.operators.recommend import recommendations_for
 from graphlinks.plans.graph_queries import edges_of, graph_of
-from graphlinks.runtime import stable_path
+from graphlinks.runtime import scratch_path
 from graphlinks.sources.tables import collab_events, pair_requests
 
 
@@ -28,10 +28,10 @@ def edge_upsert_from_events(spark: SparkSession, base_dir: str) -> DataFrame:
     The merged table is written (replacing the previous version) and read
     back; merging the same feed again yields the same table.
     """
-    changes = ev.valid_changes(ev.event_dedup(collab_events(spark, base_dir)))
+    changes = ev.valid_changes(collab_events(spark, base_dir))
     latest = ev.latest_change_per_pair(changes)
     merged = ev.merge_edge_changes(edges_of(spark, base_dir), latest)
-    path = stable_path(spark, "edge_upsert_from_events")
+    path = scratch_path(spark, "edge_upsert_from_events")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.schema(merged.schema).parquet(path)
 
@@ -43,7 +43,7 @@ def late_event_quarantine(spark: SparkSession, base_dir: str, lateness_seconds:
     ingest table.
     """
     late, on_time = ev.late_events(collab_events(spark, base_dir), lateness_seconds)
-    root = stable_path(spark, "late_event_quarantine")
+    root = scratch_path(spark, "late_event_quarantine")
     late.write.mode("overwrite").parquet(f"{root}/late")
     on_time.write.mode("overwrite").parquet(f"{root}/on_time")
     return spark.read.schema(late.schema).parquet(f"{root}/late")

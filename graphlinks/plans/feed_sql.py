@@ -89,17 +89,16 @@ FIRST_ARRIVALS = """firsts AS (
 
 EVENT_DEDUP_SQL = with_ctes(FIRST_ARRIVALS) + "SELECT * FROM firsts"
 
-VALID_CHANGES = FIRST_ARRIVALS + """,
-changes AS (
+VALID_CHANGES = """changes AS (
   SELECT event_id, least(source_node, destination_node) AS u, greatest(source_node, destination_node) AS v,
          lower(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) AS op, event_time
-  FROM firsts
+  FROM collab_events
   WHERE source_node IS NOT NULL AND destination_node IS NOT NULL AND source_node <> destination_node
     AND lower(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) IN ('add', 'remove')
 ),
 latest AS (
   SELECT u, v, op FROM (
-    SELECT *, row_number() OVER (PARTITION BY u, v ORDER BY event_time DESC, event_id DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY u, v ORDER BY event_time DESC, event_id DESC, op) AS rn
     FROM changes
   ) WHERE rn = 1
 )"""

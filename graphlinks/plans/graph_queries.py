@@ -15,7 +15,7 @@ from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators import graph, labels, ranking, sketches
 from graphlinks.operators.paths import path_rows
 from graphlinks.operators.scores import AA, CN, DU, FEATURES, JC, ND, PA, RA, score_candidates
-from graphlinks.runtime import materialize, stable_path
+from graphlinks.runtime import materialize, scratch_path
 from graphlinks.sources.sinks import read_ranking, write_ranking
 from graphlinks.sources.tables import coauthor_edges
 
@@ -240,7 +240,7 @@ def features_by_label_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def _published_ranking(spark: SparkSession, base_dir: str, measure: str, key: str) -> DataFrame:
     """Top 100 labeled pairs by one measure, written as one CSV and read back."""
     top = ranking.top_links(labeled_feature_table(spark, base_dir), measure, 100)
-    path = stable_path(spark, f"rankings/{key}")
+    path = scratch_path(spark, f"rankings/{key}")
     write_ranking(top, path)
     kind = "long" if measure in (CN, PA) else "double"
     return read_ranking(spark, path, measure, kind).orderBy(F.desc(measure), SRC, DST)

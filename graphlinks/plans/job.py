@@ -49,6 +49,7 @@ SUMMARY_SCHEMA = T.StructType(
         T.StructField("train_rows", T.LongType()),
         T.StructField("test_rows", T.LongType()),
         T.StructField("accuracy", T.DoubleType()),
+        T.StructField("test_error", T.DoubleType()),
     ]
 )
 
@@ -144,7 +145,7 @@ def link_prediction_job(
     paths_per_cell: int = DEFAULT_PATHS_PER_CELL,
 ) -> DataFrame:
     """Run the whole job; return ``edge_rows, node_count, labeled_pairs,
-    train_rows, test_rows, accuracy`` as one row.
+    train_rows, test_rows, accuracy, test_error`` as one row.
 
     ``stop_after`` (one of ``STAGES``) ends the run early after that stage's
     outputs are written, for partial reruns; the summary then has a null
@@ -157,7 +158,7 @@ def link_prediction_job(
 
     def summary(counts: dict, accuracy: float | None) -> DataFrame:
         row = (counts["edge_rows"], counts["node_count"], counts["labeled_pairs"],
-               counts["train_rows"], counts["test_rows"], accuracy)
+               counts["train_rows"], counts["test_rows"], accuracy, None if accuracy is None else 1 - accuracy)
         return spark.createDataFrame([row], SUMMARY_SCHEMA)
 
     write_measure_rankings(split, outputs, mode=mode)

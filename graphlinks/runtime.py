@@ -26,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="graphlinks-checkpoint-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
@@ -36,11 +38,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/graphlinks/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stable_path(spark: SparkSession, purpose: str) -> str:
-    """A fixed folder name under the checkpoint root, reused across runs."""
-    return f"{checkpoint_root(spark)}/graphlinks/{purpose}"
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, write it as Parquet under the checkpoint folder,
     and return a DataFrame reading it back.

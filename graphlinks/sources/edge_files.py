@@ -25,8 +25,8 @@ from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators.graph import simple_graph
 from graphlinks.sources.tables import EDGE_SCHEMA
 
-SIGNED_INTEGER = r"^-?[0-9]+$"
-UNSIGNED_INTEGER = r"^[0-9]+$"
+SIGNED_INTEGER = r"\A-?[0-9]+\z"
+UNSIGNED_INTEGER = r"\A[0-9]+\z"
 
 
 def read_edge_list(
@@ -38,14 +38,14 @@ def read_edge_list(
 ) -> DataFrame:
     """Read delimited edge files with the fixed two-column schema.
 
-    The schema is given, never inferred.  ``header=True`` skips the first line
+    Fields are read as in :func:`parse_edge_lines`.  ``header=True`` skips the first line
     of each file; ``comment`` (off by default) skips lines starting with it.
     """
-    reader = spark.read.schema(EDGE_SCHEMA).option("sep", sep).option("header", header)
-    reader = reader.option("mode", "PERMISSIVE")
+    reader = spark.read.schema(f"{SRC} string, {DST} string").option("sep", sep).option("header", header)
+    reader = reader.option("mode", "PERMISSIVE").option("quote", "").option("lineSep", "\n").option("enforceSchema", True)
     if comment:
         reader = reader.option("comment", comment)
-    return reader.csv(path)
+    return reader.csv(path).select(*[_field_value(F.col(c)).cast("long").alias(c) for c in (SRC, DST)])
 
 
 def _field_value(field: Column) -> Column:

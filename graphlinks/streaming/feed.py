@@ -1,19 +1,15 @@
 """Streaming jobs over the collaboration feed and the scoring requests.
 
-All jobs share one shape: a file stream with a declared schema, a stateful
-streaming operator (deduplication, aggregation, or per-pair state with
-``applyInPandasWithState``; state kept in the checkpoint), and a
-``foreachBatch`` sink that writes each micro-batch's changed rows to
-``<table>/batch_id=<n>``.  Writing a batch overwrites exactly
-that batch's folder, so a micro-batch replayed after a failure (for example
-between its write and its commit) rewrites the same rows instead of adding a
-second copy.  The current table is the newest row per key across batches.
-
-State: ``dropDuplicates("event_id")`` without a watermark keeps every event id
-seen, as the feed has no lateness cutoff; on a cluster this state belongs in
-the RocksDB state store provider.  A repeated event id counts once, as its
-first arrival in the stream: across micro-batches the earlier batch wins;
-within one micro-batch redeliveries carry the same values, so any copy does.
+All jobs read a file stream with a declared schema and write each micro-batch
+through ``foreachBatch``.  Results that only grow go to ``<table>/batch_id=<n>``;
+tables that change are merged per micro-batch into ``<table>/version=<n>``, from
+the version before.  Writing a batch overwrites exactly its own folder, so
+a micro-batch replayed after a failure writes the same rows again instead of
+applying them twice.
+
+Invalid rows are dropped first and hide no valid one.  Aggregating jobs keep every
+event id in their state, as the feed has no lateness cutoff; on a cluster this
+state belongs in the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -27,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from graphlinks.functions.expressions import DST, SRC, high, low, normalized_op, valid_pair
-from graphlinks.operators.events import merge_edge_changes, valid_changes
+from graphlinks.operators.events import latest_change_per_pair, latest_type, valid_changes
 from graphlinks.operators.graph import node_degrees
 from graphlinks.operators.requests import score_each_request
 from graphlinks.sources.tables import EVENT_SCHEMA, REQUEST_SCHEMA
@@ -102,6 +98,16 @@ def run_until_caught_up(
     return query
 
 
+def read_table_stream(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
+    """A stream over the table ``base_dir/name``, one file or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base_dir}/{name}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return read_stream(spark, f"{base_dir}/{name}", schema)
+    # A file stream watches folders, so a single file is picked from its folder.
+    return read_stream(spark, base_dir, schema, file_glob=name)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -117,167 +123,151 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
     return spark.read.schema(full).parquet(table)
 
 
-def newest_per_key(
-    spark: SparkSession, table: str, keys: list[str], columns: list[str], schema: T.StructType
-) -> DataFrame:
-    """The newest row per key of a batch-folder table (largest ``batch_id``)."""
-    rows = read_batches(spark, table, schema)
-    newest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*columns), F.col("batch_id")).alias("row")
-    )
-    return newest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in columns])
-
-
 # Collaboration pairs: first time and event count
 
 
 def pair_activity(events: DataFrame) -> DataFrame:
-    """Streaming aggregate: per canonical pair of kept ``add`` events, the
-    earliest event time and the number of distinct event ids."""
+    """Streaming aggregate: every pair and event id of kept ``add`` rows, with
+    the earliest event time.  An id counts once for each pair that it names."""
     kept = events.where(valid_pair(SRC, DST) & (normalized_op("op") == "add"))
-    unique = kept.dropDuplicates(["event_id"])
-    return unique.groupBy(low(SRC, DST).alias(SRC), high(SRC, DST).alias(DST)).agg(
-        F.min("event_time").alias("first_event_time"),
-        F.count(F.lit(1)).alias("event_count"),
+    return kept.groupBy(low(SRC, DST).alias(SRC), high(SRC, DST).alias(DST), "event_id").agg(
+        F.min("event_time").alias("event_time")
+    )
+
+
+ACTIVITY_SCHEMA = T.StructType(
+    [T.StructField(SRC, T.LongType()), T.StructField(DST, T.LongType()), T.StructField("event_id", T.LongType()), T.StructField("event_time", T.TimestampType())]
+)
+
+
+def activity_table(spark: SparkSession, table: str) -> DataFrame:
+    """``source_node, destination_node, first_event_time, event_count`` of a
+    table written by the pair-activity stream."""
+    return read_batches(spark, table, ACTIVITY_SCHEMA).groupBy(SRC, DST, "event_id").agg(
+        F.min("event_time").alias("event_time")
+    ).groupBy(SRC, DST).agg(
+        F.min("event_time").alias("first_event_time"), F.count(F.lit(1)).alias("event_count")
     )
 
 
 def ingest_pair_activity(events_stream: DataFrame, paths: StreamPaths) -> DataFrame:
     """Run the pair-activity stream until caught up; return the pair table."""
-    activity = pair_activity(events_stream)
-    run_until_caught_up(activity, paths)
-    spark = events_stream.sparkSession
-    return newest_per_key(spark, paths.table, [SRC, DST], ["first_event_time", "event_count"], activity.schema)
+    run_until_caught_up(pair_activity(events_stream), paths)
+    return activity_table(events_stream.sparkSession, paths.table)
 
 
 # Daily activity
 
 
 def daily_pair_events(events: DataFrame) -> DataFrame:
-    """Streaming aggregate: kept ``add`` event ids per UTC day and pair."""
+    """Streaming ``day, source_node, destination_node, event_id`` of kept
+    ``add`` rows, each combination once; days are UTC."""
     kept = events.where(valid_pair(SRC, DST) & (normalized_op("op") == "add"))
-    unique = kept.dropDuplicates(["event_id"])
     # UTC calendar day, whatever the session time zone.
     day = F.date_from_unix_date(F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000)).cast("int")).alias("day")
-    return unique.groupBy(day, low(SRC, DST).alias(SRC), high(SRC, DST).alias(DST)).agg(
-        F.count(F.lit(1)).alias("events")
-    )
+    rows = kept.select(day, low(SRC, DST).alias(SRC), high(SRC, DST).alias(DST), "event_id")
+    return rows.dropDuplicates(["day", SRC, DST, "event_id"])
 
 
 def daily_new_links(events_stream: DataFrame, paths: StreamPaths) -> DataFrame:
     """``day, add_events, distinct_pairs`` after consuming the stream."""
     daily = daily_pair_events(events_stream)
-    run_until_caught_up(daily, paths)
-    per_pair = newest_per_key(events_stream.sparkSession, paths.table, ["day", SRC, DST], ["events"], daily.schema)
-    return per_pair.groupBy("day").agg(
-        F.sum("events").cast("long").alias("add_events"),
-        F.count(F.lit(1)).cast("long").alias("distinct_pairs"),
+    run_until_caught_up(daily, paths, output_mode="append")
+    rows = read_batches(events_stream.sparkSession, paths.table, daily.schema)
+    return rows.groupBy("day").agg(
+        F.countDistinct("event_id").alias("add_events"), F.countDistinct(SRC, DST).alias("distinct_pairs")
     )
 
 
 # Edge upserts and degree maintenance
 
 
-def latest_changes(events: DataFrame) -> DataFrame:
-    """Streaming aggregate: the latest valid change per canonical pair.
-
-    ``max(struct(event_time, event_id, op))`` keeps the newest change in state,
-    so a late event older than the pair's last change never wins; each event
-    id counts once (its first arrival in the stream).
-    """
-    return valid_changes(events.dropDuplicates(["event_id"])).groupBy(SRC, DST).agg(
-        F.max(F.struct("event_time", "event_id", "op")).alias("latest")
-    )
-
-
-def upsert_edges(events_stream: DataFrame, base_edges: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Stream the feed into the edge table; return the merged edge table.
-
-    Each micro-batch writes the changed pairs with their winning change; the
-    edge table is the base edges merged with the newest change of every pair.
-    """
-    changes = latest_changes(events_stream)
-    run_until_caught_up(changes, paths)
-    latest = newest_per_key(events_stream.sparkSession, paths.table, [SRC, DST], ["latest"], changes.schema)
-    return merge_edge_changes(base_edges, latest)
-
+EDGE_STATE = T.StructType(
+    [
+        T.StructField(SRC, T.LongType()),
+        T.StructField(DST, T.LongType()),
+        T.StructField("latest", latest_type()),
+        T.StructField("was_edge", T.BooleanType()),
+    ]
+)
+DEGREE_SCHEMA = T.StructType([T.StructField("node", T.LongType()), T.StructField("degree", T.LongType())])
 
-FLIP_SCHEMA = "source_node long, destination_node long, delta int"
-PAIR_STATE_SCHEMA = "event_time timestamp, event_id long, op string, is_edge boolean"
 
+def last_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+    """The newest ``version=<n>`` folder of a table, older than ``before`` if given."""
+    if not path_exists(spark, table):
+        return None
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in fs.listStatus(path)]
+    numbers = [int(n.removeprefix("version=")) for n in names if n.startswith("version=")]
+    older = [n for n in numbers if before is None or n < before]
+    return f"{table}/version={max(older)}" if older else None
 
-def _apply_pair_changes(key, batches, state):
-    """Per pair: keep the winning change in state, emit +1/-1 on an edge flip.
 
-    The pair's state before its first change is its presence in the base
-    edges (``in_base``).  Events older than the stored winner never win, so
-    late events and redeliveries cannot flip a pair back.
-    """
-    import pandas as pd
-
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        best_time, best_id, best_op, was_edge = state.get
-    else:
-        best_time, best_id, best_op = None, None, None
-        was_edge = bool(rows["in_base"].eq(True).any())
-    newest = rows.sort_values(["event_time", "event_id"]).iloc[-1]
-    if best_time is None or (newest["event_time"], newest["event_id"]) > (pd.Timestamp(best_time), best_id):
-        best_time, best_id, best_op = newest["event_time"], int(newest["event_id"]), newest["op"]
-    is_edge = best_op == "add"
-    state.update((best_time, int(best_id), best_op, is_edge))
-    if is_edge != was_edge:
-        yield pd.DataFrame(
-            {"source_node": [key[0]], "destination_node": [key[1]], "delta": [1 if is_edge else -1]}
-        )
+def edge_state(edges: DataFrame) -> DataFrame:
+    """Edges that no change has touched yet, in the form of the merged table."""
+    untouched = F.struct(F.lit(None).cast("timestamp"), F.lit(None).cast("long"), F.lit(True)).cast(latest_type())
+    return edges.select(SRC, DST, untouched.alias("latest"), F.lit(True).alias("was_edge"))
 
 
-def edge_flips(events: DataFrame, base_edges: DataFrame) -> DataFrame:
-    """Streaming ``source_node, destination_node, delta``: +1 when a pair
-    becomes an edge, -1 when it stops being one.
+def edge_merger(table: str, base_edges: DataFrame, degrees: str | None = None) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink: merge a batch's changes into the edge table.
 
-    A stateful operator keyed by the canonical pair holds the pair's winning
-    change (``applyInPandasWithState``), so each micro-batch costs only its
-    own changes; the base edges join the stream as a static side.
+    Batch ``n`` reads the newest version before ``n`` and writes version ``n``, so a
+    batch replayed after a failure starts from the same table and gives the same
+    result.  A row keeps the latest change of its pair, also for removed edges, so
+    a late older change never wins.  With ``degrees``, the degree table is
+    kept in step from the edges that appeared or went.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    marked = base_edges.select(SRC, DST, F.lit(True).alias("in_base"))
-    changes = valid_changes(events).join(marked, [SRC, DST], "left")
-    return changes.groupBy(SRC, DST).applyInPandasWithState(
-        _apply_pair_changes, FLIP_SCHEMA, PAIR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = last_version(spark, table, batch_id)
+        current = spark.read.schema(EDGE_STATE).parquet(before) if before else edge_state(base_edges)
+        changes = latest_change_per_pair(batch).select(SRC, DST, "latest", F.lit(None).cast("boolean").alias("edge"))
+        known = current.select(SRC, DST, "latest", F.col("latest.adds").alias("edge"))
+        merged = known.unionByName(changes).groupBy(SRC, DST).agg(
+            F.max("latest").alias("latest"), F.coalesce(F.max("edge"), F.lit(False)).alias("was_edge")
+        )
+        version = f"{table}/version={batch_id}"
+        merged.write.mode("overwrite").parquet(version)
+        if degrees:
+            flipped = spark.read.schema(EDGE_STATE).parquet(version).where(F.col("latest.adds") != F.col("was_edge"))
+            change = F.when(F.col("latest.adds"), 1).otherwise(-1).cast("long").alias("degree")
+            deltas = flipped.select(F.explode(F.array(SRC, DST)).alias("node"), change)
+            old = last_version(spark, degrees, batch_id)
+            known_degrees = spark.read.schema(DEGREE_SCHEMA).parquet(old) if old else node_degrees(base_edges).select("node", "degree")
+            updated = known_degrees.unionByName(deltas).groupBy("node").agg(F.sum("degree").alias("degree"))
+            updated.where("degree > 0").write.mode("overwrite").parquet(f"{degrees}/version={batch_id}")
 
-def degree_delta_writer(table: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink: the batch's net degree change per node."""
+    return merge
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ends = batch.select(F.explode(F.array(SRC, DST)).alias("node"), "delta")
-        deltas = ends.groupBy("node").agg(F.sum("delta").cast("long").alias("delta"))
-        deltas.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    return write
+def upsert_edges(events_stream: DataFrame, base_edges: DataFrame, paths: StreamPaths) -> DataFrame:
+    """Stream the feed into the edge table, merged per micro-batch; return the edges."""
+    run_until_caught_up(valid_changes(events_stream), paths, edge_merger(paths.table, base_edges), output_mode="append")
+    spark = events_stream.sparkSession
+    newest = last_version(spark, paths.table)
+    if newest is None:
+        return base_edges.select(SRC, DST)
+    return spark.read.schema(EDGE_STATE).parquet(newest).where("latest.adds").select(SRC, DST)
 
 
 def maintain_degrees(events_stream: DataFrame, base_edges: DataFrame, folder: str) -> DataFrame:
     """Keep node degrees current while the feed streams in.
 
-    Each micro-batch writes its net degree changes; the degree table is the
-    base degrees plus all changes.  Returns ``node, degree`` for every node
-    with at least one edge after all available events.
+    Returns ``node, degree`` for every node with at least one edge after all
+    available events.
     """
     folder = folder.rstrip("/")
-    paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/degree_deltas")
+    paths, degrees = StreamPaths.under(folder), f"{folder}/degrees"
     run_until_caught_up(
-        edge_flips(events_stream, base_edges), paths, degree_delta_writer(paths.table), output_mode="append"
+        valid_changes(events_stream), paths, edge_merger(paths.table, base_edges, degrees), output_mode="append"
     )
     spark = events_stream.sparkSession
-    base = node_degrees(base_edges).select("node", F.col("degree").alias("delta"))
-    delta_schema = T.StructType([T.StructField("node", T.LongType()), T.StructField("delta", T.LongType())])
-    deltas = read_batches(spark, paths.table, delta_schema).select("node", "delta")
-    total = base.unionByName(deltas).groupBy("node").agg(F.sum("delta").cast("long").alias("degree"))
-    return total.where(F.col("degree") > 0)
+    newest = last_version(spark, degrees)
+    return spark.read.schema(DEGREE_SCHEMA).parquet(newest) if newest else node_degrees(base_edges).select("node", "degree")
 
 
 # Request scoring against a static graph

@@ -70,18 +70,15 @@ def test_small_tables_match_sql(spark, small_dir, name):
     assert_same_rows(query(spark, small_dir), small_dir, sql)
 
 
-# In the odd-rows copy one event id can carry different rows.  Streaming
-# deduplication keeps the copy its state store sees first, which is defined
-# for redeliveries (equal rows) but not for such conflicts.
-STREAM_DEDUP = {
-    "streaming_edge_ingest",
-    "streaming_daily_new_links",
-    "streaming_edge_upsert",
-    "streaming_degree_updates",
-}
-
-
-@pytest.mark.parametrize("name", sorted(set(CASES) - STREAM_DEDUP))
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_odd_rows_match_sql(spark, odd_dir, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("name", sorted(n for n in CASES if n.startswith("streaming_")))
+def test_streams_read_tables_of_part_files(spark, small_dir, tmp_out, name):
+    for table in ("coauthor_edges", "collab_events", "pair_requests"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_out}/{table}.parquet")
+    query, sql = CASES[name]
+    assert_same_rows(query(spark, tmp_out), small_dir, sql)
