@@ -142,7 +142,8 @@ def decided(block: Block, has_article: bool) -> bool | None:
 def nearest_label(found: list[Block], labels: list[bool | None], i: int) -> bool:
     """Second pass: the label of the nearest decided block in the same part of the page.
 
-    On a tie, or where nothing around is decided, text inside an article stays.
+    On a tie the block stays.  Where nothing around is decided, only text inside an
+    article stays.
     """
     same = found[i].article
     for step in range(1, max(i + 1, len(found) - i)):
@@ -151,7 +152,7 @@ def nearest_label(found: list[Block], labels: list[bool | None], i: int) -> bool
             if 0 <= k < len(found) and labels[k] is not None and found[k].article == same and not (same and found[k].boilerplate)
         }
         if around:
-            return around == {True} or bool(same)
+            return True in around
     return bool(same)
 
 
