@@ -116,15 +116,14 @@ def edge_validation_report(raw_edges: DataFrame, src: str = SRC, dst: str = DST)
     )
 
 
-def triangle_count(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
-    """``triangles``: unordered triples of pairwise adjacent nodes.
+def triangles(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
+    """``source_node, via_node, destination_node``: every triple of pairwise adjacent nodes, once.
 
     Each edge is oriented from its endpoint of lower ``(degree, id)`` rank to
     the higher one, and only wedges at a triangle's lowest-ranked corner are
     formed.  A node's out-degree is then at most about sqrt(2 x edges), so
     hubs -- which rank highest -- contribute few wedges; each wedge is closed
-    with a semi join against the edge table, and every triangle is counted
-    exactly once.
+    with a semi join against the edge table.
     """
     from graphlinks.operators.paths import degree_lookup, pair_neighbors
 
@@ -139,5 +138,36 @@ def triangle_count(edges: DataFrame, degrees: DataFrame | None = None) -> DataFr
     )
     out_degree = oriented.groupBy("via_node").agg(F.count(F.lit(1)).alias("via_degree"))
     wedges = pair_neighbors(oriented.join(out_degree, "via_node"))
-    closed = wedges.join(edges, [SRC, DST], "left_semi")
-    return closed.agg(F.count(F.lit(1)).cast("long").alias("triangles"))
+    return wedges.join(edges, [SRC, DST], "left_semi").select(SRC, "via_node", DST)
+
+
+def triangle_count(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
+    """``triangles``: the number of unordered triples of pairwise adjacent nodes."""
+    return triangles(edges, degrees).agg(F.count(F.lit(1)).cast("long").alias("triangles"))
+
+
+def triangle_edges(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
+    """The edges whose endpoints share a neighbor, found without walking every two-hop path."""
+    sides = F.array(*[F.struct(low(a, b).alias(SRC), high(a, b).alias(DST)) for a, b in ((SRC, DST), (SRC, "via_node"), (DST, "via_node"))])
+    return triangles(edges, degrees).select(F.inline(sides)).distinct()
+
+
+def clustering_coefficients(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """``node, degree, triangles, clustering_coefficient`` for every node.
+
+    The coefficient is the share of a node's neighbor pairs that are adjacent, and 0
+    for a node with one neighbor.
+    """
+    corners = triangles(edges, degrees).select(F.explode(F.array(SRC, "via_node", DST)).alias("node"))
+    counted = degrees.join(corners.groupBy("node").agg(F.count("*").alias("triangles")), "node", "left")
+    d, closed = F.col("degree"), F.coalesce("triangles", F.lit(0).cast("long"))
+    share = F.when(d > 1, closed / (d * (d - 1) / 2)).otherwise(0.0)
+    return counted.select("node", "degree", closed.alias("triangles"), share.alias("clustering_coefficient"))
+
+
+def candidate_pairs_by_hub(degrees: DataFrame) -> DataFrame:
+    """``node, degree, candidate_pairs, path_share``: the neighbor pairs each node connects."""
+    pairs = F.expr("degree * (degree - 1) div 2")
+    hubs = degrees.where("degree > 1").select("node", "degree", pairs.alias("candidate_pairs"))
+    total = hubs.agg(F.sum(F.col("candidate_pairs").cast("double"))).first()[0]
+    return hubs.withColumn("path_share", F.col("candidate_pairs") / F.lit(total).cast("double"))

@@ -6,14 +6,20 @@ Each function takes ``(spark, base_dir)`` and reads ``collab_events``,
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphlinks.functions.expressions import DST, SRC
+from graphlinks.operators import backtest
 from graphlinks.operators import events as ev
 from graphlinks.operators import requests as rq
+from graphlinks.operators.graph import node_degrees
 from graphlinks.operators.recommend import recommendations_for
+from graphlinks.operators.scores import score_candidates
 from graphlinks.plans.graph_queries import edges_of, graph_of
-from graphlinks.runtime import scratch_path
+from graphlinks.runtime import materialize, scratch_path
 from graphlinks.sources.tables import collab_events, pair_requests
 
 
@@ -36,6 +42,20 @@ def edge_upsert_from_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(merged.schema).parquet(path)
 
 
+def edge_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every period during which two authors were linked, to rebuild the graph of any moment."""
+    return ev.edge_history(edges_of(spark, base_dir), ev.valid_changes(collab_events(spark, base_dir)))
+
+
+def measure_backtest(spark: SparkSession, base_dir: str, cutoff: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """How well each measure, on the graph before ``cutoff``, ranks the pairs that collaborate later."""
+    changes = ev.valid_changes(collab_events(spark, base_dir))
+    known = ev.latest_change_per_pair(changes.where(F.col("event_time") < F.lit(cutoff)))
+    edges = materialize(ev.merge_edge_changes(edges_of(spark, base_dir), known))
+    later = changes.where((F.col("event_time") >= F.lit(cutoff)) & (F.col("op") == "add")).select(SRC, DST).distinct()
+    return backtest.measure_backtest(score_candidates(edges, materialize(node_degrees(edges))), later)
+
+
 def late_event_quarantine(spark: SparkSession, base_dir: str, lateness_seconds: int = 24 * 3600) -> DataFrame:
     """Feed rows that arrived more than a day after they happened, with delay.
 

@@ -113,6 +113,24 @@ EDGE_UPSERT_FROM_EVENTS_SQL = with_ctes(GRAPH, VALID_CHANGES, MERGED_EDGES) + (
     "SELECT u AS source_node, v AS destination_node FROM merged"
 )
 
+EDGE_HISTORY_SQL = with_ctes(GRAPH, VALID_CHANGES) + """,
+states AS (
+  SELECT u, v, event_time, op = 'add' AS linked FROM changes
+  QUALIFY row_number() OVER (PARTITION BY u, v, event_time ORDER BY event_id DESC, op) = 1
+  UNION ALL SELECT u, v, NULL, true FROM g
+),
+turns AS (
+  SELECT * FROM states
+  QUALIFY linked <> lag(linked, 1, false) OVER (PARTITION BY u, v ORDER BY event_time NULLS FIRST)
+),
+periods AS (
+  SELECT *, lead(event_time) OVER (PARTITION BY u, v ORDER BY event_time NULLS FIRST) AS valid_to FROM turns
+)
+SELECT u AS source_node, v AS destination_node,
+       row_number() OVER (PARTITION BY u, v ORDER BY event_time NULLS FIRST) AS period, event_time AS valid_from, valid_to
+FROM periods WHERE linked
+"""
+
 LATE_EVENT_QUARANTINE_SQL = """
 SELECT event_id, source_node, destination_node, op, event_time, ingest_time,
        CAST((epoch_us(ingest_time) - epoch_us(event_time)) // 1000000 AS BIGINT) AS delay_seconds

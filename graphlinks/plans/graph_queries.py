@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators import graph, labels, ranking, sketches
+from graphlinks.operators.components import connected_components as components_of
 from graphlinks.operators.paths import path_rows
 from graphlinks.operators.scores import AA, CN, DU, FEATURES, JC, ND, PA, RA, score_candidates
 from graphlinks.runtime import materialize, scratch_path
@@ -106,6 +107,26 @@ def triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.triangle_count(*graph_of(spark, base_dir))
 
 
+def clustering_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every author, the share of co-author pairs who are co-authors themselves."""
+    return graph.clustering_coefficients(*graph_of(spark, base_dir))
+
+
+def candidate_pairs_by_hub(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidate pairs that each author connects as the middle of two-step paths."""
+    return graph.candidate_pairs_by_hub(graph_of(spark, base_dir)[1])
+
+
+def connected_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of authors that any chain of collaborations joins, with its size.
+
+    No link can be predicted between two groups.
+    """
+    found = materialize(components_of(edges_of(spark, base_dir)))
+    sizes = found.groupBy("component").agg(F.count("*").alias("component_size"))
+    return found.join(sizes, "component").select("node", "component", "component_size")
+
+
 def candidate_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row sizing: nodes, edges, max degree, paths, positives, missing links.
 
@@ -154,7 +175,7 @@ def missing_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def positive_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Edges closing a triangle, labeled 1."""
-    return labels.positive_links(candidates_of(spark, base_dir))
+    return graph.triangle_edges(*graph_of(spark, base_dir)).withColumn("label", F.lit(1))
 
 
 def balanced_negatives(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

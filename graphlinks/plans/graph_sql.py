@@ -109,6 +109,23 @@ SELECT CAST(count(*) AS BIGINT) AS triangles
 FROM g e1 JOIN g e2 ON e1.v = e2.u JOIN g e3 ON e3.u = e1.u AND e3.v = e2.v
 """
 
+CLUSTERING_COEFFICIENTS_SQL = with_ctes(GRAPH, SYMMETRIC, DEGREES) + """,
+closed AS (
+  SELECT s1.a AS node, count(*) AS triangles
+  FROM s s1 JOIN s s2 ON s2.a = s1.a AND s1.b < s2.b JOIN g ON g.u = s1.b AND g.v = s2.b
+  GROUP BY s1.a
+)
+SELECT node, degree, coalesce(triangles, 0) AS triangles,
+       CASE WHEN degree > 1 THEN coalesce(triangles, 0) / (degree * (degree - 1) / 2) ELSE 0.0 END AS clustering_coefficient
+FROM deg LEFT JOIN closed USING (node)
+"""
+
+CANDIDATE_PAIRS_BY_HUB_SQL = with_ctes(GRAPH, SYMMETRIC, DEGREES) + """
+SELECT node, degree, degree * (degree - 1) // 2 AS candidate_pairs,
+       degree * (degree - 1) / sum(degree * (degree - 1)) OVER () AS path_share
+FROM deg WHERE degree > 1
+"""
+
 CANDIDATE_SUMMARY_SQL = SCORED_CTES + """
 SELECT
   CAST((SELECT count(*) FROM deg) AS BIGINT) AS nodes,

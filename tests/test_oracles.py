@@ -25,6 +25,8 @@ CASES = {
     "edge_validation_report": (gq.edge_validation_report, gs.EDGE_VALIDATION_REPORT_SQL),
     "two_hop_paths": (gq.two_hop_paths, gs.TWO_HOP_PATHS_SQL),
     "triangle_count": (gq.triangle_count, gs.TRIANGLE_COUNT_SQL),
+    "clustering_coefficients": (gq.clustering_coefficients, gs.CLUSTERING_COEFFICIENTS_SQL),
+    "candidate_pairs_by_hub": (gq.candidate_pairs_by_hub, gs.CANDIDATE_PAIRS_BY_HUB_SQL),
     "candidate_summary": (gq.candidate_summary, gs.CANDIDATE_SUMMARY_SQL),
     "missing_links": (gq.missing_links, gs.MISSING_LINKS_SQL),
     "positive_links": (gq.positive_links, gs.POSITIVE_LINKS_SQL),
@@ -52,6 +54,7 @@ CASES = {
     "requested_author_recommendations": (fq.requested_author_recommendations, gs.REQUESTED_AUTHOR_RECOMMENDATIONS_SQL),
     "event_dedup": (fq.event_dedup, fs.EVENT_DEDUP_SQL),
     "edge_upsert_from_events": (fq.edge_upsert_from_events, fs.EDGE_UPSERT_FROM_EVENTS_SQL),
+    "edge_history": (fq.edge_history, fs.EDGE_HISTORY_SQL),
     "late_event_quarantine": (fq.late_event_quarantine, fs.LATE_EVENT_QUARANTINE_SQL),
     "read_edge_list": (jq.read_edge_list, fs.READ_EDGE_LIST_SQL),
     "edge_line_quarantine": (jq.edge_line_quarantine, fs.EDGE_LINE_QUARANTINE_SQL),
