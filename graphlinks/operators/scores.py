@@ -131,7 +131,9 @@ def attach_degrees(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
     )
 
 
-def shared_neighbor_rows(pairs_with_degrees: DataFrame, edges: DataFrame, degrees: DataFrame) -> DataFrame:
+def shared_neighbor_rows(
+    pairs_with_degrees: DataFrame, edges: DataFrame, degrees: DataFrame, rows_per_cell: int = DEFAULT_PATHS_PER_CELL
+) -> DataFrame:
     """``source_node, destination_node, via_node, via_degree`` per shared neighbor.
 
     ``pairs_with_degrees`` holds distinct pairs with ``du`` and ``dv``.  The
@@ -139,6 +141,10 @@ def shared_neighbor_rows(pairs_with_degrees: DataFrame, edges: DataFrame, degree
     then kept only if they are adjacent to the other endpoint (a semi join on
     the edge pair).  A hub paired with many small authors therefore never has
     its own neighbor list expanded.
+
+    Only neighbors of expanded endpoints move.  An endpoint named in so many
+    pairs that it would yield more than ``rows_per_cell`` rows has its pairs
+    dealt over several join cells, each with a copy of its neighbors.
     """
     u, v, du, dv = F.col(SRC), F.col(DST), F.col("du"), F.col("dv")
     small_first = (du < dv) | ((du == dv) & (u < v))
@@ -147,15 +153,25 @@ def shared_neighbor_rows(pairs_with_degrees: DataFrame, edges: DataFrame, degree
         DST,
         F.when(small_first, u).otherwise(v).alias("pivot"),
         F.when(small_first, v).otherwise(u).alias("other"),
+        F.least(du, dv).alias("fan_out"),
     )
+    cells = F.least(F.count("*"), F.ceil(F.count("*") * F.max("fan_out") / F.lit(float(rows_per_cell)))).cast("int")
+    named = pivots.groupBy("pivot").agg(cells.alias("cells"))
+    split = named.where("cells > 1")
     sym = symmetric_edges(edges)
     # The neighbor's degree is attached to the (edge-sized) neighbor relation
     # before the expansion, not to the (much larger) expanded rows after it.
-    around = sym.select(F.col(SRC).alias("pivot"), F.col(DST).alias("via_node")).join(
-        degree_lookup(degrees, "via_node", "via_degree"), "via_node"
+    around = (
+        sym.select(F.col(SRC).alias("pivot"), F.col(DST).alias("via_node"))
+        .join(named, "pivot")
+        .join(degree_lookup(degrees, "via_node", "via_degree"), "via_node")
+        .select("pivot", "via_node", "via_degree", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"))
     )
+    cell = F.coalesce(F.pmod(F.xxhash64("other"), F.col("cells")).cast("int"), F.lit(0))
+    dealt = pivots.join(split, "pivot", "left").select(SRC, DST, "pivot", "other", cell.alias("cell"))
     n = fan_out_partitions(pivots)
-    expanded = pivots.repartition(n, "pivot").join(around.repartition(n, "pivot"), "pivot")
+    keys = ["pivot", "cell"]
+    expanded = dealt.repartition(n, *keys).join(around.repartition(n, *keys), keys)
     adjacent = sym.select(F.col(SRC).alias("via_node"), F.col(DST).alias("other"))
     shared = expanded.join(adjacent, ["via_node", "other"], "left_semi")
     return shared.select(SRC, DST, "via_node", "via_degree")

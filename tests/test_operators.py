@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators import graph, labels, ranking
 from graphlinks.operators.paths import two_hop_paths
-from graphlinks.operators.scores import score_candidates, score_pairs
+from graphlinks.operators.scores import attach_degrees, score_candidates, score_pairs, shared_neighbor_rows
+from graphlinks.plans import graph_queries
 from graphlinks.runtime import materialize
 
 TINY = [(1, 2), (1, 3), (2, 3), (2, 4), (3, 4), (4, 5), (5, 6), (5, 7), (8, 9)]
@@ -275,3 +276,15 @@ def test_recommendations_for_chosen_authors_match_all_candidates(spark):
     assert sorted(map(tuple, recommendations_for(chosen, e, d, 3).collect())) == expected
     tight = sorted(map(tuple, two_step_scores(chosen, e, d, rows_per_cell=4).collect()))
     assert tight == sorted(map(tuple, two_step_scores(chosen, e, d).collect()))
+
+
+def test_busy_author_split_over_cells_shares_the_same_neighbors(spark, small_dir):
+    edges = graph_queries.simple_graph(spark, small_dir)
+    degrees = graph.node_degrees(edges)
+    busy = degrees.where("degree between 5 and 20").orderBy("node").first()["node"]
+    pairs = degrees.where(F.col("node") != busy).select(
+        F.least("node", F.lit(busy)).alias("source_node"), F.greatest("node", F.lit(busy)).alias("destination_node")
+    )
+    known = attach_degrees(pairs, degrees)
+    whole = sorted(shared_neighbor_rows(known, edges, degrees).collect())
+    assert whole and sorted(shared_neighbor_rows(known, edges, degrees, rows_per_cell=40).collect()) == whole
