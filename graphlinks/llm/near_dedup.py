@@ -8,10 +8,12 @@ weight, and counts if the shingle's weight reaches it.  The earliest point of a
 register agrees between two documents with the probability of their weighted
 Jaccard similarity.
 
-Bands of registers bring similar documents into common buckets.  A bucket
-compares its members with one leader instead of with each other; different bands
-choose different leaders.  Links are verified on the whole multisets, and
-connected documents form a class.
+Bands of registers bring similar documents into common buckets.  A bucket first
+compares its members with one leader; different bands choose different leaders.
+Links are verified on the whole multisets, and connected documents form a class.
+Further rounds take more and more leaders, but compare them only with members of
+other classes, until no such pair of a bucket is left.  So large groups of copies
+never meet pair by pair, and no link between two classes is missed.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ SIMILARITY = 0.8
 REGISTERS = 64
 #: Two documents of similarity 0.8 share one of 16 bands of 4 registers with probability 0.9998.
 BANDS = 16
+#: Leaders of a bucket in the second round; each later round takes this many times more.
+LEADERS = 32
+#: Pairs that one join cell may yield.
+CELL_PAIRS = 1 << 20
 #: Documents handled together in a task.
 ROWS = 512
 
@@ -139,6 +145,48 @@ def candidate_links(sketches: DataFrame) -> DataFrame:
     return joined.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
+def open_buckets(sketches: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(band, key, n, doc_id, class, place)`` of the buckets that hold several classes.
+
+    ``place`` orders the ``n`` members of a bucket by hash, evenly from 0 to ``n``.
+    """
+    named = sketches.join(classes.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+    keys = named.select("doc_id", F.coalesce("component", "doc_id").alias("class"), F.posexplode("bands").alias("band", "key"))
+    mixed_classes = keys.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    share = F.shiftrightunsigned(F.xxhash64("doc_id", "band"), 11) / F.lit(2.0**53)
+    return keys.join(mixed_classes, ["band", "key"]).select("band", "key", "n", "doc_id", "class", (share * F.col("n")).alias("place"))
+
+
+def links_between_classes(buckets: DataFrame, start: int, end: int) -> DataFrame:
+    """``(a, b)``: members placed from ``start`` to ``end`` with all later ones of other classes.
+
+    The leaders of a large bucket are dealt over several join cells.
+    """
+    cells = F.ceil(F.col("n") * F.least("n", F.lit(end - start)) / F.lit(float(CELL_PAIRS))).cast("int")
+    leaders = buckets.where((F.col("place") >= start) & (F.col("place") < end)).select(
+        "band", "key", F.pmod(F.xxhash64("doc_id"), cells).cast("int").alias("cell"),
+        F.col("doc_id").alias("leader"), F.col("class").alias("led"), F.col("place").alias("from"),
+    )
+    members = buckets.where(F.col("place") >= start).withColumn("cell", F.explode(F.sequence(F.lit(0), cells - 1)))
+    later = (F.col("place") > F.col("from")) | ((F.col("place") == F.col("from")) & (F.col("doc_id") > F.col("leader")))
+    joined = members.join(leaders, ["band", "key", "cell"]).where(later & (F.col("class") != F.col("led")))
+    return joined.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+
+
+def linked_classes(docs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """``(node, component)``: the class of every document that has a link."""
+    close = materialize(verified_links(docs, materialize(candidate_links(sketches)), similarity))
+    start, end = 0, LEADERS
+    while True:
+        classes = materialize(connected_components(close, "a", "b"))
+        buckets = materialize(open_buckets(sketches, classes).where(F.col("n") > start))
+        if buckets.isEmpty():
+            return classes
+        found = materialize(verified_links(docs, materialize(links_between_classes(buckets, start, end)), similarity))
+        close = close.unionByName(found)
+        start, end = end, end * LEADERS
+
+
 def verified_links(docs: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
     """The links whose documents reach ``similarity``; only linked documents are moved."""
     linked = links.select(F.explode(F.array("a", "b")).alias("doc_id"))
@@ -172,9 +220,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
         sketches.select("doc_id", "content", "size").join(same.where("n > 1"), ["content", "size"]).select("doc_id", "first").distinct()
     )
     distinct = sketches.join(repeats.where("doc_id != first").select("doc_id"), "doc_id", "left_anti")
-    links = materialize(candidate_links(distinct.select("doc_id", "bands")))
-    close = materialize(verified_links(named, links, similarity))
-    classes = connected_components(close, "a", "b").withColumnRenamed("node", "first")
+    classes = linked_classes(named, materialize(distinct.select("doc_id", "bands")), similarity).withColumnRenamed("node", "first")
     renamed = repeats.join(classes, "first", "left").select("doc_id", F.coalesce("component", "first").alias("group_id"))
     linked = classes.select(F.col("first").alias("doc_id"), F.col("component").alias("group_id"))
     found = renamed.unionByName(linked).groupBy("doc_id").agg(F.min("group_id").alias("group_id"))

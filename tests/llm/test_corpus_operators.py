@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from graphlinks.llm import substring_dedup
+from graphlinks.llm import near_dedup, substring_dedup
 from graphlinks.llm.decontaminate import contaminated, drop_contaminated
 from graphlinks.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from graphlinks.llm.html_text import main_text
@@ -79,6 +79,27 @@ def test_near_copies_form_one_class(spark):
     assert found == {0: 0, 1: 1, 2: 1, 3: 1, 4: 4}
 
 
+@pytest.mark.parametrize("leaders", [32, 6])
+def test_classes_match_all_pairs(spark, monkeypatch, leaders):
+    monkeypatch.setattr(near_dedup, "LEADERS", leaders)
+    rng = np.random.default_rng(5)
+    texts = []
+    for _ in range(70):  # Edited copies of one text, some of which are close only to a few others.
+        words = WORDS[:150]
+        for at in rng.choice(30, rng.integers(1, 6), replace=False):
+            words[5 * at] = f"new{at}"
+        texts.append(" ".join(words))
+    shingles = [{tuple(t.split()[i : i + 5]) for i in range(146)} for t in texts]
+    group = list(range(len(texts)))
+    for b, right in enumerate(shingles):
+        for a, left in enumerate(shingles[:b]):
+            if len(left & right) >= 0.8 * len(left | right):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    found = {r["doc_id"]: r["group_id"] for r in near_duplicates(docs(spark, texts)).collect()}
+    assert len(set(group)) > 1
+    assert [found[i] for i in range(len(texts))] == group
+
+
 def without_long_strings(texts: list[str]) -> list[bytes]:
     """Each text without the 50-byte strings of earlier ones, by comparing all of them."""
     seen, out = set(), []
