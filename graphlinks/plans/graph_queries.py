@@ -139,9 +139,9 @@ def candidate_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     zero = F.lit(0).cast("long")
     from_degrees = degrees.agg(
         F.count(F.lit(1)).cast("long").alias("nodes"),
-        (F.sum(d) / 2).cast("long").alias("edges"),
+        F.expr("sum(degree) div 2").alias("edges"),
         F.max(d).cast("long").alias("max_degree"),
-        F.sum(d * (d - 1) / 2).cast("long").alias("two_hop_paths"),
+        F.expr("sum(degree * (degree - 1) div 2)").alias("two_hop_paths"),
         zero.alias("positives"),
         zero.alias("missing_links"),
     )

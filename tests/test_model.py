@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators.scores import FEATURES
 from graphlinks.plans import model as m
+from graphlinks.plans import model_queries
 
 
 def feature_rows(spark, n=400, seed=0):
@@ -84,3 +85,10 @@ def test_single_label_training_is_rejected(spark):
     df = feature_rows(spark, 40).where("label = 1")
     with pytest.raises(ValueError):
         m.train_link_classifier(df)
+
+
+def test_stored_model_predicts_like_a_new_one(spark, small_dir, tmp_out):
+    path = f"{tmp_out}/model"
+    assert model_queries.train_link_classifier(spark, small_dir, model_path=path).first()["trees"] == 1
+    stored = model_queries.predict_links(spark, small_dir, model_path=path)
+    assert sorted(stored.collect()) == sorted(model_queries.predict_links(spark, small_dir).collect())
