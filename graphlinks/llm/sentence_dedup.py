@@ -2,9 +2,9 @@
 
 Every run of a few consecutive sentences is hashed, and runs with equal hashes are
 brought together over the whole corpus.  The first one, by document id and place,
-stays; sentences covered by any later one are removed.  A run has
-``RUN`` sentences and at least ``RUN_WORDS`` words, so short phrases that many texts share
-by chance stay.  Sentences of more than ``LONG`` words count as several, so that a
+stays; sentences covered by any later one are removed.  A run has at least
+``RUN`` sentences and grows until it has ``RUN_WORDS`` words, so lists of very short
+sentences are found and short phrases that many texts share by chance stay.  Sentences of more than ``LONG`` words count as several, so that a
 passage of few long sentences is found as well; they are cut after words chosen by
 their hash, about every fourth, so that equal passages are cut alike.
 """
@@ -28,14 +28,14 @@ _STEP = 0xFF51AFD7ED558CCD
 _BACK = pow(_STEP, -1, 1 << 64)
 
 
-def sentences(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The byte and the word at which every sentence of a text starts, with an end mark.
+def sentences(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The byte and the word at which every sentence of a text starts, with an end mark, and the words' hashes.
 
     Parts of a long sentence count as sentences.
     """
     hashes, starts, ends = _words(data)
     if not len(hashes):
-        return np.array([0, len(data)]), np.array([0, 0])
+        return np.array([0, len(data)]), np.array([0, 0]), hashes
     raw = np.frombuffer(data, np.uint8)
     lines = np.concatenate([[0], np.cumsum(raw == 10)])
     last = raw[ends - 1]
@@ -45,7 +45,7 @@ def sentences(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     length = np.diff(np.flatnonzero(full), prepend=-1)
     full |= (np.repeat(length, length) > LONG) & (hashes % np.uint64(4) == 0)
     firsts = np.concatenate([[0], np.flatnonzero(full) + 1])
-    return np.append(np.where(firsts[:-1] == 0, 0, starts[firsts[:-1]]), len(data)), firsts
+    return np.append(np.where(firsts[:-1] == 0, 0, starts[firsts[:-1]]), len(data)), firsts, hashes
 
 
 def _words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,22 +58,36 @@ def _words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def run_bounds(firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First sentence of every run and the sentence after its last one.
+
+    A run is the shortest one from its first sentence on.  Where no such run ends, the
+    shortest one up to there is added, so that the runs inside any repeated passage
+    cover it to its last sentence.
+    """
+    n = len(firsts) - 1
+    ahead = np.maximum(np.arange(n) + RUN, np.searchsorted(firsts, firsts[:-1] + RUN_WORDS))
+    ahead = ahead[ahead <= n]
+    ends = np.setdiff1d(np.arange(n + 1), ahead)
+    back = np.minimum(ends - RUN, np.searchsorted(firsts, firsts[ends] - RUN_WORDS, side="right") - 1)
+    return np.append(np.arange(len(ahead)), back[back >= 0]), np.append(ahead, ends[back >= 0])
+
+
 def sentence_runs(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every run of sentences with enough words, and its first sentence."""
-    _, firsts = sentences(data)
-    if len(firsts) <= RUN:
+    """The hash of every run of sentences, and its span: first sentence times 2^32 plus the one after its last."""
+    _, firsts, hashes = sentences(data)
+    begin, end = run_bounds(firsts)
+    if not len(begin):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = _words(data)[0]
     # Differences of one running sum give the hash of any stretch of words.
     forward = np.full(len(hashes), _STEP, np.uint64)
     forward[0] = 1
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * np.multiply.accumulate(forward))])
     back = np.full(len(hashes) + 1, _BACK, np.uint64)
     back[0] = 1
-    a, b = firsts[:-RUN], firsts[RUN:]
+    a, b = firsts[begin], firsts[end]
     keys = mixed((total[b] - total[a]) * np.multiply.accumulate(back)[a] + (b - a).astype(np.uint64))
-    enough = np.flatnonzero(b - a >= RUN_WORDS)
-    return keys[enough].view(np.int64), enough
+    return keys.view(np.int64), begin << 32 | end
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,7 +98,7 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({
                 "doc_id": np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found]),
                 "key": np.concatenate([f[0] for f in found]),
-                "first": np.concatenate([f[1] for f in found]).astype(np.int32),
+                "span": np.concatenate([f[1] for f in found]),
             })
 
 
@@ -92,14 +106,15 @@ def _encoded(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def _without(texts: pd.Series, firsts: pd.Series) -> pd.DataFrame:
+def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, found in zip(texts, firsts, strict=True):
+    for text, found in zip(texts, spans, strict=True):
         data = _encoded(text)
-        begins, _ = sentences(data)
-        gone = np.zeros(len(begins) - 1, bool)
-        for step in range(RUN if len(found) else 0):
-            gone[np.asarray(found, np.int64) + step] = True
+        begins = sentences(data)[0]
+        found = np.asarray(found, np.int64)
+        n = len(begins)
+        opened, closed = np.bincount(found >> 32, minlength=n), np.bincount(found & 0xFFFFFFFF, minlength=n)
+        gone = np.cumsum(opened - closed)[:-1] > 0
         kept = b"".join(data[a:b] for a, b, g in zip(begins, begins[1:], gone, strict=False) if not g)
         rows.append((kept.decode("utf-8", "replace"), int(gone.sum())))
     return pd.DataFrame(rows, columns=["text", "n_removed"])
@@ -114,16 +129,20 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     of which the first equal passage stays in each.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    runs = docs.where("doc_id is not null").mapInPandas(_runs, "doc_id long, key long, first int")
-    earliest = F.min(F.struct("doc_id", "first"))
+    runs = docs.where("doc_id is not null").mapInPandas(_runs, "doc_id long, key long, span long")
+    earliest = F.min(F.struct("doc_id", "span"))
     repeated = materialize(runs.groupBy("key").agg(earliest.alias("kept"), F.count("*").alias("n")).where("n > 1").select("key", "kept"))
     # Runs without a partner are dropped where they are made; few others pass the filter.
     marked = probed(runs, packed(repeated.select(position(F.col("key")).alias("position")).distinct()), F.col("key"))
-    later = marked.where("maybe").join(repeated, "key").where(F.struct("doc_id", "first") != F.col("kept"))
-    lost = materialize(later.select("doc_id", "first").distinct())
+    later = marked.where("maybe").join(repeated, "key").where(F.struct("doc_id", "span") != F.col("kept"))
+    # A later run that overlaps the one that stays leaves it whole.
+    end, kept_end = F.col("span").bitwiseAND(0xFFFFFFFF), F.col("kept.span").bitwiseAND(0xFFFFFFFF)
+    begin = F.shiftright("span", 32)
+    begin = F.when(F.col("doc_id") == F.col("kept.doc_id"), F.greatest(begin, kept_end)).otherwise(begin)
+    lost = materialize(later.where(begin < end).select("doc_id", F.shiftleft(begin, 32).bitwiseOR(end).alias("span")).distinct())
     rows = probed(docs, packed(lost.select(position(F.col("doc_id")).alias("position")).distinct()), F.col("doc_id"))
-    by_doc = lost.groupBy("doc_id").agg(F.collect_list("first").alias("lost"))
-    none = F.array().cast("array<int>")
+    by_doc = lost.groupBy("doc_id").agg(F.collect_list("span").alias("lost"))
+    none = F.array().cast("array<bigint>")
     cut = F.pandas_udf(_without, "text string, n_removed long")
     some = rows.where("maybe").join(by_doc, "doc_id", "left")
     changed = some.select("doc_id", cut("text", F.coalesce("lost", none)).alias("cut")).select("doc_id", "cut.*")

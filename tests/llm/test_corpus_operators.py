@@ -8,14 +8,14 @@ import os
 import numpy as np
 import pytest
 
-from graphlinks.llm import near_dedup, substring_dedup
+from graphlinks.llm import near_dedup, sentence_dedup, substring_dedup
 from graphlinks.llm.decontaminate import contaminated, drop_contaminated
 from graphlinks.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from graphlinks.llm.html_text import main_text
 from graphlinks.llm.language_id import fit_languages, identified
 from graphlinks.llm.mixing import mix_to_targets, mixed_documents
 from graphlinks.llm.near_dedup import bag_minhash, drop_near_duplicates, near_duplicates
-from graphlinks.llm.sentence_dedup import without_repeated_passages
+from graphlinks.llm.sentence_dedup import run_bounds, without_repeated_passages
 from graphlinks.llm.token_counts import with_token_counts
 from graphlinks.llm.url_rules import judge_urls
 
@@ -130,6 +130,23 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert found == {0: texts[0], 1: f"{prose(50, 9)}. {prose(70, 9)}.", 2: texts[2]}
 
 
+def test_repeated_lists_of_short_sentences_go(spark):
+    listed = "\n".join(WORDS[500:650]) + "\n"
+    texts = [f"{prose(0, 9)}.\n{listed}{prose(20, 9)}.", f"{prose(50, 9)}.\n{listed}{prose(70, 9)}.", "again!! " * 150]
+    found = {r["doc_id"]: r["text"] for r in without_repeated_passages(docs(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: f"{prose(50, 9)}.\n{prose(70, 9)}.", 2: "again!! " * sentence_dedup.RUN_WORDS}
+
+
+@pytest.mark.parametrize("lengths", [[25, 1, 2, 1, 1, 30, 2, 2], [1] * 30, [9] * 5, [4, 20, 1, 1, 1, 1, 12, 3, 3]])
+def test_runs_cover_every_passage_to_its_end(lengths):
+    firsts = np.concatenate([[0], np.cumsum(lengths)])
+    runs = list(zip(*run_bounds(firsts), strict=True))
+    for a in range(len(lengths)):
+        for b in range(a + 3, len(lengths) + 1):
+            covered = {i for begin, end in runs if a <= begin and end <= b for i in range(begin, end)}
+            assert covered == (set(range(a, b)) if firsts[b] - firsts[a] >= sentence_dedup.RUN_WORDS else set())
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = spark.createDataFrame([(i, prose(100 * i, 30)) for i in range(8)], "item_id long, text string")
     edited = prose(200, 30).replace("w205 ", "").replace("w214", "new").upper().replace(" ", ", ")
