@@ -22,7 +22,7 @@ from graphlinks.llm.bit_filter import packed, position, probed
 from graphlinks.llm.words import SPACE, hash_words, mixed, pieces
 from graphlinks.runtime import materialize
 
-RUN, RUN_WORDS, LONG = 3, 6, 15
+RUN, RUN_WORDS, LONG = 3, 20, 15
 
 _STEP = 0xFF51AFD7ED558CCD
 _BACK = pow(_STEP, -1, 1 << 64)

@@ -130,6 +130,14 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert found == {0: texts[0], 1: f"{prose(50, 9)}. {prose(70, 9)}.", 2: texts[2]}
 
 
+def test_short_phrases_in_long_sentences_stay(spark):
+    phrases = [prose(2000 + 10 * i, 10) for i in range(40)]
+    texts = [f"{prose(30 * i, 15)} {p} {prose(30 * i + 15, 15)}." for i, p in enumerate(phrases)]
+    texts.append(" ".join(f"{p} {prose(3000 + 15 * i, 15)}" for i, p in enumerate(phrases)))
+    found = {r["doc_id"]: r["text"] for r in without_repeated_passages(docs(spark, texts)).collect()}
+    assert found == dict(enumerate(texts))
+
+
 def test_repeated_lists_of_short_sentences_go(spark):
     listed = "\n".join(WORDS[500:650]) + "\n"
     texts = [f"{prose(0, 9)}.\n{listed}{prose(20, 9)}.", f"{prose(50, 9)}.\n{listed}{prose(70, 9)}.", "again!! " * 150]
