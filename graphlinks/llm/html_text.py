@@ -36,14 +36,19 @@ _MARKUP = re.compile(
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _HOLDERS = frozenset("article main nav aside header footer form div section ul ol dl table menu details dialog fieldset figure".split())
 _BOILERPLATE = frozenset("nav aside footer form menu dialog".split())
-#: Words in a class, id or role that mark what is not the article.
-_MARKED = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"""
-    r"""cookies?|disqus|footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|promotion|related|replies|respond|"""
-    r"""search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)(?![a-z])""",
-    re.IGNORECASE,
+#: Words that name what is not the article, and words that may stand beside them in one class name or id.
+_MARKED = frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer "
+    "login masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related replies respond search share sharing sidebar signup "
+    "social sponsor sponsored subscribe toolbar widget".split()
 )
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+_BESIDE = frozenset(
+    "area article articles bar block bottom box button buttons container content desktop entry form global google group header icons inner item items left link links list main "
+    "message mobile outer overlay page post posts primary right secondary section site slot sticky text top unit wrap wrapper x".split()
+)
+_ROLES = frozenset("alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+_HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]+")
 
 LONG_WORDS, LINK_DENSITY, STOP_DENSITY = 12, 0.5, 0.1
@@ -57,6 +62,55 @@ class Block:
     article: int
     boilerplate: bool
     good: bool | None = None
+    #: Number of the innermost element around it whose class or id is marked.
+    suspect: int = -1
+
+
+@dataclass(slots=True)
+class Suspect:
+    """An element with a marked class name or id, which is boilerplate unless its content says otherwise."""
+
+    parent: int
+    long_blocks: int = 0
+    holds_article: bool = False
+
+
+def signs(attributes: str) -> tuple[bool, bool]:
+    """Whether attributes hide an element or give it a role beside the article, and whether a whole class name or id is marked."""
+    sure = named = False
+    for found in _ATTRIBUTE.finditer(attributes):
+        key, value = found[1].lower(), found[2] or found[3] or found[4] or ""
+        if key in ("class", "id"):
+            for name in value.lower().split():
+                words = set(re.findall("[a-z]+", name))
+                named |= bool(words & _MARKED) and words <= _MARKED | _BESIDE
+        elif key == "role":
+            sure |= value.strip().lower() in _ROLES
+        elif key == "style":
+            sure |= bool(_HIDDEN.search(value))
+        else:
+            sure |= key == "hidden" or key == "aria-hidden" and value.lower() == "true"
+    return sure, named
+
+
+def judge_suspects(found: list[Block], suspects: list[Suspect]) -> None:
+    """Mark the blocks of suspects, except those that hold an article or most of the page's long blocks."""
+    total = 0
+    for b in found:
+        if not b.boilerplate and b.linked <= LINK_DENSITY * len(b.text) and len(_WORD.findall(b.text)) >= LONG_WORDS:
+            total += 1
+            if b.suspect >= 0:
+                suspects[b.suspect].long_blocks += 1
+    for s in reversed(suspects):
+        if s.parent >= 0:
+            suspects[s.parent].long_blocks += s.long_blocks
+            suspects[s.parent].holds_article |= s.holds_article
+    guilty: list[bool] = []
+    for s in suspects:
+        cleared = s.holds_article or s.long_blocks > max(1, total / 2)
+        guilty.append(not cleared or s.parent >= 0 and guilty[s.parent])
+    for b in found:
+        b.boilerplate |= b.suspect >= 0 and guilty[b.suspect]
 
 
 def blocks(page: str) -> list[Block]:
@@ -64,15 +118,16 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
     linked = links = articles = at = 0
-    stack: list[tuple[str, bool, int]] = []  # element, inside boilerplate, article
+    stack: list[tuple[str, bool, int, int]] = []  # element, inside boilerplate, article, suspect
+    suspects: list[Suspect] = []
     marked_block = False
 
     def close() -> None:
         nonlocal linked, marked_block
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, boilerplate, article = stack[-1] if stack else ("", False, 0)
-            found.append(Block(text, linked, article, boilerplate or marked_block))
+            _, boilerplate, article, suspect = stack[-1] if stack else ("", False, 0, -1)
+            found.append(Block(text, linked, article, boilerplate or marked_block, suspect=suspect))
         parts.clear()
         linked, marked_block = 0, False
 
@@ -95,21 +150,27 @@ def blocks(page: str) -> list[Block]:
         close()
         links = 0
         if name not in _HOLDERS:
-            marked_block = not ending and bool(attributes) and bool(_MARKED.search(attributes) or _HIDDEN.search(attributes))
+            marked_block = not ending and name not in ("html", "body") and bool(attributes) and any(signs(attributes))
         elif ending:
             if any(name == x[0] for x in stack):
                 while stack.pop()[0] != name:
                     pass
         elif not attributes.endswith("/"):
-            _, boilerplate, article = stack[-1] if stack else ("", False, 0)
-            boilerplate |= name in _BOILERPLATE or name == "header" and not article
-            boilerplate |= bool(attributes) and bool(_MARKED.search(attributes) or _HIDDEN.search(attributes))
-            if name in ("article", "main") and not boilerplate:
-                articles += not article
-                article = article or articles
-            stack.append((name, boilerplate, article))
+            _, boilerplate, article, suspect = stack[-1] if stack else ("", False, 0, -1)
+            sure, named = signs(attributes) if attributes else (False, False)
+            boilerplate |= sure or name in _BOILERPLATE or name == "header" and not article
+            if named:
+                suspects.append(Suspect(suspect))
+                suspect = len(suspects) - 1
+            if name in ("article", "main") and not boilerplate and not article:
+                articles += 1
+                article = articles
+                if suspect >= 0:
+                    suspects[suspect].holds_article = True
+            stack.append((name, boilerplate, article, suspect))
     parts.append(page[at:])
     close()
+    judge_suspects(found, suspects)
     return found
 
 

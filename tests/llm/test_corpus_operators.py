@@ -176,6 +176,16 @@ def test_main_text_leaves_the_frame_of_the_page():
     assert main_text(None) == main_text("") == ""
 
 
+@pytest.mark.parametrize("frame", [
+    "<main class='content with-sidebar'>{}</main>", "<div class='layout has-sidebar'>{}</div>", "<div class='sidebar-right'>{}</div>",
+    "<article class='post category-social tag-search'>{}</article>", "<div id=page class=sidebar><article class=promo>{}</article></div>",
+])
+def test_class_names_do_not_condemn_the_article(frame):
+    text = "It is the story of a man who had to be in the house for a day."
+    advert = "<div class='ad-box'><p>This is the best of all the offers that you have had in a year.</p></div>"
+    assert main_text(frame.format(f"<p>{text}</p><p>{text}</p>{advert}<p>{text}</p>")) == "\n".join([text] * 3)
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
