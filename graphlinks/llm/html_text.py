@@ -28,9 +28,11 @@ STOP_WORDS = frozenset(
 
 #: Elements whose content is never text of the page.
 _OPAQUE = "script|style|noscript|template|title|textarea|select|button|iframe|object|svg|math|canvas|video|audio"
+# Quoted values have any length.  A tag whose quotes never close ends at the next ">".
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_OPAQUE})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]{0,20000}\"|'[^']{0,20000}')*+)>|<[/!?a-z][^>]*(?:>|\Z)",
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(/?)([a-z][a-z0-9:-]*)([^>]*)(?:>|\Z)|<[/!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -137,16 +139,17 @@ def blocks(page: str) -> list[Block]:
         if piece:
             parts.append(piece)
             linked += len(piece) if links else 0
-        name = (tag[3] or "").lower()
+        slash, name, attributes = tag.group(2, 3, 4) if tag[3] else tag.group(5, 6, 7)
+        name = (name or "").lower()
         if not name:
             continue
         if name == "br":
             parts.append(" ")
         elif name == "a":
-            links = 0 if tag[2] else 1
+            links = 0 if slash else 1
         if name in _INLINE or name == "br":
             continue
-        ending, attributes = bool(tag[2]), tag[4]
+        ending = bool(slash)
         close()
         links = 0
         if name not in _HOLDERS:

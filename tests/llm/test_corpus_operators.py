@@ -186,6 +186,13 @@ def test_class_names_do_not_condemn_the_article(frame):
     assert main_text(frame.format(f"<p>{text}</p><p>{text}</p>{advert}<p>{text}</p>")) == "\n".join([text] * 3)
 
 
+@pytest.mark.parametrize("attribute", ['data-state="' + "{a>b}" * 9000 + '"', 'title="never closed'])
+def test_long_and_unclosed_attribute_values_keep_the_article(attribute):
+    text = "It is the story of a man who had to be in the house for a day."
+    page = f"<div><article><p>{text}</p><div {attribute}>Inside</div><p>{text}</p></article></div>"
+    assert main_text(page) == f"{text}\nInside\n{text}"
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
