@@ -5,7 +5,7 @@ lower-cased letters.  Each language is described by a few centroids, found by
 spherical k-means over a bounded sample of labelled documents, because one
 language is written in several styles.  A text gets the language of the centroid
 with the highest cosine, and is rejected if it is further from that centroid than
-the language's own documents are.
+the labelled documents of about its length are from theirs.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ UNKNOWN = "und"
 PIECE = 1 << 20
 #: A labelled sample is taken for so many languages at most.
 MOST_LANGUAGES = 1000
+#: Classes of text length, each twice as long as the one before, and documents that set the bound of a class.
+BANDS, BAND_ROWS = 40, 100
 #: Documents vectorized together.
 ROWS = 256
 
@@ -34,7 +36,7 @@ _FOLD[[b for b in range(128) if not chr(b).isalpha()]] = 32
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids (one row each), their languages and rejection bounds, and term weights."""
+    """Centroids (one row each), their languages, rejection bounds by text length, and term weights."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -61,6 +63,28 @@ def unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12)
 
 
+def length_band(counts: np.ndarray) -> np.ndarray:
+    """The length class of each text, from its trigram counts."""
+    return np.log2(np.maximum(counts.sum(axis=1), 1)).astype(int).clip(0, BANDS - 1)
+
+
+def rejection_bounds(nearest: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """For each length class, the similarity that all but a thousandth of the sample's texts of that length reach.
+
+    All languages count together, so that one with few documents has a bound as well.
+
+    A class with few texts takes in the next shorter ones, which are less similar.  Texts shorter
+    than all of them have no bound.
+    """
+    order = np.argsort(bands, kind="stable")
+    nearest, bounds = nearest[order], np.zeros(BANDS)
+    starts = np.searchsorted(bands[order], np.arange(BANDS + 1))
+    for band, (start, end) in enumerate(zip(starts, starts[1:], strict=False)):
+        if end:
+            bounds[band] = np.quantile(nearest[max(0, min(start, end - BAND_ROWS)) : end], 0.001)
+    return bounds
+
+
 def labelled_sample(docs: DataFrame, id_col: str, lang_col: str, per_language: int) -> DataFrame:
     """At most ``per_language`` labelled rows of each language, the same ones on every run.
 
@@ -87,14 +111,11 @@ def fit_languages(
     lang_col: str = "lang",
     per_language: int = 500,
     clusters: int = 4,
-    slack: float = 0.25,
 ) -> LanguageModel:
     """Learn centroids from a sample of at most ``per_language`` rows per language.
 
     Only the sample's trigram counts reach the driver: 16 KiB a row.  Null
-    languages and texts are left out.  ``slack`` scales the rejection bound; a
-    text is rejected below ``slack`` times the similarity that all but a
-    thousandth of its language's sample reach.
+    languages and texts are left out.
     """
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,28 +128,29 @@ def fit_languages(
     sample = labelled_sample(columns.where("text is not null"), "doc_id", "lang", per_language)
     rows = sample.select("lang", "text").mapInPandas(vectors, "lang string, counts binary").collect()
     if not rows:
-        return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.zeros(0), np.ones(DIMENSIONS, np.float32))
+        return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.zeros(BANDS), np.ones(DIMENSIONS, np.float32))
     rows.sort(key=lambda r: (r["lang"], r["counts"]))
     counts = np.stack([np.frombuffer(r["counts"], dtype=np.float32) for r in rows])
     idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     unit, langs = unit_vectors(counts, idf), np.array([r["lang"] for r in rows])
-    names, centroids, bounds = [], [], []
+    names, centroids, nearest = [], [], np.zeros(len(rows))
     for lang in sorted(set(langs)):
         own = unit[langs == lang]
         found = spherical_kmeans(own, min(clusters, len(own)))
-        nearest = (own @ found.T).max(axis=1)
+        nearest[langs == lang] = (own @ found.T).max(axis=1)
         names += [str(lang)] * len(found)
         centroids.append(found)
-        bounds += [slack * float(np.quantile(nearest, 0.001))] * len(found)
-    return LanguageModel(names, np.concatenate(centroids), np.array(bounds), idf)
+    return LanguageModel(names, np.concatenate(centroids), rejection_bounds(nearest, length_band(counts)), idf)
 
 
 def spherical_kmeans(unit: np.ndarray, k: int, steps: int = 12) -> np.ndarray:
-    """``k`` unit centroids of unit vectors, started far from each other."""
-    chosen = [int(np.argmax(unit @ unit.mean(axis=0)))]
-    while len(chosen) < k:
-        chosen.append(int(np.argmin((unit @ unit[chosen].T).max(axis=1))))
-    centers = unit[chosen]
+    """``k`` unit centroids of unit vectors.
+
+    They start from vectors at even steps of similarity rank, without the least similar quarter,
+    so that no odd document becomes a centroid of its own.
+    """
+    ranked = np.argsort(-(unit @ unit.mean(axis=0)), kind="stable")
+    centers = unit[ranked[np.arange(k) * max(1, len(unit) * 3 // (4 * k))]]
     for _ in range(steps):
         nearest = np.argmax(unit @ centers.T, axis=1)
         sums = np.stack([unit[nearest == i].sum(axis=0) if (nearest == i).any() else centers[i] for i in range(k)])
@@ -145,7 +167,8 @@ def predict(texts: list[str | None], model: LanguageModel) -> pd.DataFrame:
         if not model.languages:
             out.append(pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "rejected": np.ones(len(part), bool)}))
             continue
-        cosine = unit_vectors(trigram_counts([t or "" for t in part]), model.idf) @ model.centroids.T
+        counts = trigram_counts([t or "" for t in part])
+        cosine = unit_vectors(counts, model.idf) @ model.centroids.T
         best = cosine.argmax(axis=1)
         score = np.clip(cosine[np.arange(len(part)), best], 0, 1).astype(float)
         out.append(
@@ -153,7 +176,7 @@ def predict(texts: list[str | None], model: LanguageModel) -> pd.DataFrame:
                 {
                     "lang": np.where(written, np.array(model.languages, dtype=object)[best], UNKNOWN),
                     "score": np.where(written, score, 0.0),
-                    "rejected": ~written | (score < model.nearest_allowed[best]),
+                    "rejected": ~written | (score < model.nearest_allowed[length_band(counts)]),
                 }
             )
         )

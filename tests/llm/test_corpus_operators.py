@@ -12,7 +12,7 @@ from graphlinks.llm import near_dedup, sentence_dedup, substring_dedup
 from graphlinks.llm.decontaminate import contaminated, drop_contaminated
 from graphlinks.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from graphlinks.llm.html_text import main_text
-from graphlinks.llm.language_id import fit_languages, identified
+from graphlinks.llm.language_id import fit_languages, identified, predict
 from graphlinks.llm.mixing import mix_to_targets, mixed_documents
 from graphlinks.llm.near_dedup import bag_minhash, drop_near_duplicates, near_duplicates
 from graphlinks.llm.sentence_dedup import run_bounds, without_repeated_passages
@@ -230,3 +230,20 @@ def test_languages_of_held_out_documents(spark, data_dir):
     model = fit_languages(table.where("doc_id % 2 = 0"))
     found = table.where("doc_id % 2 = 1 and text is not null").select("lang", identified(table["text"], model).alias("found"))
     assert found.where("lang = found.lang").count() > 0.98 * found.count()
+
+
+def test_texts_in_unlearned_languages_are_rejected(spark, data_dir):
+    table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("text is not null")
+    model = fit_languages(table.where("doc_id % 2 = 0"))
+    finnish = (
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto, "
+        "ja heidän on toimittava toisiaan kohtaan veljeyden hengessä. "
+    )
+    letters = np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz    "), 20_000)
+    assert predict([finnish, finnish * 20, "".join(letters)], model)["rejected"].all()
+    held_out = [r["text"] for r in table.where("doc_id % 2 = 1 and length(text) > 200").collect()]
+    # Texts that often repeat a word right after itself are not clean.
+    words = [t.lower().split() for t in held_out]
+    clean = [t for t, w in zip(held_out, words, strict=True) if sum(map(str.__eq__, w, w[1:])) < 0.2 * len(w)]
+    assert len(clean) > 0.8 * len(held_out)
+    assert predict(clean, model)["rejected"].mean() < 0.01
