@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 KNOWN_LIMIT = 400_000
 
 # Letters of Latin text up to U+017F after lower-casing.  For these characters the
-# patterns below split as the tokenizer's own rules do; other texts go
-# through the tokenizer's splitter itself.
+# patterns below split as the tokenizer's own rules do; other texts are
+# encoded whole.
 _LETTERS = "a-zªµºß-öø-ÿĀ-ſ"
 _DIGITS = "0-9²³¹¼-¾"
 _PLAIN = re.compile(r"[\t\n\r -~¡-įı-ſ]*")
