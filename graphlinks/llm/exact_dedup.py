@@ -75,9 +75,10 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     digests = materialize(docs.select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("digest")))
     bits = repeated_positions(digests)
-    dropped = _decisions(digests, bits).where(~F.col("kept")).select(F.col("doc_id").alias("gone")).distinct()
+    dropped = _decisions(digests, bits).where(~F.col("kept")).select(F.col("doc_id").alias("gone"), F.unhex("text_sha256").alias("gone_digest")).distinct()
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text_digest(docs[text_col]).alias("digest"))
     marked = probed(rows, bits, F.col("digest"))
     suspects = marked.where("maybe")
-    stay = suspects.join(dropped, F.col(f"row.{id_col}").eqNullSafe(F.col("gone")), "left_anti")
+    same = (F.col("digest") == F.col("gone_digest")) & F.col(f"row.{id_col}").eqNullSafe(F.col("gone"))
+    stay = suspects.join(dropped, same, "left_anti")
     return marked.where(~F.col("maybe")).select("row.*").unionByName(stay.select("row.*"))

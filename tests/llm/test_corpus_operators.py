@@ -61,6 +61,12 @@ def test_equal_texts_keep_the_smallest_id(spark):
     assert {r["doc_id"]: r["text_sha256"] for r in rows}[5] == hashlib.sha256(b"a b").hexdigest()
 
 
+def test_rows_that_share_an_id_are_dropped_by_text(spark):
+    rows = [(1, "a"), (None, "a"), (None, "b"), (None, "b"), (2, "c"), (3, "c"), (3, "d"), (4, "d")]
+    kept = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in kept) == ["a", "b", "b", "c", "d"]
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     agree = truth = 0.0
