@@ -17,8 +17,10 @@ from graphlinks.llm.html_text import extracted
 from graphlinks.llm.language_id import fit_languages, identified
 from graphlinks.llm.mixing import mix_to_targets
 from graphlinks.llm.near_dedup import near_duplicates
+from graphlinks.llm.packing import packed, token_pieces
 from graphlinks.llm.sentence_dedup import without_repeated_passages
 from graphlinks.llm.substring_dedup import without_repeated_strings
+from graphlinks.llm.token_alignment import token_alignments
 from graphlinks.llm.token_counts import with_token_counts
 from graphlinks.llm.url_rules import judge_urls
 
@@ -105,3 +107,24 @@ def repeated_strings_removed(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the sentences of passages that occurred before."""
     return without_repeated_passages(_table(spark, base_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the tokens of every document lie when all are packed into training sequences.
+
+    A checksum stands for the ids of each piece.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_pieces(_table(spark, base_dir, "documents"), tokenizer, CONTEXT_TOKENS)
+    return packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document.
+
+    A checksum stands for the groups of tokens between common ends.
+    """
+    first, second = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignments(_table(spark, base_dir, "documents"), first, second)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))

@@ -7,8 +7,8 @@ a document's count is the sum over its pre-token frequencies.
 
 The pre-token table is joined inside each task: almost every rare pre-token
 occurs in one document only, and a shuffled join would move several times the
-corpus.  The table of known pre-tokens is bounded per Python worker and starts
-afresh when full, so memory does not grow with the input.
+corpus.  The table of known pre-tokens is bounded per Python worker, so memory
+does not grow with the input.
 """
 
 from __future__ import annotations
@@ -22,54 +22,49 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Pre-tokens that a worker remembers before it starts afresh.
-KNOWN_LIMIT = 400_000
+from graphlinks.llm.word_cache import WordCache
 
 # Letters of Latin text up to U+017F after lower-casing.  For these characters the
-# patterns below split as the tokenizer's own rules do; other texts are
-# encoded whole.
+# patterns below split as the tokenizer's own rules do; other texts are split at
+# white space only, which the tokenizer drops.
 _LETTERS = "a-zªµºß-öø-ÿĀ-ſ"
 _DIGITS = "0-9²³¹¼-¾"
 _PLAIN = re.compile(r"[\t\n\r -~¡-įı-ſ]*")
+# Separator characters are white space to Python, but not to the tokenizer.
+_WORD = re.compile(r"[\S\x1c-\x1f]+")
 _PRETOKEN = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[{_DIGITS}]|[^\\s{_LETTERS}{_DIGITS}]+")
 
 _loaded: dict[bytes, tuple] = {}
 
 
-def _tokenizer(data: bytes) -> tuple:
-    """The tokenizer, its special strings and its table of counted pre-tokens."""
+def _tokenizer(data: bytes) -> tuple[list[str], WordCache]:
+    """The special strings of a tokenizer and its table of counted pre-tokens."""
     if data not in _loaded:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_buffer(data)
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        _loaded[data] = tokenizer, special, {}
+        _loaded[data] = special, WordCache(lambda word: len(tokenizer.encode(word, add_special_tokens=False)))
     return _loaded[data]
 
 
+def pretokens(text: str, special: list[str]) -> list[str]:
+    """The parts of a text that the tokenizer encodes each on its own."""
+    if _PLAIN.fullmatch(text) and not any(s in text for s in special):
+        return _PRETOKEN.findall(text.lower())
+    return _WORD.findall(text)
+
+
 def count_tokens(texts: list[str], data: bytes) -> list[int]:
     """Tokens of each text, as the tokenizer in ``data`` gives them without added ones."""
-    tokenizer, special, known = _tokenizer(data)
+    special, known = _tokenizer(data)
     counts = []
     for text in texts:
-        if any(s in text for s in special) or not _PLAIN.fullmatch(text):
-            counts.append(_count_whole(tokenizer, text))
-            continue
-        frequencies = Counter(_PRETOKEN.findall(text.lower()))
-        new = [p for p in frequencies if p not in known]
-        if new:
-            if len(known) + len(new) > KNOWN_LIMIT:
-                known.clear()
-                new = list(frequencies)
-            known.update(zip(new, (len(e) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        counts.append(sum(n * known[p] for p, n in frequencies.items()))
+        counts.append(sum(n * known[p] for p, n in Counter(pretokens(text, special)).items()))
+        known.trim()
     return counts
 
 
-def _count_whole(tokenizer, text: str) -> int:
-    return len(tokenizer.encode(text, add_special_tokens=False))
-
-
 def with_token_counts(docs: DataFrame, tokenizer_file: str, text: Column, name: str = "n_tokens") -> DataFrame:
     """``docs`` with the token count of ``text`` under ``name``.
 
