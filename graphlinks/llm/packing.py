@@ -25,30 +25,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphlinks.llm.token_counts import pretokens
+from graphlinks.llm.token_counts import per_word, words
 from graphlinks.llm.word_cache import WordCache
 from graphlinks.runtime import materialize
 
 SEQUENCE_TOKENS = 2048
 #: Parts in which the pieces of one length are numbered side by side.
 SLICES = 256
-_loaded: dict[bytes, tuple] = {}
+_loaded: dict[bytes, WordCache] = {}
 
 
 def token_ids(text: str, data: bytes) -> bytes:
     """The ids of a text under the tokenizer in ``data``, as little-endian 32-bit numbers."""
     if data not in _loaded:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_buffer(data)
-
-        def encoded(word: str) -> bytes:
-            ids = tokenizer.encode(word, add_special_tokens=False).ids
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        _loaded[data] = [t.content for t in tokenizer.get_added_tokens_decoder().values()], WordCache(encoded)
-    special, known = _loaded[data]
-    ids = b"".join(map(known.__getitem__, pretokens(text, special)))
+        _loaded[data] = per_word(data, lambda ids: struct.pack(f"<{len(ids)}I", *ids), b"".join)
+    known = _loaded[data]
+    ids = b"".join(map(known.__getitem__, words(text)))
     known.trim()
     return ids
 

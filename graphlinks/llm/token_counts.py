@@ -16,7 +16,8 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -25,42 +26,47 @@ from pyspark.sql import functions as F
 from graphlinks.llm.word_cache import WordCache
 
 # Letters of Latin text up to U+017F after lower-casing.  For these characters the
-# patterns below split as the tokenizer's own rules do; other texts are split at
-# white space only, which the tokenizer drops.
+# patterns below split as the tokenizer's own rules do; words with others are left whole.
 _LETTERS = "a-zªµºß-öø-ÿĀ-ſ"
 _DIGITS = "0-9²³¹¼-¾"
 _PLAIN = re.compile(r"[\t\n\r -~¡-įı-ſ]*")
 # Separator characters are white space to Python, but not to the tokenizer.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
 _WORD = re.compile(r"[\S\x1c-\x1f]+")
 _PRETOKEN = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[{_DIGITS}]|[^\\s{_LETTERS}{_DIGITS}]+")
 
-_loaded: dict[bytes, tuple] = {}
+_loaded: dict[bytes, WordCache] = {}
 
 
-def _tokenizer(data: bytes) -> tuple[list[str], WordCache]:
-    """The special strings of a tokenizer and its table of counted pre-tokens."""
-    if data not in _loaded:
-        from tokenizers import Tokenizer
+def words(text: str) -> list[str]:
+    """The parts of a text between white space, which the tokenizer drops."""
+    return _WORD.findall(text) if _SEPARATORS.search(text) else text.split()
+
 
-        tokenizer = Tokenizer.from_buffer(data)
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        _loaded[data] = special, WordCache(lambda word: len(tokenizer.encode(word, add_special_tokens=False)))
-    return _loaded[data]
+def per_word(data: bytes, value: Callable[[list[int]], Any], total: Callable[[Iterator], Any]) -> WordCache:
+    """A table of words under the tokenizer in ``data``: ``total`` of the ``value`` of each pre-token's ids."""
+    from tokenizers import Tokenizer
 
+    tokenizer = Tokenizer.from_buffer(data)
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    parts = WordCache(lambda part: value(tokenizer.encode(part, add_special_tokens=False).ids))
 
-def pretokens(text: str, special: list[str]) -> list[str]:
-    """The parts of a text that the tokenizer encodes each on its own."""
-    if _PLAIN.fullmatch(text) and not any(s in text for s in special):
-        return _PRETOKEN.findall(text.lower())
-    return _WORD.findall(text)
+    def compute(word: str) -> Any:
+        plain = _PLAIN.fullmatch(word) and not any(s in word for s in special)
+        found = total(map(parts.__getitem__, _PRETOKEN.findall(word.lower()) if plain else [word]))
+        parts.trim()
+        return found
+
+    return WordCache(compute)
 
 
 def count_tokens(texts: list[str], data: bytes) -> list[int]:
     """Tokens of each text, as the tokenizer in ``data`` gives them without added ones."""
-    special, known = _tokenizer(data)
-    counts = []
+    if data not in _loaded:
+        _loaded[data] = per_word(data, len, sum)
+    known, counts = _loaded[data], []
     for text in texts:
-        counts.append(sum(n * known[p] for p, n in Counter(pretokens(text, special)).items()))
+        counts.append(sum(n * known[w] for w, n in Counter(words(text)).items()))
         known.trim()
     return counts
 
