@@ -1,19 +1,22 @@
 """Candidate labeling: positives, missing links, balanced negatives.
 
-Positives are edges whose endpoints share a neighbor (edges closing a
-triangle); missing links are pairs at distance exactly two.  Both come out of
-one scored candidate table (see ``scores.score_candidates``) through its
-``label`` column, so neither needs a set operation over the path stream.
-
-Negatives are an exact-size, seeded sample of the missing links: the
-``min(P, M)`` missing links with the smallest seeded hash.  Taking the first
-``k`` rows of a global order with ``orderBy().limit(k)`` would funnel up to a
-billion rows through one task, so the cut is found from histograms instead:
-rows are bucketed by the top 16 bits of the hash, bucket counts (at most 65,536
-rows) locate the bucket holding the k-th row, every row in a lower bucket is
-kept, and the boundary bucket is refined by the next 16 bits until it is small
-enough to order directly.  The result equals the ordered limit row for row,
-and depends only on the seed and the pair ids.
+Positives are edges whose endpoints share a neighbor (edges closing a triangle);
+missing links are pairs at distance exactly two.  The labeled set has all positives
+and as many missing links: those with the smallest seeded hash, so the choice depends
+on the seed and the pair ids alone.
+
+Missing links outnumber positives by far in large graphs, and each is found once per
+shared neighbor.  ``chosen_missing_links`` therefore drops paths by their pair's hash
+as soon as they are formed.  Only pairs below a cut are shuffled, compared with the
+edges and stored.  The cut comes from the number of paths, which the degrees tell, and
+widens if too few pairs remain.
+
+Of the pairs below the cut exactly ``k`` are wanted.  Taking them with
+``orderBy().limit(k)`` would funnel them through one task, so the last hash is found
+from histograms: rows are bucketed by the top 16 bits of the hash, bucket counts (at
+most 65,536 rows) locate the bucket holding the k-th row, every row in a lower bucket
+is kept, and the boundary bucket is refined by the next 16 bits until it is small
+enough to order directly.
 """
 
 from __future__ import annotations
@@ -22,10 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlinks.functions.expressions import DST, SRC, seeded_hash
+from graphlinks.operators.graph import triangle_edges
+from graphlinks.operators.paths import DEFAULT_PATHS_PER_CELL, two_hop_pairs
 from graphlinks.operators.scores import FEATURES, score_pairs
+from graphlinks.runtime import materialize
 
 HASH_BITS = 16
 EXACT_ORDER_LIMIT = 100_000
+#: Paths let through for each missing link that is wanted.
+FIRST_SHARE = 4
 
 
 def missing_links(candidates: DataFrame) -> DataFrame:
@@ -33,27 +41,16 @@ def missing_links(candidates: DataFrame) -> DataFrame:
     return candidates.where(F.col("label") == 0).select(SRC, DST)
 
 
-def positive_links(candidates: DataFrame) -> DataFrame:
+def positive_links(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
     """Edges whose endpoints share a neighbor, with ``label = 1``."""
-    return candidates.where(F.col("label") == 1).select(SRC, DST, F.lit(1).alias("label"))
+    return triangle_edges(edges, degrees).select(SRC, DST, F.lit(1).alias("label"))
 
 
 def negative_hash(seed: int) -> Column:
     return seeded_hash(seed, "negative", SRC, DST)
 
 
-def _histogram(df: DataFrame, key: Column, group: list[Column] | None = None) -> list:
-    rows = df.groupBy(*(group or []), key.alias("bucket")).agg(F.count(F.lit(1)).alias("n")).collect()
-    return rows
-
-
-def smallest_by_hash(
-    df: DataFrame,
-    k: int,
-    hash_col: Column,
-    first_histogram: list[tuple[int, int]] | None = None,
-    exact_limit: int = EXACT_ORDER_LIMIT,
-) -> DataFrame:
+def smallest_by_hash(df: DataFrame, k: int, hash_col: Column, exact_limit: int = EXACT_ORDER_LIMIT) -> DataFrame:
     """The ``k`` rows of ``df`` with the smallest ``(hash, source, destination)``.
 
     ``df`` is scanned once per refinement level, so it should be a
@@ -62,93 +59,77 @@ def smallest_by_hash(
     """
     if k <= 0:
         return df.limit(0)
-    h = hash_col
-    taken = F.lit(False)
-    window = F.lit(True)
-    remaining = k
-    shift = 64 - HASH_BITS
-    histogram = first_histogram
+    taken, window = F.lit(False), F.lit(True)
+    remaining, shift = k, 64 - HASH_BITS
     while True:
-        level = F.shiftright(h, shift)
-        if histogram is None:
-            histogram = [(r["bucket"], r["n"]) for r in _histogram(df.where(window), level)]
-        histogram = sorted(histogram)
-        total = sum(n for _, n in histogram)
-        if remaining >= total:
-            taken = taken | window
-            remaining = 0
-            break
-        before = 0
-        boundary, boundary_n = histogram[-1]
-        for bucket, n in histogram:
-            if before + n >= remaining:
-                boundary, boundary_n = bucket, n
+        level = F.shiftright(hash_col, shift)
+        counts = df.where(window).groupBy(level.alias("bucket")).agg(F.count("*").alias("n"))
+        histogram = sorted((r["bucket"], r["n"]) for r in counts.collect())
+        if remaining >= sum(n for _, n in histogram):
+            return df.where(taken | window)
+        for boundary, n in histogram:
+            if n >= remaining:
                 break
-            before += n
+            remaining -= n
         taken = taken | (window & (level < F.lit(boundary)))
         window = window & (level == F.lit(boundary))
-        remaining -= before
-        histogram = None
-        if boundary_n <= exact_limit or shift == 0:
+        if n <= exact_limit or shift == 0:
             break
         shift = max(0, shift - HASH_BITS)
-    chosen = df.where(taken)
-    if remaining > 0:
-        edge = df.where(window).orderBy(h, F.col(SRC), F.col(DST)).limit(remaining)
-        chosen = chosen.unionByName(edge)
-    return chosen
-
-
-def class_sizes_and_histogram(candidates: DataFrame, seed: int) -> tuple[int, int, list[tuple[int, int]]]:
-    """One pass: positives P, missing links M, and the first negative histogram."""
-    level = F.shiftright(negative_hash(seed), 64 - HASH_BITS)
-    rows = (
-        candidates.groupBy(
-            F.col("label").alias("label"),
-            F.when(F.col("label") == 0, level).alias("bucket"),
-        )
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    )
-    positives = sum(r["n"] for r in rows if r["label"] == 1)
-    histogram = [(r["bucket"], r["n"]) for r in rows if r["label"] == 0]
-    missing = sum(n for _, n in histogram)
-    return positives, missing, histogram
-
-
-def balanced_negatives(candidates: DataFrame, seed: int = 42, columns: list[str] | None = None) -> DataFrame:
-    """``min(P, M)`` missing links chosen by seeded hash, with ``label = 0``.
-
-    ``candidates`` is a materialized scored candidate table.  ``columns``
-    selects which of its columns to return (default: the pair and label).
-    """
-    positives, missing, histogram = class_sizes_and_histogram(candidates, seed)
-    k = min(positives, missing)
-    chosen = smallest_by_hash(
-        candidates.where(F.col("label") == 0), k, negative_hash(seed), first_histogram=histogram
-    )
-    cols = columns or [SRC, DST, "label"]
-    return chosen.select(*cols)
-
-
-def labeled_features(candidate_labels: DataFrame, edges: DataFrame, degrees: DataFrame, seed: int = 42) -> DataFrame:
-    """Labeled pairs with their seven features, scoring only the labeled pairs.
-
-    ``candidate_labels`` is a materialized table of every candidate pair with
-    its ``label`` (no scores).  Missing links usually outnumber positives by
-    far, so the features of the ``P + min(P, M)`` labeled pairs are computed
-    with the given-pairs plan instead of scoring every candidate.
-    """
-    chosen = labeled_links(candidate_labels, seed)
-    scored = score_pairs(chosen, edges, degrees, keep=["label"])
-    return scored.select(SRC, DST, *FEATURES, F.col("label").cast("int").alias("label"))
+    edge = df.where(window).orderBy(hash_col, F.col(SRC), F.col(DST)).limit(remaining)
+    return df.where(taken).unionByName(edge)
 
 
-def labeled_links(candidates: DataFrame, seed: int = 42, columns: list[str] | None = None) -> DataFrame:
+def chosen_missing_links(
+    edges: DataFrame,
+    degrees: DataFrame,
+    k: int,
+    seed: int = 42,
+    taken: DataFrame | None = None,
+    paths_per_cell: int = DEFAULT_PATHS_PER_CELL,
+    first_share: float = FIRST_SHARE,
+) -> DataFrame:
+    """The ``k`` missing links with the smallest seeded hash, or all if there are fewer.
+
+    Pairs of ``taken`` are left out.  ``first_share`` sets how many paths the first cut
+    lets through for each wanted pair; it changes the cost, never the result.
+    """
+    paths = degrees.agg(F.sum(F.expr("degree * (degree - 1) div 2"))).first()[0] or 0
+    known = edges.select(SRC, DST)
+    if taken is not None:
+        known = known.unionByName(taken.select(SRC, DST))
+    share = min(1.0, first_share * k / paths) if paths else 1.0
+    while True:
+        pairs = two_hop_pairs(edges, paths_per_cell=paths_per_cell, degrees=degrees)
+        if share < 1:
+            pairs = pairs.where(negative_hash(seed) < F.lit(int(share * 2**64) - 2**63))
+        found = materialize(pairs.distinct().join(known, [SRC, DST], "left_anti"))
+        n = found.count()
+        if n >= k or share >= 1:
+            return smallest_by_hash(found, k, negative_hash(seed))
+        # Pairs are spread evenly over the hash, so their number tells the share needed.
+        share = min(1.0, max(2 * share, 1.2 * share * k / n if n else 1.0))
+
+
+def labeled_links(
+    edges: DataFrame, degrees: DataFrame, seed: int = 42, paths_per_cell: int = DEFAULT_PATHS_PER_CELL
+) -> DataFrame:
     """All positives plus the balanced negatives: the pairs the job scores.
 
     Rows = P + min(P, M); every pair appears once, with one label.
     """
-    cols = columns or [SRC, DST, "label"]
-    positives = candidates.where(F.col("label") == 1).select(*cols)
-    return positives.unionByName(balanced_negatives(candidates, seed, cols))
+    positives = materialize(positive_links(edges, degrees))
+    negatives = chosen_missing_links(edges, degrees, positives.count(), seed, paths_per_cell=paths_per_cell)
+    return positives.unionByName(negatives.select(SRC, DST, F.lit(0).alias("label")))
+
+
+def balanced_negatives(edges: DataFrame, degrees: DataFrame, seed: int = 42) -> DataFrame:
+    """``min(P, M)`` missing links chosen by seeded hash, with ``label = 0``."""
+    chosen = chosen_missing_links(edges, degrees, positive_links(edges, degrees).count(), seed)
+    return chosen.select(SRC, DST, F.lit(0).alias("label"))
+
+
+def with_features(labeled: DataFrame, edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Labeled pairs with their seven features, scoring only these pairs."""
+    scored = score_pairs(labeled, edges, degrees, keep=["label"])
+    return scored.select(SRC, DST, *FEATURES, F.col("label").cast("int").alias("label"))

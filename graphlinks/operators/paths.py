@@ -135,22 +135,24 @@ def path_rows(
 
 
 def two_hop_paths(
-    edges: DataFrame, paths_per_cell: int = DEFAULT_PATHS_PER_CELL
+    edges: DataFrame, paths_per_cell: int = DEFAULT_PATHS_PER_CELL, degrees: DataFrame | None = None
 ) -> DataFrame:
     """``source_node, via_node, destination_node`` for every path with u < v."""
-    return path_rows(edges, with_end_degree=False, paths_per_cell=paths_per_cell).select(
+    return path_rows(edges, degrees, with_end_degree=False, paths_per_cell=paths_per_cell).select(
         SRC, "via_node", DST
     )
 
 
-def two_hop_pairs(edges: DataFrame, canonical: bool = True, paths_per_cell: int = DEFAULT_PATHS_PER_CELL) -> DataFrame:
+def two_hop_pairs(
+    edges: DataFrame, canonical: bool = True, paths_per_cell: int = DEFAULT_PATHS_PER_CELL, degrees: DataFrame | None = None
+) -> DataFrame:
     """``source_node, destination_node`` once per two-hop path.
 
     With ``canonical`` each path gives one row with the smaller id first;
     otherwise it gives both orientations.  Pairs repeat once per shared
     neighbor, and a pair may itself be an edge.
     """
-    pairs = two_hop_paths(edges, paths_per_cell).select(SRC, DST)
+    pairs = two_hop_paths(edges, paths_per_cell, degrees).select(SRC, DST)
     if canonical:
         return pairs
     return pairs.unionByName(pairs.select(F.col(DST).alias(SRC), F.col(SRC).alias(DST)))

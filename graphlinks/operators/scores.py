@@ -131,20 +131,13 @@ def attach_degrees(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
     )
 
 
-def shared_neighbor_rows(
-    pairs_with_degrees: DataFrame, edges: DataFrame, degrees: DataFrame, rows_per_cell: int = DEFAULT_PATHS_PER_CELL
-) -> DataFrame:
-    """``source_node, destination_node, via_node, via_degree`` per shared neighbor.
-
-    ``pairs_with_degrees`` holds distinct pairs with ``du`` and ``dv``.  The
-    neighbors of the endpoint of lower degree are expanded (the cheaper side),
-    then kept only if they are adjacent to the other endpoint (a semi join on
-    the edge pair).  A hub paired with many small authors therefore never has
-    its own neighbor list expanded.
+def deal_pivots(pairs_with_degrees: DataFrame, rows_per_cell: int = DEFAULT_PATHS_PER_CELL) -> tuple[DataFrame, DataFrame]:
+    """Which endpoint of each pair to expand, and over how many join cells.
 
-    Only neighbors of expanded endpoints move.  An endpoint named in so many
-    pairs that it would yield more than ``rows_per_cell`` rows has its pairs
-    dealt over several join cells, each with a copy of its neighbors.
+    Returns ``(source_node, destination_node, pivot, other, cell)``, where ``pivot`` is the
+    endpoint of lower degree, and ``(pivot, cells)``.  An endpoint named in so many
+    pairs that it would yield more than ``rows_per_cell`` rows has its pairs dealt over
+    several cells; each cell needs a copy of its neighbors.
     """
     u, v, du, dv = F.col(SRC), F.col(DST), F.col("du"), F.col("dv")
     small_first = (du < dv) | ((du == dv) & (u < v))
@@ -158,6 +151,22 @@ def shared_neighbor_rows(
     cells = F.least(F.count("*"), F.ceil(F.count("*") * F.max("fan_out") / F.lit(float(rows_per_cell)))).cast("int")
     named = pivots.groupBy("pivot").agg(cells.alias("cells"))
     split = named.where("cells > 1")
+    cell = F.coalesce(F.pmod(F.xxhash64("other"), F.col("cells")).cast("int"), F.lit(0))
+    return pivots.join(split, "pivot", "left").select(SRC, DST, "pivot", "other", cell.alias("cell")), named
+
+
+def shared_neighbor_rows(
+    pairs_with_degrees: DataFrame, edges: DataFrame, degrees: DataFrame, rows_per_cell: int = DEFAULT_PATHS_PER_CELL
+) -> DataFrame:
+    """``source_node, destination_node, via_node, via_degree`` per shared neighbor.
+
+    ``pairs_with_degrees`` holds distinct pairs with ``du`` and ``dv``.  The
+    neighbors of the endpoint of lower degree are expanded (the cheaper side),
+    then kept only if they are adjacent to the other endpoint (a semi join on
+    the edge pair).  A hub paired with many small authors therefore never has
+    its own neighbor list expanded, and only neighbors of expanded endpoints move.
+    """
+    dealt, named = deal_pivots(pairs_with_degrees, rows_per_cell)
     sym = symmetric_edges(edges)
     # The neighbor's degree is attached to the (edge-sized) neighbor relation
     # before the expansion, not to the (much larger) expanded rows after it.
@@ -167,9 +176,7 @@ def shared_neighbor_rows(
         .join(degree_lookup(degrees, "via_node", "via_degree"), "via_node")
         .select("pivot", "via_node", "via_degree", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"))
     )
-    cell = F.coalesce(F.pmod(F.xxhash64("other"), F.col("cells")).cast("int"), F.lit(0))
-    dealt = pivots.join(split, "pivot", "left").select(SRC, DST, "pivot", "other", cell.alias("cell"))
-    n = fan_out_partitions(pivots)
+    n = fan_out_partitions(pairs_with_degrees)
     keys = ["pivot", "cell"]
     expanded = dealt.repartition(n, *keys).join(around.repartition(n, *keys), keys)
     adjacent = sym.select(F.col(SRC).alias("via_node"), F.col(DST).alias("other"))

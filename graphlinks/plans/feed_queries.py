@@ -14,15 +14,22 @@ from pyspark.sql import functions as F
 from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators import backtest
 from graphlinks.operators import events as ev
+from graphlinks.operators import proximity as prox
+from graphlinks.operators import request_history
 from graphlinks.operators import requests as rq
 from graphlinks.operators.graph import node_degrees
 from graphlinks.operators.recommend import recommendations_for
 from graphlinks.operators.scores import score_candidates
-from graphlinks.plans.graph_queries import edges_of, graph_of
+from graphlinks.plans.forecast import Period, forecast_job
+from graphlinks.plans.graph_queries import DEFAULT_SEED, edges_of, graph_of
 from graphlinks.runtime import materialize, scratch_path
 from graphlinks.sources.tables import collab_events, pair_requests
 
 
+def _day(year: int, month: int) -> datetime:
+    return datetime(year, month, 1, tzinfo=timezone.utc)
+
+
 def event_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per feed event id, at its first arrival."""
     return ev.event_dedup(collab_events(spark, base_dir))
@@ -56,6 +63,32 @@ def measure_backtest(spark: SparkSession, base_dir: str, cutoff: datetime = date
     return backtest.measure_backtest(score_candidates(edges, materialize(node_degrees(edges))), later)
 
 
+def request_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the graph knew at each scoring request, and when the two authors collaborated afterwards."""
+    changes = materialize(ev.valid_changes(collab_events(spark, base_dir)))
+    return request_history.request_backtest(pair_requests(spark, base_dir), edges_of(spark, base_dir), changes)
+
+
+def author_proximity(spark: SparkSession, base_dir: str, root: int | None = None, restart: float = 0.15) -> DataFrame:
+    """Closeness of all authors to ``root``, by default the author with the most scoring requests."""
+    edges, degrees = graph_of(spark, base_dir)
+    if root is None:
+        root = prox.most_requested(pair_requests(spark, base_dir), degrees)
+    return prox.proximity(edges, degrees, root, restart)
+
+
+def future_link_forecast(
+    spark: SparkSession, base_dir: str, training: Period = (_day(2024, 1), _day(2024, 7)), testing: Period = (_day(2024, 7), _day(2025, 1)), seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Learn from one period which authors collaborate next, and test the forecast on a later one.
+
+    The model and the test predictions are kept in a new folder under the checkpoint folder.
+    """
+    changes = materialize(ev.valid_changes(collab_events(spark, base_dir)))
+    folder = scratch_path(spark, "future_link_forecast")
+    return forecast_job(edges_of(spark, base_dir), changes, training, testing, f"{folder}/model", f"{folder}/predictions", seed)
+
+
 def late_event_quarantine(spark: SparkSession, base_dir: str, lateness_seconds: int = 24 * 3600) -> DataFrame:
     """Feed rows that arrived more than a day after they happened, with delay.
 

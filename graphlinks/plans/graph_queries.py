@@ -40,14 +40,6 @@ def candidates_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_candidates(*graph_of(spark, base_dir))
 
 
-def stored_candidates(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The scored candidate table (or some of its columns), materialized for
-    repeated scans.  Selecting columns first lets the optimizer drop the
-    score sums that are not needed."""
-    candidates = candidates_of(spark, base_dir)
-    return materialize(candidates.select(*columns) if columns else candidates)
-
-
 # Graph construction and statistics
 
 
@@ -175,24 +167,23 @@ def missing_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def positive_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Edges closing a triangle, labeled 1."""
-    return graph.triangle_edges(*graph_of(spark, base_dir)).withColumn("label", F.lit(1))
+    return labels.positive_links(*graph_of(spark, base_dir))
 
 
 def balanced_negatives(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """min(P, M) missing links chosen by seeded hash, labeled 0."""
-    return labels.balanced_negatives(stored_candidates(spark, base_dir, [SRC, DST, "label"]), seed)
+    return labels.balanced_negatives(*graph_of(spark, base_dir), seed)
 
 
 def labeled_links(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Positives plus balanced negatives."""
-    return labels.labeled_links(stored_candidates(spark, base_dir, [SRC, DST, "label"]), seed)
+    return labels.labeled_links(*graph_of(spark, base_dir), seed)
 
 
 def labeled_feature_table(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Labeled pairs with features; only the labeled pairs are scored."""
     edges, degrees = graph_of(spark, base_dir)
-    candidate_labels = materialize(score_candidates(edges, degrees).select(SRC, DST, "label"))
-    return labels.labeled_features(candidate_labels, edges, degrees, seed)
+    return labels.with_features(labels.labeled_links(edges, degrees, seed), edges, degrees)
 
 
 def link_features(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -1,16 +1,15 @@
 """The whole link-prediction batch job.
 
-From an edge list it builds the simple graph, scores every candidate pair,
-labels a balanced set (positives: edges closing a triangle; negatives: an
-equal number of missing links chosen by seeded hash), writes a top-100 ranking
+From an edge list it builds the simple graph, labels and scores a balanced set
+of pairs (positives: edges closing a triangle; negatives: an equal number of
+missing links chosen by seeded hash), writes a top-100 ranking
 for each of the six measures, splits the labeled pairs 80/20 by seeded hash,
 trains a one-tree random forest on the train side, writes up to 10,000 test
 predictions and a six-statement run report, and returns a one-row summary.
 
 Intermediate tables that feed several actions (the simple graph, degrees, the
-scored candidates, the labeled and split features) are written once as
-Parquet under the checkpoint folder, so the two-hop aggregation runs once per
-job and a lost executor recomputes from those tables, not from the raw input.  Every output is
+labeled and split features) are written once as Parquet under the checkpoint
+folder, so a lost executor recomputes from those tables, not from the raw input.  Every output is
 written in ``overwrite`` mode, so rerunning after a stop replaces whatever the
 stopped attempt left.
 """
@@ -25,10 +24,10 @@ from pyspark.sql import types as T
 
 from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators.graph import node_degrees, simple_graph
-from graphlinks.operators.labels import labeled_features as label_features
+from graphlinks.operators.labels import labeled_links, with_features
 from graphlinks.operators.paths import DEFAULT_PATHS_PER_CELL
 from graphlinks.operators.ranking import top_links
-from graphlinks.operators.scores import AA, CN, JC, ND, PA, RA, score_candidates
+from graphlinks.operators.scores import AA, CN, JC, ND, PA, RA
 from graphlinks.plans.model import (
     evaluate_predictions,
     predict_links,
@@ -85,13 +84,12 @@ def labeled_features(
     """``(edges, degrees, labeled)``, each materialized.
 
     ``labeled`` holds every labeled pair with its seven features, its label
-    and its ``side`` of the seeded train/test split.  Only ``(pair, label)``
-    of every candidate is stored; features are computed for labeled pairs.
+    and its ``side`` of the seeded train/test split.  Other candidates are
+    neither stored nor scored.
     """
     edges = materialize(simple_graph(raw_edges))
     degrees = materialize(node_degrees(edges))
-    candidate_labels = materialize(score_candidates(edges, degrees, paths_per_cell).select(SRC, DST, "label"))
-    features = label_features(candidate_labels, edges, degrees, seed)
+    features = with_features(labeled_links(edges, degrees, seed, paths_per_cell), edges, degrees)
     labeled = materialize(train_test_split(features, seed, train_fraction))
     return edges, degrees, labeled
 

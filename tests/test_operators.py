@@ -108,14 +108,13 @@ def test_star_has_missing_links_and_no_positives(spark):
     rows = c.collect()
     assert len(rows) == 3 and all(r["label"] == 0 for r in rows)
     assert all(r["jaccard_coefficient"] == 1.0 and r["neighborhood_distance_score"] == 1.0 for r in rows)
-    assert labels.labeled_links(c).count() == 0
+    assert labels.labeled_links(e, graph.node_degrees(e)).count() == 0
 
 
 def test_complete_graph_has_no_negatives(spark):
     e = graph.simple_graph(edges_df(spark, list(itertools.combinations(range(4), 2))))
-    c = materialize(score_candidates(e))
-    assert labels.positive_links(c).count() == 6
-    assert labels.balanced_negatives(c).count() == 0
+    assert labels.positive_links(e).count() == 6
+    assert labels.balanced_negatives(e, graph.node_degrees(e)).count() == 0
 
 
 def test_empty_graph(spark):
@@ -189,21 +188,22 @@ def test_negatives_equal_ordered_limit_and_ignore_partitioning(spark):
     pairs = [(rng.randint(1, 80), rng.randint(1, 80)) for _ in range(300)]
     e = graph.simple_graph(edges_df(spark, pairs))
     c = materialize(score_candidates(e))
-    p, m, _ = labels.class_sizes_and_histogram(c, 42)
+    degrees = materialize(graph.node_degrees(e))
+    p, m = c.where("label = 1").count(), c.where("label = 0").count()
     k = min(p, m)
-    chosen = sorted(map(tuple, labels.balanced_negatives(c, 42).select(SRC, DST).collect()))
+    chosen = sorted(map(tuple, labels.balanced_negatives(e, degrees, 42).select(SRC, DST).collect()))
     brute = (c.where("label = 0").orderBy(labels.negative_hash(42), SRC, DST).limit(k)
              .select(SRC, DST).collect())
     assert chosen == sorted(map(tuple, brute))
     # Small exact-order limit forces the histogram refinement path.
     refined = labels.smallest_by_hash(c.where("label = 0"), k, labels.negative_hash(42), exact_limit=1)
     assert sorted(map(tuple, refined.select(SRC, DST).collect())) == chosen
-    shuffled = materialize(c.repartition(7, "destination_node"))
-    again = sorted(map(tuple, labels.balanced_negatives(shuffled, 42).select(SRC, DST).collect()))
+    shuffled = materialize(e.repartition(7, "destination_node"))
+    again = sorted(map(tuple, labels.balanced_negatives(shuffled, degrees, 42).select(SRC, DST).collect()))
     assert again == chosen
-    other = sorted(map(tuple, labels.balanced_negatives(c, 43).select(SRC, DST).collect()))
+    other = sorted(map(tuple, labels.balanced_negatives(e, degrees, 43).select(SRC, DST).collect()))
     assert len(other) == k
-    labeled = labels.labeled_links(c, 42)
+    labeled = labels.labeled_links(e, degrees, 42)
     assert labeled.count() == p + k
     assert labeled.select(SRC, DST).distinct().count() == p + k
 
