@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from graphlinks.runtime import materialize
 
 #: Characters of all words that a worker remembers before it starts afresh.
-KNOWN_CHARACTERS = 6_000_000
+KNOWN_CHARACTERS = 9_000_000
 #: Characters of documents whose new words are aligned together.
 BLOCK_CHARACTERS = 2_000_000
 
@@ -39,7 +39,8 @@ BLOCK_CHARACTERS = 2_000_000
 # as pieces may hold other white space.  Separator characters are white space to
 # Python, but not to tokenizers.
 _SPACE, _VISIBLE_CHARACTER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-_WORD = re.compile(rf"{_SPACE}*{_VISIBLE_CHARACTER}+(?:(?![ \t\n]){_SPACE}+{_VISIBLE_CHARACTER}*)*|{_SPACE}+")
+_WORD = rf"{_SPACE}*{_VISIBLE_CHARACTER}+(?:(?![ \t\n]){_SPACE}+{_VISIBLE_CHARACTER}*)*|{_SPACE}+"
+_LETTER = r"[^\W\d_]"
 
 
 class Rows(NamedTuple):
@@ -142,6 +143,10 @@ class Words:
         pieces_b = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(re.search(r"[^\s▁][▁\t\n]", p) for p in pieces_b):
             raise ValueError("the sentence-piece model has pieces that span several words")
+        # Marks that no piece joins to a letter before them end a word, too.
+        joined = {x for p in pieces_b for x in re.findall(rf"{_LETTER}(?=([^\w\s]))", p)}
+        marks = "".join(re.escape(x) for x in ",.;:!?" if x not in joined)
+        self.word = re.compile(rf"{_SPACE}*{_LETTER}+(?=[{marks}])|{_WORD}" if marks else _WORD)
         self.bytes_b = [_piece(p) for p in pieces_b]
         self.sizes = [np.array([len(x) for x in table], np.int64) for table in (self.bytes_a, self.bytes_b)]
         self.clear()
@@ -153,9 +158,8 @@ class Words:
 
     def rows(self, texts: list[str]) -> list[np.ndarray | None]:
         """The words of each text as rows of this table; none if a tokenizer changes the text."""
-        split = [_WORD.findall(" " + text) if text else [] for text in texts]
-        new = list({w for words in split for w in words} - self.row.keys())
-        self._add(new)
+        split = [self.word.findall(" " + text) if text else [] for text in texts]
+        self._add([w for w in set(chain.from_iterable(split)) if w not in self.row])
         rows = [np.fromiter(map(self.row.__getitem__, words), np.int64, len(words)) for words in split]
         return [r if len(r) and self.counts[r, 2].all() else None for r in rows]
 
@@ -167,9 +171,10 @@ class Words:
         ids_b = self.b.encode(["x" + w for w in words], num_threads=1)
         for ids in ids_b:
             del ids[0]
-        self._keep_faithful(words, ids_a, ids_b)
-        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(words)) for ids in (ids_a, ids_b))
-        flat_a, flat_b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((ids_a, n_a), (ids_b, n_b)))
+        (n_a, flat_a), (n_b, flat_b) = _flat(ids_a), _flat(ids_b)
+        if not (self._faithful(words, n_a, flat_a, 0) and self._faithful(words, n_b, flat_b, 1)):
+            self._keep_faithful(words, ids_a, ids_b)
+            (n_a, flat_a), (n_b, flat_b) = _flat(ids_a), _flat(ids_b)
         aligned = align(self.sizes[0][flat_a], self.sizes[1][flat_b])
         first, second = aligned.ending_together()
         # Every group ends with one pair, so pairs and groups of a word are equal in number.
@@ -181,6 +186,13 @@ class Words:
         self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, n_groups], 1)])
         self.links = np.concatenate([self.links, flat_a[first] * len(self.bytes_b) + flat_b[second]])
 
+    def _faithful(self, words: list[str], n: np.ndarray, flat: np.ndarray, side: int) -> bool:
+        """Whether a tokenizer gives back all of the words byte by byte."""
+        whole = [w.encode() for w in words]
+        ends = np.append(0, np.cumsum(self.sizes[side][flat]))[np.cumsum(n)]
+        same = np.array_equal(ends, np.cumsum(np.fromiter(map(len, whole), np.int64, len(whole))))
+        return same and b"".join(map((self.bytes_a, self.bytes_b)[side].__getitem__, flat.tolist())) == b"".join(whole)
+
     def _keep_faithful(self, words: list[str], ids_a: list[list[int]], ids_b: list[list[int]]) -> None:
         """Take away the tokens of words that a tokenizer does not give back byte by byte."""
         for i, word in enumerate(words):
@@ -188,9 +200,11 @@ class Words:
             if b"".join(map(self.bytes_a.__getitem__, ids_a[i])) != whole or b"".join(map(self.bytes_b.__getitem__, ids_b[i])) != whole:
                 ids_a[i], ids_b[i] = [], []
 
-    def summed(self, values: np.ndarray) -> np.ndarray:
-        """The sum over the links of each word of a value per link."""
-        return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], np.cumsum(self.counts[:, 2])])])
+
+def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of ids of each word, and all ids in a row."""
+    n = np.fromiter(map(len, ids), np.int64, len(ids))
+    return n, np.fromiter(chain.from_iterable(ids), np.int64, n.sum())
 
 
 def _written(ids_a: np.ndarray, ids_b: np.ndarray, aligned: Alignment, word_ends: np.ndarray) -> list[str]:
@@ -241,8 +255,7 @@ def link_counts(docs: DataFrame, files, text_col: str = "text") -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _words(files.value)
-        words.clear()
-        seen = np.zeros(0, np.int64)
+        seen = np.zeros(len(words.row), np.int64)
 
         def found() -> pa.RecordBatch:
             pairs, which = np.unique(words.links, return_inverse=True)
@@ -296,21 +309,26 @@ def token_alignments(docs: DataFrame, byte_level_file: str, piece_file: str, id_
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _words(files.value)
-        words.clear()
         a, b, n, best = known.value
         pairs = a * len(words.bytes_b) + b
         order = np.argsort(pairs)
-        pairs, n, best = pairs[order], n[order], best[order].astype(np.int64)
-        per_word = np.zeros((0, 6), np.int64)
+        pairs, n, best = np.append(pairs[order], -1), np.append(n[order], 0), np.append(best[order], 0).astype(np.int64)
+
+        def sums(start: int) -> np.ndarray:
+            """All counts of the words from row ``start`` on."""
+            counts = words.counts[start:]
+            links = words.links[words.counts[:start, 2].sum() :]
+            at = np.searchsorted(pairs[:-1], links)
+            # Words of documents without tokens may have pairs that were not counted.
+            at[pairs[at] != links] = len(pairs) - 1
+            ends = np.concatenate([[0], np.cumsum(counts[:, 2])])
+            return np.column_stack([counts, counts[:, 2], *[np.diff(np.concatenate([[0], np.cumsum(v[at])])[ends]) for v in (best, n)]])
+
+        per_word = sums(0)
         for batch in batches:
             for start, texts in _blocks(batch, text_col):
                 rows = words.rows(texts)
-                if len(per_word) < len(words.row):
-                    at = np.minimum(np.searchsorted(pairs, words.links), max(0, len(pairs) - 1))
-                    # Words of documents without tokens may have pairs that were not counted.
-                    there = pairs[at] == words.links if len(pairs) else np.zeros(len(at), bool)
-                    sums = [words.summed(np.where(there, v[at], 0) if len(pairs) else at) for v in (best, n)]
-                    per_word = np.column_stack([words.counts, words.counts[:, 2], *sums])
+                per_word = np.concatenate([per_word, sums(len(per_word))])
                 totals = np.array([np.zeros(6, np.int64) if r is None else per_word[r].sum(0) for r in rows]).reshape(-1, 6)
                 groups = ["" if r is None else ";".join(map(words.groups.__getitem__, r.tolist())) for r in rows]
                 ids = batch.column("doc_id").slice(start, len(texts))
