@@ -9,19 +9,24 @@ register agrees between two documents with the probability of their weighted
 Jaccard similarity.
 
 Bands of registers bring similar documents into common buckets.  A bucket first
-compares its members with one leader; different bands choose different leaders.
-Links are verified on the whole multisets, and connected documents form a class.
-Further rounds take more and more leaders, but compare them only with members of
-other classes, until no such pair of a bucket is left.  So large groups of copies
-never meet pair by pair, and no link between two classes is missed.
+compares its members with one leader; different bands choose different leaders.  That
+joins most groups of copies at the cost of one comparison per member.  Buckets that
+still hold several classes are then searched inside a task, where the signatures of all
+members of different classes are compared.  First every member proposes the partner
+whose signature agrees most.  Members that then still agree with another class are
+brought together with their shingles and compared exactly.  So a task gives out no
+more rows than it has members, however many pairs a bucket has.
+
+Every link is verified on the whole multisets, and connected documents form a class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +37,16 @@ from graphlinks.runtime import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-REGISTERS = 64
-#: Two documents of similarity 0.8 share one of 16 bands of 4 registers with probability 0.9998.
-BANDS = 16
-#: Leaders of a bucket in the second round; each later round takes this many times more.
-LEADERS = 32
-#: Pairs that one join cell may yield.
-CELL_PAIRS = 1 << 20
+REGISTERS = 120
+#: Two documents of similarity 0.8 share one of 20 bands of 6 registers with probability 0.998.
+BANDS = 20
+#: Share of registers in which a pair must agree to be verified.  At a similarity of 0.8 that
+#: fails for fewer than 2 of 10,000 pairs.
+AGREEING = 2 / 3
+#: Signature comparisons that one task makes for a bucket.
+CELL_PAIRS = 1 << 30
+#: Members of a bucket that are compared with all others at once.
+BLOCK = 64
 #: Documents handled together in a task.
 ROWS = 512
 
@@ -83,7 +91,7 @@ def _signed(x: np.ndarray) -> np.ndarray:
 
 
 def signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``doc_id``, the hash of the whole multiset, its size, and one key per band."""
+    """``doc_id``, the hash of the whole multiset, its size, one key per band, and a byte per register."""
     for batch in batches:
         for start in range(0, len(batch), ROWS):
             part = batch.iloc[start : start + ROWS]
@@ -91,15 +99,16 @@ def signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for words in word_hashes(part["text"].tolist()):
                 shingles, weights = np.unique(runs(words, SHINGLE_WORDS), return_counts=True)
                 if not len(shingles):
-                    rows.append((0, 0, []))
+                    rows.append((0, 0, [], b""))
                     continue
                 whole = np.bitwise_xor.reduce(mixed(shingles * np.uint64(3) + weights.astype(np.uint64)))
-                sketch = mixed(bag_minhash(shingles, weights)).reshape(BANDS, -1)
+                registers = mixed(bag_minhash(shingles, weights))
+                sketch = registers.reshape(BANDS, -1)
                 keys = sketch[:, 0]
                 for column in sketch.T[1:]:
                     keys = mixed(keys * np.uint64(5) + column)
-                rows.append((int(_signed(whole[None])[0]), int(weights.sum()), _signed(keys)))
-            frame = pd.DataFrame(rows, columns=["content", "size", "bands"])
+                rows.append((int(_signed(whole[None])[0]), int(weights.sum()), _signed(keys), registers.astype(np.uint8).tobytes()))
+            frame = pd.DataFrame(rows, columns=["content", "size", "bands", "sketch"])
             frame.insert(0, "doc_id", part["doc_id"].to_numpy())
             yield frame
 
@@ -124,15 +133,12 @@ def _members(data: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
-def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
+def overlap(left: bytes, right: bytes) -> float:
     """Weighted Jaccard similarity of numbered shingles."""
-    out = []
-    for a, b in zip(left, right, strict=True):
-        both = np.concatenate([_members(a), _members(b)])
-        both.sort()
-        common = int((both[1:] == both[:-1]).sum())
-        out.append(common / max(1, len(both) - common))
-    return pd.Series(out, dtype=float)
+    both = np.concatenate([_members(left), _members(right)])
+    both.sort()
+    common = int((both[1:] == both[:-1]).sum())
+    return common / max(1, len(both) - common)
 
 
 def candidate_links(sketches: DataFrame) -> DataFrame:
@@ -146,54 +152,134 @@ def candidate_links(sketches: DataFrame) -> DataFrame:
 
 
 def open_buckets(sketches: DataFrame, classes: DataFrame) -> DataFrame:
-    """``(band, key, n, doc_id, class, place)`` of the buckets that hold several classes.
+    """``(band, key, part, parts, doc_id, class, size, sketch)`` of the buckets that hold several classes.
 
-    ``place`` orders the ``n`` members of a bucket by hash, evenly from 0 to ``n``.
+    Large buckets are searched in several parts, each with a copy of all members.
     """
     named = sketches.join(classes.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-    keys = named.select("doc_id", F.coalesce("component", "doc_id").alias("class"), F.posexplode("bands").alias("band", "key"))
-    mixed_classes = keys.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    share = F.shiftrightunsigned(F.xxhash64("doc_id", "band"), 11) / F.lit(2.0**53)
-    return keys.join(mixed_classes, ["band", "key"]).select("band", "key", "n", "doc_id", "class", (share * F.col("n")).alias("place"))
+    keys = materialize(named.select("doc_id", F.coalesce("component", "doc_id").alias("class"), F.posexplode("bands").alias("band", "key")))
+    several = keys.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    parts = F.ceil(F.col("n") * F.col("n") / F.lit(float(CELL_PAIRS))).cast("int")
+    members = keys.join(several.select("band", "key", parts.alias("parts")), ["band", "key"])
+    members = members.join(sketches.select("doc_id", "size", "sketch"), "doc_id")
+    return members.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
 
-def links_between_classes(buckets: DataFrame, start: int, end: int) -> DataFrame:
-    """``(a, b)``: members placed from ``start`` to ``end`` with all later ones of other classes.
+def agreements(bucket: pa.Table, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(rows, agree)`` for blocks of the bucket's own part.
 
-    The leaders of a large bucket are dealt over several join cells.
+    ``agree`` counts the registers in which each of these rows agrees with every member.
+    It is 0 within a class, and where sizes or signatures rule out ``similarity``.
     """
-    cells = F.ceil(F.col("n") * F.least("n", F.lit(end - start)) / F.lit(float(CELL_PAIRS))).cast("int")
-    leaders = buckets.where((F.col("place") >= start) & (F.col("place") < end)).select(
-        "band", "key", F.pmod(F.xxhash64("doc_id"), cells).cast("int").alias("cell"),
-        F.col("doc_id").alias("leader"), F.col("class").alias("led"), F.col("place").alias("from"),
-    )
-    members = buckets.where(F.col("place") >= start).withColumn("cell", F.explode(F.sequence(F.lit(0), cells - 1)))
-    later = (F.col("place") > F.col("from")) | ((F.col("place") == F.col("from")) & (F.col("doc_id") > F.col("leader")))
-    joined = members.join(leaders, ["band", "key", "cell"]).where(later & (F.col("class") != F.col("led")))
-    return joined.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+    ids, classes, sizes = (bucket[c].to_numpy() for c in ("doc_id", "class", "size"))
+    sketches = np.frombuffer(b"".join(bucket["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
+    part, parts = bucket["part"][0].as_py(), np.uint64(bucket["parts"][0].as_py())
+    mine, columns = np.flatnonzero(mixed(ids.astype(np.uint64)) % parts == part), np.ascontiguousarray(sketches.T)
+    for start in range(0, len(mine), BLOCK):
+        rows = mine[start : start + BLOCK]
+        agree = np.zeros((len(rows), len(ids)), np.uint8)
+        for column in columns:
+            agree += column[rows, None] == column
+        small, large = (f(sizes[rows, None], sizes) for f in (np.minimum, np.maximum))
+        agree[(classes[rows, None] == classes) | (small < similarity * large) | (agree < AGREEING * len(columns))] = 0
+        yield rows, agree
+
+
+def best_partners(bucket: pa.Table, similarity: float) -> pa.RecordBatch:
+    """``(a, b)``: every member with the member of another class that agrees most."""
+    ids, pairs = bucket["doc_id"].to_numpy(), [np.zeros((0, 2), np.int64)]
+    for rows, agree in agreements(bucket, similarity):
+        best, there = agree.argmax(1), agree.any(1)
+        pairs.append(np.sort(np.stack([ids[rows[there]], ids[best[there]]], 1), axis=1))
+    return pa.record_batch([pa.array(c) for c in np.concatenate(pairs).T.copy()], names=["a", "b"])
+
+
+def undecided(bucket: pa.Table, similarity: float) -> pa.RecordBatch:
+    """``(band, key, doc_id)`` of the members that agree with a member of another class."""
+    rows = [rows[agree.any(1)] for rows, agree in agreements(bucket, similarity)]
+    found = bucket.select(["band", "key", "doc_id"]).take(pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))
+    return pa.record_batch([c.combine_chunks() for c in found.columns], names=found.column_names)
+
+
+def joining_links(bucket: pa.Table, similarity: float) -> pa.RecordBatch:
+    """``(a, b)``: links of at least ``similarity`` that join the classes of a bucket, none of them twice."""
+    ids, names = bucket["doc_id"].to_numpy(), bucket["class"].to_pylist()
+    shingles, above, found = bucket["members"].to_pylist(), {c: c for c in set(names)}, []
+
+    def top(name: int) -> int:
+        while above[name] != name:
+            above[name] = name = above[above[name]]
+        return name
+
+    for rows, agree in agreements(bucket, similarity):
+        for i, j in np.argwhere(agree).tolist():
+            i = int(rows[i])
+            one, other = top(names[i]), top(names[j])
+            if one != other and overlap(shingles[i], shingles[j]) >= similarity:
+                above[one] = other
+                found.append(sorted((ids[i], ids[j])))
+    return pa.record_batch([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+
+def in_buckets(buckets: DataFrame, search: Callable[[pa.Table, float], pa.RecordBatch], similarity: float, schema: str) -> DataFrame:
+    """What ``search`` finds in each part of a bucket; a task holds one at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_key = [], None
+        for batch in batches:
+            keys = np.stack([batch.column(c).to_numpy() for c in ("band", "key", "part")], 1)
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)], strict=True):
+                if start < end:
+                    if held and held_key != tuple(keys[start]):
+                        yield search(pa.Table.from_batches(held), similarity)
+                        held = []
+                    held_key = tuple(keys[start])
+                    held.append(batch.slice(start, end - start))
+        if held:
+            yield search(pa.Table.from_batches(held), similarity)
+
+    n = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return buckets.repartition(n, "band", "key", "part").sortWithinPartitions("band", "key", "part").mapInArrow(run, schema)
 
 
 def linked_classes(docs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """``(node, component)``: the class of every document that has a link."""
-    close = materialize(verified_links(docs, materialize(candidate_links(sketches)), similarity))
-    start, end = 0, LEADERS
-    while True:
-        classes = materialize(connected_components(close, "a", "b"))
-        buckets = materialize(open_buckets(sketches, classes).where(F.col("n") > start))
-        if buckets.isEmpty():
-            return classes
-        found = materialize(verified_links(docs, materialize(links_between_classes(buckets, start, end)), similarity))
-        close = close.unionByName(found)
-        start, end = end, end * LEADERS
+    close = materialize(verified_links(docs, materialize(likely(candidate_links(sketches), sketches, similarity)), similarity))
+    buckets = open_buckets(sketches, materialize(connected_components(close, "a", "b")))
+    partners = materialize(in_buckets(buckets, best_partners, similarity, "a long, b long").distinct())
+    close = close.unionByName(materialize(verified_links(docs, partners, similarity)))
+    buckets = open_buckets(sketches, materialize(connected_components(close, "a", "b")))
+    open_ids = materialize(in_buckets(buckets, undecided, similarity, "band int, key long, doc_id long").distinct())
+    # A part needs all members that any part found undecided.
+    members = buckets.join(open_ids, ["band", "key", "doc_id"], "left_semi").join(shingled(docs, open_ids), "doc_id")
+    return materialize(connected_components(close.unionByName(materialize(in_buckets(members, joining_links, similarity, "a long, b long"))), "a", "b"))
+
+
+def likely(links: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """The links whose sizes and signatures allow ``similarity``."""
+
+    def agreement(left: pd.Series, right: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1) for x in (left, right))
+        return pd.Series((a == b).mean(1) if len(left) else [], dtype=float)
+
+    ends = [sketches.select(F.col("doc_id").alias(c), F.col("size").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab"]
+    both = links.join(ends[0], "a").join(ends[1], "b")
+    fitting = both.where(F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b"))
+    return fitting.where(F.pandas_udf(agreement, "double")("sketch_a", "sketch_b") >= AGREEING).select("a", "b")
+
+
+def shingled(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id, members``: the shingles of the documents that ``wanted`` names; only these are moved."""
+    bits = packed(wanted.select(position(F.col("doc_id")).alias("position")).distinct())
+    needed = probed(docs, bits, F.col("doc_id")).where("maybe").select("doc_id", "text")
+    return needed.mapInPandas(numbered_shingles, "doc_id long, members binary")
 
 
 def verified_links(docs: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
     """The links whose documents reach ``similarity``; only linked documents are moved."""
-    linked = links.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    bits = packed(linked.select(position(F.col("doc_id")).alias("position")).distinct())
-    needed = probed(docs, bits, F.col("doc_id")).where("maybe").select("doc_id", "text")
-    members = needed.mapInPandas(numbered_shingles, "doc_id long, members binary")
-    score = F.pandas_udf(overlap, "double")
+    members = shingled(docs, links.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    score = F.pandas_udf(lambda left, right: pd.Series(map(overlap, left, right), dtype=float), "double")
     return (
         links.join(members.select(F.col("doc_id").alias("b"), F.col("members").alias("right")), "b")
         .join(members.select(F.col("doc_id").alias("a"), F.col("members").alias("left")), "a")
@@ -213,14 +299,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     named = docs.where("doc_id is not null")
-    sketches = materialize(named.mapInPandas(signatures, "doc_id long, content long, size long, bands array<long>"))
+    sketches = materialize(named.mapInPandas(signatures, "doc_id long, content long, size long, bands array<long>, sketch binary"))
     # Equal multisets are one text from here on: its smallest id stands for all.
     same = sketches.groupBy("content", "size").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     repeats = materialize(
         sketches.select("doc_id", "content", "size").join(same.where("n > 1"), ["content", "size"]).select("doc_id", "first").distinct()
     )
     distinct = sketches.join(repeats.where("doc_id != first").select("doc_id"), "doc_id", "left_anti")
-    classes = linked_classes(named, materialize(distinct.select("doc_id", "bands")), similarity).withColumnRenamed("node", "first")
+    classes = linked_classes(named, materialize(distinct.where("size > 0").select("doc_id", "size", "bands", "sketch")), similarity).withColumnRenamed("node", "first")
     renamed = repeats.join(classes, "first", "left").select("doc_id", F.coalesce("component", "first").alias("group_id"))
     linked = classes.select(F.col("first").alias("doc_id"), F.col("component").alias("group_id"))
     found = renamed.unionByName(linked).groupBy("doc_id").agg(F.min("group_id").alias("group_id"))

@@ -85,9 +85,9 @@ def test_near_copies_form_one_class(spark):
     assert found == {0: 0, 1: 1, 2: 1, 3: 1, 4: 4}
 
 
-@pytest.mark.parametrize("leaders", [32, 6])
-def test_classes_match_all_pairs(spark, monkeypatch, leaders):
-    monkeypatch.setattr(near_dedup, "LEADERS", leaders)
+@pytest.mark.parametrize("cell_pairs", [1 << 30, 100])
+def test_classes_match_all_pairs(spark, monkeypatch, cell_pairs):
+    monkeypatch.setattr(near_dedup, "CELL_PAIRS", cell_pairs)
     rng = np.random.default_rng(5)
     texts = []
     for _ in range(70):  # Edited copies of one text, some of which are close only to a few others.
