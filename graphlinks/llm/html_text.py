@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -52,6 +53,8 @@ _ROLES = frozenset("alertdialog banner complementary contentinfo dialog menu men
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]+")
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese letters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
 
 LONG_WORDS, LINK_DENSITY, STOP_DENSITY = 12, 0.5, 0.1
 
@@ -99,7 +102,7 @@ def judge_suspects(found: list[Block], suspects: list[Suspect]) -> None:
     """Mark the blocks of suspects, except those that hold an article or most of the page's long blocks."""
     total = 0
     for b in found:
-        if not b.boilerplate and b.linked <= LINK_DENSITY * len(b.text) and len(_WORD.findall(b.text)) >= LONG_WORDS:
+        if not b.boilerplate and b.linked <= LINK_DENSITY * len(b.text) and word_count(b.text) >= LONG_WORDS:
             total += 1
             if b.suspect >= 0:
                 suspects[b.suspect].long_blocks += 1
@@ -121,6 +124,7 @@ def blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked = links = articles = at = 0
     stack: list[tuple[str, bool, int, int]] = []  # element, inside boilerplate, article, suspect
+    opened: Counter[str] = Counter()
     suspects: list[Suspect] = []
     marked_block = False
 
@@ -155,9 +159,11 @@ def blocks(page: str) -> list[Block]:
         if name not in _HOLDERS:
             marked_block = not ending and name not in ("html", "body") and bool(attributes) and any(signs(attributes))
         elif ending:
-            if any(name == x[0] for x in stack):
-                while stack.pop()[0] != name:
-                    pass
+            while opened[name]:
+                closed = stack.pop()[0]
+                opened[closed] -= 1
+                if closed == name:
+                    break
         elif not attributes.endswith("/"):
             _, boilerplate, article, suspect = stack[-1] if stack else ("", False, 0, -1)
             sure, named = signs(attributes) if attributes else (False, False)
@@ -171,6 +177,7 @@ def blocks(page: str) -> list[Block]:
                 if suspect >= 0:
                     suspects[suspect].holds_article = True
             stack.append((name, boilerplate, article, suspect))
+            opened[name] += 1
     parts.append(page[at:])
     close()
     judge_suspects(found, suspects)
@@ -183,41 +190,56 @@ def main_text(page: str | None) -> str:
     has_article = any(b.article and not b.boilerplate for b in found)
     for b in found:
         b.good = decided(b, has_article)
-    labels = [b.good for b in found]
-    for i, b in enumerate(found):
-        if b.good is None:
-            b.good = nearest_label(found, labels, i)
+    if not any(b.good for b in found):
+        # No stop-word list fits the page's language: length and links decide alone.
+        for b in found:
+            if b.good is None and word_count(b.text) >= LONG_WORDS:
+                b.good = True
+    inherit_labels(found)
     return "\n".join(b.text for b in found if b.good)
 
 
+def word_count(text: str) -> int:
+    """Words of a text; of scripts without spaces, two letters make one."""
+    return len(_WORD.findall(text)) + len(_UNSPACED.findall(text)) // 2
+
+
 def decided(block: Block, has_article: bool) -> bool | None:
-    """First pass: the label of a clear block, None for an ambiguous one."""
+    """First pass: the label of a clear block, None for an ambiguous one.
+
+    Inside an article links say nothing, as paragraphs may be linked as a whole.
+    """
     if block.boilerplate or has_article and not block.article:
         return False
-    if block.linked > LINK_DENSITY * len(block.text):
+    if not block.article and block.linked > LINK_DENSITY * len(block.text):
         return False
+    if word_count(block.text) < LONG_WORDS:
+        return None
     words = _WORD.findall(block.text.lower())
-    if len(words) >= LONG_WORDS:
-        stop = sum(w in STOP_WORDS for w in words)
-        return True if stop >= STOP_DENSITY * len(words) or block.article else None
-    return None
+    return True if block.article or sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words) else None
 
 
-def nearest_label(found: list[Block], labels: list[bool | None], i: int) -> bool:
-    """Second pass: the label of the nearest decided block in the same part of the page.
+def inherit_labels(found: list[Block]) -> None:
+    """Second pass: ambiguous blocks take the label of the nearest decided block in the same part of the page.
 
     On a tie the block stays.  Where nothing around is decided, only text inside an
-    article stays.
+    article stays.  One walk in each direction carries the last decided block along.
     """
-    same = found[i].article
-    for step in range(1, max(i + 1, len(found) - i)):
-        around = {
-            labels[k] for k in (i - step, i + step)
-            if 0 <= k < len(found) and labels[k] is not None and found[k].article == same and not (same and found[k].boilerplate)
-        }
-        if around:
-            return True in around
-    return bool(same)
+    nearest: dict[int, tuple[int, bool]] = {}
+    for places in (range(len(found)), reversed(range(len(found)))):
+        last: dict[int, int] = {}
+        for i in places:
+            b = found[i]
+            if b.good is None:
+                if b.article in last:
+                    k = last[b.article]
+                    candidate = (-abs(i - k), bool(found[k].good))
+                    nearest[i] = max(nearest.get(i, candidate), candidate)
+            elif not (b.article and b.boilerplate):
+                last[b.article] = i
+    for i, b in enumerate(found):
+        if b.good is None:
+            b.good = nearest[i][1] if i in nearest else bool(b.article)
 
 
 def extracted(page: Column) -> Column:
