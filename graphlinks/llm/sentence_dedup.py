@@ -2,11 +2,9 @@
 
 Every run of a few consecutive sentences is hashed, and runs with equal hashes are
 brought together over the whole corpus.  The first one, by document id and place,
-stays; sentences covered by any later one are removed.  A run has at least
-``RUN`` sentences and grows until it has ``RUN_WORDS`` words, so lists of very short
-sentences are found and short phrases that many texts share by chance stay.  Sentences of more than ``LONG`` words count as several, so that a
-passage of few long sentences is found as well; they are cut after words chosen by
-their hash, about every fourth, so that equal passages are cut alike.
+stays; sentences covered by any later one are removed, always as a whole.  A run has
+at least ``RUN`` sentences and grows until it has ``RUN_WORDS`` words, so lists of very
+short sentences are found and short phrases that many texts share by chance stay.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ from graphlinks.llm.bit_filter import packed, position, probed
 from graphlinks.llm.words import SPACE, hash_words, mixed, pieces
 from graphlinks.runtime import materialize
 
-RUN, RUN_WORDS, LONG = 3, 20, 15
+RUN, RUN_WORDS = 2, 20
 
 _STEP = 0xFF51AFD7ED558CCD
 _BACK = pow(_STEP, -1, 1 << 64)
@@ -31,7 +29,7 @@ _BACK = pow(_STEP, -1, 1 << 64)
 def sentences(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The byte and the word at which every sentence of a text starts, with an end mark, and the words' hashes.
 
-    Parts of a long sentence count as sentences.
+    A sentence ends with its line or with a word that ends in ``.``, ``!`` or ``?``.
     """
     hashes, starts, ends = _words(data)
     if not len(hashes):
@@ -42,8 +40,6 @@ def sentences(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     full = (last == 46) | (last == 33) | (last == 63)
     full[:-1] |= lines[starts[1:]] > lines[ends[:-1]]
     full[-1] = True
-    length = np.diff(np.flatnonzero(full), prepend=-1)
-    full |= (np.repeat(length, length) > LONG) & (hashes % np.uint64(4) == 0)
     firsts = np.concatenate([[0], np.flatnonzero(full) + 1])
     return np.append(np.where(firsts[:-1] == 0, 0, starts[firsts[:-1]]), len(data)), firsts, hashes
 
@@ -123,7 +119,7 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, text, n_removed)``: the remaining text, one row per input row.
 
-    ``n_removed`` counts sentences, parts of long ones each.  Case and white space
+    ``n_removed`` counts sentences.  Case and white space
     do not matter for equality.  Null texts come back empty.  Ids are integers; a
     row with a null id stays whole, and rows that repeat an id are one document
     of which the first equal passage stays in each.
