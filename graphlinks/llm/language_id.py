@@ -165,7 +165,7 @@ def predict(texts: list[str | None], model: LanguageModel) -> pd.DataFrame:
         part = texts[start : start + ROWS]
         written = np.array([t is not None and any(map(str.isalpha, t)) for t in part])
         if not model.languages:
-            out.append(pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "rejected": np.ones(len(part), bool)}))
+            out.append(pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "rejected": ~written}))
             continue
         counts = trigram_counts([t or "" for t in part])
         cosine = unit_vectors(counts, model.idf) @ model.centroids.T
@@ -187,7 +187,8 @@ def identified(text: Column, model: LanguageModel) -> Column:
     """A struct of ``lang``, ``score`` (cosine, 0 to 1) and ``rejected`` for ``text``.
 
     A null text, or one without a letter, is ``und`` with score 0 and rejected.
-    Every other text gets its nearest language, also when it is rejected.
+    Every other text gets its nearest language, also when it is rejected.  A model that
+    learned no language says ``und`` with score 0 and rejects only texts without a letter.
     Texts are read whole.
     """
 

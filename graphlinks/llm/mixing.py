@@ -170,7 +170,12 @@ def mix_to_targets(
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix: every row as often as :func:`mix_to_targets` says."""
+    """The documents of the mix: every row as often as :func:`mix_to_targets` says.
+
+    ``mix_copy`` numbers the copies of a row; a column of that name from an earlier mix
+    is replaced.  Rows that share an id all get the most copies that one of them has.
+    """
+    docs = docs.drop("mix_copy")
     id_col = options.get("id_col", "doc_id")
     copies = mix_to_targets(docs, **options).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("row_id"))

@@ -318,11 +318,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col
     """The rows of ``docs`` that stay, one document of each class.
 
     Only rows whose id may be on the list of dropped ones are compared with it;
-    all others pass without a shuffle.
+    all others pass without a shuffle.  Rows that share an id but not a text are
+    documents of their own; rows that repeat both stay or go together.
     """
-    gone = materialize(near_duplicates(docs, similarity, id_col, text_col).where("not kept").select(F.col("doc_id").alias("gone")).distinct())
-    bits = packed(gone.select(position(F.col("gone")).alias("position")).distinct())
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].cast("long").alias("id"))
-    marked = probed(rows, bits, F.col("id"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].cast("long").alias("id"), F.xxhash64(docs[text_col]).alias("content"))
+    shared = materialize(rows.groupBy("id").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("id is not null and low != high").select("id"))
+    # An id that may name several texts gives way to a hash of id and text.
+    own = F.when(F.col("shared"), F.xxhash64("id", "content")).otherwise(F.col("id"))
+    rows = probed(rows, packed(shared.select(position(F.col("id")).alias("position")).distinct()), F.col("id"), name="shared").select(
+        "row", F.when(F.col("id").isNotNull(), own).alias("id")
+    )
+    found = near_duplicates(rows.select("id", F.col(f"row.{text_col}").alias("text")), similarity, "id", "text")
+    gone = materialize(found.where("not kept").select(F.col("doc_id").alias("gone")).distinct())
+    marked = probed(rows, packed(gone.select(position(F.col("gone")).alias("position")).distinct()), F.col("id"))
     stay = marked.where("maybe").join(gone, F.col("id") == F.col("gone"), "left_anti")
     return marked.where("not maybe").select("row.*").unionByName(stay.select("row.*"))

@@ -67,6 +67,24 @@ def test_rows_that_share_an_id_are_dropped_by_text(spark):
     assert sorted(r["text"] for r in kept) == ["a", "b", "b", "c", "d"]
 
 
+def test_near_copies_that_share_an_id_are_dropped_by_text(spark):
+    a, b, c = prose(0, 40), prose(100, 40), prose(200, 40)
+    rows = [(1, a), (2, a), (2, b), (3, c), (4, c), (None, c)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in kept) == [a, b, c, c]
+
+
+def test_a_mix_can_be_mixed_again(spark):
+    again = mixed_documents(mixed_documents(docs(spark, [prose(i, 20) for i in range(8)])))
+    assert again.columns.count("mix_copy") == 1 and again.count() > 0
+
+
+def test_without_labels_only_texts_without_letters_are_rejected(spark):
+    table = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    found = table.select("doc_id", identified(table["text"], fit_languages(table)).alias("found")).collect()
+    assert {r["doc_id"]: (r["found"]["lang"], r["found"]["rejected"]) for r in found} == {1: ("und", False), 2: ("und", True), 3: ("und", True)}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     agree = truth = 0.0
@@ -136,6 +154,26 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert found == {0: texts[0], 1: f"{prose(50, 9)}. {prose(70, 9)}.", 2: texts[2]}
 
 
+def test_removed_sentences_match_brute_force(spark):
+    rng = np.random.default_rng(11)
+    pool = [prose(30 * i, int(n)) + "." for i, n in enumerate(rng.choice([1, 3, 8, 15, 28], 60))]
+    texts = []
+    for _ in range(40):
+        at, n = rng.integers(0, 55), rng.integers(2, 6)
+        start = [int(x) for x in rng.permutation(60)[:6] if not at <= x < at + n]
+        texts.append(start[:3] + list(range(at, at + n)) + start[3:])
+    seen, expected = set(), []
+    for text in texts:
+        runs = {(a, b): tuple(text[a:b]) for a in range(len(text)) for b in range(a + sentence_dedup.RUN, len(text) + 1)}
+        long = {span: run for span, run in runs.items() if sum(len(pool[i].split()) for i in run) >= sentence_dedup.RUN_WORDS}
+        gone = {i for (a, b), run in long.items() if run in seen for i in range(a, b)}
+        expected.append([pool[k] for i, k in enumerate(text) if i not in gone])
+        seen.update(long.values())
+    found = {r["doc_id"]: r["text"].split() for r in without_repeated_passages(docs(spark, [" ".join(pool[i] for i in t) for t in texts])).collect()}
+    assert [found[i] for i in range(len(texts))] == [" ".join(e).split() for e in expected]
+    assert sum(map(len, texts)) > sum(map(len, expected))
+
+
 def test_short_phrases_in_long_sentences_stay(spark):
     phrases = [prose(2000 + 10 * i, 10) for i in range(40)]
     texts = [f"{prose(30 * i, 15)} {p} {prose(30 * i + 15, 15)}." for i, p in enumerate(phrases)]
@@ -182,6 +220,27 @@ def test_main_text_leaves_the_frame_of_the_page():
     assert main_text(None) == main_text("") == ""
 
 
+@pytest.mark.parametrize("text", [
+    "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw oraz są obdarzeni rozumem.",
+    "人人生而自由，在尊严和权利上一律平等。他们赋有理性和良心，并应以兄弟关系的精神相对待。",
+])
+def test_articles_in_languages_without_stop_words_stay(text):
+    menu = "<ul><li><a href=/a>Start</a><li><a href=/b>Kontakt</a></ul>"
+    assert main_text(f"{menu}<div><p>{text}</p><p>{text}</p></div><footer>{text}</footer>") == f"{text}\n{text}"
+
+
+def test_linked_paragraphs_of_an_article_stay():
+    text = "It is the story of a man who had to be in the house for a day."
+    assert main_text(f"<article><p>{text}</p><p><a href=/x>{text}</a></p><p><a href=/y>More</a></p></article>") == f"{text}\n{text}\nMore"
+
+
+def test_short_blocks_follow_the_nearest_decided_one():
+    good, bad = "It is the story of a man who had to be in the house for a day.", "<a href=/x>Link to a page</a>"
+    page = f"<p>{bad}</p><p>one</p><p>two</p><p>three</p><p>{good}</p><p>four</p><p>{bad}</p><p>five</p>"
+    assert main_text(page) == f"two\nthree\n{good}\nfour"
+    assert main_text("<ul>" + "<li>short item</li>" * 100_000 + "</ul>") == ""
+
+
 @pytest.mark.parametrize("frame", [
     "<main class='content with-sidebar'>{}</main>", "<div class='layout has-sidebar'>{}</div>", "<div class='sidebar-right'>{}</div>",
     "<article class='post category-social tag-search'>{}</article>", "<div id=page class=sidebar><article class=promo>{}</article></div>",
