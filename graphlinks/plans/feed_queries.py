@@ -23,6 +23,7 @@ from graphlinks.operators.scores import score_candidates
 from graphlinks.plans.forecast import Period, forecast_job
 from graphlinks.plans.graph_queries import DEFAULT_SEED, edges_of, graph_of
 from graphlinks.runtime import materialize, scratch_path
+from graphlinks.sources.edge_table import edge_state, edge_table, merge_into_stored_edges, stored_edges
 from graphlinks.sources.tables import collab_events, pair_requests
 
 
@@ -35,18 +36,18 @@ def event_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.event_dedup(collab_events(spark, base_dir))
 
 
-def edge_upsert_from_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The edge table after applying the latest feed change of every pair.
+def edge_upsert_from_events(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """The stored edge table after merging the latest feed change of every pair.
 
-    The merged table is written (replacing the previous version) and read
-    back; merging the same feed again yields the same table.
+    Give the ``table_path`` of an earlier call to merge into that table: only the parts
+    that the feed changes are rewritten, and the same feed again rewrites none.  Without
+    a path, or where no table is yet, one is started from the edge list.
     """
-    changes = ev.valid_changes(collab_events(spark, base_dir))
-    latest = ev.latest_change_per_pair(changes)
-    merged = ev.merge_edge_changes(edges_of(spark, base_dir), latest)
-    path = scratch_path(spark, "edge_upsert_from_events")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(merged.schema).parquet(path)
+    table = edge_table(table_path or scratch_path(spark, "edge_table"))
+    if not table.versions(spark):
+        table.start(edge_state(edges_of(spark, base_dir)))
+    merge_into_stored_edges(table, ev.valid_changes(collab_events(spark, base_dir)))
+    return stored_edges(spark, table)
 
 
 def edge_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 All jobs read a file stream with a declared schema and write each micro-batch
 through ``foreachBatch``.  Results that only grow go to ``<table>/batch_id=<n>``;
-tables that change are merged per micro-batch into ``<table>/version=<n>``, from
-the version before.  Writing a batch overwrites exactly its own folder, so
+tables that change are stored in parts, of which a micro-batch rewrites those that
+it touches.  Writing a batch overwrites exactly its own folder, so
 a micro-batch replayed after a failure writes the same rows again instead of
 applying them twice.
 
@@ -23,9 +23,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from graphlinks.functions.expressions import DST, SRC, high, low, normalized_op, valid_pair
-from graphlinks.operators.events import latest_change_per_pair, latest_type, valid_changes
+from graphlinks.operators.events import valid_changes
 from graphlinks.operators.graph import node_degrees
 from graphlinks.operators.requests import score_each_request
+from graphlinks.sources.edge_table import edge_state, edge_table, merge_into_stored_edges, stored_edges
+from graphlinks.sources.stored_table import StoredTable, names_in
 from graphlinks.sources.tables import EVENT_SCHEMA, REQUEST_SCHEMA
 
 
@@ -108,17 +110,10 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str, schema) ->
     return read_stream(spark, base_dir, schema, file_glob=name)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """All batch folders of a table, with ``batch_id``; empty if none was written."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
-    if not path_exists(spark, table):
+    if not names_in(spark, table):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(table)
 
@@ -182,76 +177,43 @@ def daily_new_links(events_stream: DataFrame, paths: StreamPaths) -> DataFrame:
 # Edge upserts and degree maintenance
 
 
-EDGE_STATE = T.StructType(
-    [
-        T.StructField(SRC, T.LongType()),
-        T.StructField(DST, T.LongType()),
-        T.StructField("latest", latest_type()),
-        T.StructField("was_edge", T.BooleanType()),
-    ]
-)
 DEGREE_SCHEMA = T.StructType([T.StructField("node", T.LongType()), T.StructField("degree", T.LongType())])
 
 
-def last_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    """The newest ``version=<n>`` folder of a table, older than ``before`` if given."""
-    if not path_exists(spark, table):
-        return None
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [entry.getPath().getName() for entry in fs.listStatus(path)]
-    numbers = [int(n.removeprefix("version=")) for n in names if n.startswith("version=")]
-    older = [n for n in numbers if before is None or n < before]
-    return f"{table}/version={max(older)}" if older else None
+def degree_table(path: str) -> StoredTable:
+    """Stored ``node, degree``; nodes that lost all edges stay with degree 0."""
+    return StoredTable(path, DEGREE_SCHEMA, ("node",))
 
 
-def edge_state(edges: DataFrame) -> DataFrame:
-    """Edges that no change has touched yet, in the form of the merged table."""
-    untouched = F.struct(F.lit(None).cast("timestamp"), F.lit(None).cast("long"), F.lit(True)).cast(latest_type())
-    return edges.select(SRC, DST, untouched.alias("latest"), F.lit(True).alias("was_edge"))
+def edge_merger(edges: StoredTable, degrees: StoredTable | None = None) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink: merge a batch's changes into the stored edges.
 
-
-def edge_merger(table: str, base_edges: DataFrame, degrees: str | None = None) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink: merge a batch's changes into the edge table.
-
-    Batch ``n`` reads the newest version before ``n`` and writes version ``n``, so a
-    batch replayed after a failure starts from the same table and gives the same
-    result.  A row keeps the latest change of its pair, also for removed edges, so
-    a late older change never wins.  With ``degrees``, the degree table is
-    kept in step from the edges that appeared or went.
+    Batch ``n`` reads what the batches before it left and writes version ``n``, so a
+    batch replayed after a failure gives the same result.  With ``degrees``, the degree
+    table is kept in step from the edges that appeared or went.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = last_version(spark, table, batch_id)
-        current = spark.read.schema(EDGE_STATE).parquet(before) if before else edge_state(base_edges)
-        changes = latest_change_per_pair(batch).select(SRC, DST, "latest", F.lit(None).cast("boolean").alias("edge"))
-        known = current.select(SRC, DST, "latest", F.col("latest.adds").alias("edge"))
-        merged = known.unionByName(changes).groupBy(SRC, DST).agg(
-            F.max("latest").alias("latest"), F.coalesce(F.max("edge"), F.lit(False)).alias("was_edge")
-        )
-        version = f"{table}/version={batch_id}"
-        merged.write.mode("overwrite").parquet(version)
+        merge_into_stored_edges(edges, batch, batch_id)
         if degrees:
-            flipped = spark.read.schema(EDGE_STATE).parquet(version).where(F.col("latest.adds") != F.col("was_edge"))
+            flipped = edges.read_version(spark, batch_id).where(F.col("latest.adds") != F.col("was_edge"))
             change = F.when(F.col("latest.adds"), 1).otherwise(-1).cast("long").alias("degree")
             deltas = flipped.select(F.explode(F.array(SRC, DST)).alias("node"), change)
-            old = last_version(spark, degrees, batch_id)
-            known_degrees = spark.read.schema(DEGREE_SCHEMA).parquet(old) if old else node_degrees(base_edges).select("node", "degree")
-            updated = known_degrees.unionByName(deltas).groupBy("node").agg(F.sum("degree").alias("degree"))
-            updated.where("degree > 0").write.mode("overwrite").parquet(f"{degrees}/version={batch_id}")
+            touched = degrees.touched(deltas)
+            if touched:
+                known = degrees.read(spark, before=batch_id, only=touched)
+                degrees.write(known.unionByName(deltas).groupBy("node").agg(F.sum("degree").alias("degree")), batch_id)
 
     return merge
 
 
 def upsert_edges(events_stream: DataFrame, base_edges: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Stream the feed into the edge table, merged per micro-batch; return the edges."""
-    run_until_caught_up(valid_changes(events_stream), paths, edge_merger(paths.table, base_edges), output_mode="append")
-    spark = events_stream.sparkSession
-    newest = last_version(spark, paths.table)
-    if newest is None:
-        return base_edges.select(SRC, DST)
-    return spark.read.schema(EDGE_STATE).parquet(newest).where("latest.adds").select(SRC, DST)
+    """Stream the feed into the stored edge table, merged per micro-batch; return the edges."""
+    edges = edge_table(paths.table)
+    edges.start(edge_state(base_edges))
+    run_until_caught_up(valid_changes(events_stream), paths, edge_merger(edges), output_mode="append")
+    return stored_edges(events_stream.sparkSession, edges)
 
 
 def maintain_degrees(events_stream: DataFrame, base_edges: DataFrame, folder: str) -> DataFrame:
@@ -261,13 +223,12 @@ def maintain_degrees(events_stream: DataFrame, base_edges: DataFrame, folder: st
     available events.
     """
     folder = folder.rstrip("/")
-    paths, degrees = StreamPaths.under(folder), f"{folder}/degrees"
-    run_until_caught_up(
-        valid_changes(events_stream), paths, edge_merger(paths.table, base_edges, degrees), output_mode="append"
-    )
-    spark = events_stream.sparkSession
-    newest = last_version(spark, degrees)
-    return spark.read.schema(DEGREE_SCHEMA).parquet(newest) if newest else node_degrees(base_edges).select("node", "degree")
+    paths = StreamPaths.under(folder)
+    edges, degrees = edge_table(paths.table), degree_table(f"{folder}/degrees")
+    edges.start(edge_state(base_edges))
+    degrees.start(node_degrees(base_edges).select("node", "degree"))
+    run_until_caught_up(valid_changes(events_stream), paths, edge_merger(edges, degrees), output_mode="append")
+    return degrees.read(events_stream.sparkSession).where("degree > 0")
 
 
 # Request scoring against a static graph
