@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from graphlinks.operators.backtest import measure_backtest
+from graphlinks.operators.components import connected_components
 from graphlinks.operators.scores import AA, CN, JC, ND, PA, RA, score_candidates
 from graphlinks.plans import feed_queries, graph_queries
 
@@ -55,3 +58,17 @@ def test_backtest_without_missing_links(spark):
 def test_backtest_of_the_feed(spark, small_dir):
     rows = feed_queries.measure_backtest(spark, small_dir).collect()
     assert len(rows) == 6 and len({(r["missing_links"], r["future_links"]) for r in rows}) == 1
+
+
+def test_components_of_chains_cycles_and_lonely_nodes(spark):
+    nodes = list(range(40))
+    random.Random(5).shuffle(nodes)
+    chain = list(zip(nodes[:25], nodes[1:26], strict=True))
+    cycle = list(zip(nodes[26:34], nodes[27:34] + nodes[26:27], strict=True))
+    edges = chain + cycle + cycle[:3] + [(nodes[34], nodes[34]), (nodes[0], nodes[0]), (None, nodes[35]), (nodes[36], None)]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b")
+    expected = {n: min(part) for part in (nodes[:26], nodes[26:34], nodes[34:35]) for n in part}
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected.items())
+    again = connected_components(found, "node", "component")
+    assert sorted(tuple(r) for r in again.collect()) == sorted(expected.items())
+    assert connected_components(found.limit(0), "node", "component").count() == 0
