@@ -155,23 +155,20 @@ def deal_pivots(pairs_with_degrees: DataFrame, rows_per_cell: int = DEFAULT_PATH
     return pivots.join(split, "pivot", "left").select(SRC, DST, "pivot", "other", cell.alias("cell")), named
 
 
-def shared_neighbor_rows(
+def neighbors_of_pivots(
     pairs_with_degrees: DataFrame, edges: DataFrame, degrees: DataFrame, rows_per_cell: int = DEFAULT_PATHS_PER_CELL
 ) -> DataFrame:
-    """``source_node, destination_node, via_node, via_degree`` per shared neighbor.
+    """``source_node, destination_node, other, via_node, via_degree``: each pair with the
+    neighbors of its endpoint of lower degree; ``other`` is the opposite endpoint.
 
-    ``pairs_with_degrees`` holds distinct pairs with ``du`` and ``dv``.  The
-    neighbors of the endpoint of lower degree are expanded (the cheaper side),
-    then kept only if they are adjacent to the other endpoint (a semi join on
-    the edge pair).  A hub paired with many small authors therefore never has
-    its own neighbor list expanded, and only neighbors of expanded endpoints move.
+    A hub paired with many small authors never has its own neighbor list expanded, and
+    only neighbors of expanded endpoints move.
     """
     dealt, named = deal_pivots(pairs_with_degrees, rows_per_cell)
-    sym = symmetric_edges(edges)
     # The neighbor's degree is attached to the (edge-sized) neighbor relation
     # before the expansion, not to the (much larger) expanded rows after it.
     around = (
-        sym.select(F.col(SRC).alias("pivot"), F.col(DST).alias("via_node"))
+        symmetric_edges(edges).select(F.col(SRC).alias("pivot"), F.col(DST).alias("via_node"))
         .join(named, "pivot")
         .join(degree_lookup(degrees, "via_node", "via_degree"), "via_node")
         .select("pivot", "via_node", "via_degree", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"))
@@ -179,7 +176,21 @@ def shared_neighbor_rows(
     n = fan_out_partitions(pairs_with_degrees)
     keys = ["pivot", "cell"]
     expanded = dealt.repartition(n, *keys).join(around.repartition(n, *keys), keys)
-    adjacent = sym.select(F.col(SRC).alias("via_node"), F.col(DST).alias("other"))
+    return expanded.select(SRC, DST, "other", "via_node", "via_degree")
+
+
+def shared_neighbor_rows(
+    pairs_with_degrees: DataFrame, edges: DataFrame, degrees: DataFrame, rows_per_cell: int = DEFAULT_PATHS_PER_CELL
+) -> DataFrame:
+    """``source_node, destination_node, via_node, via_degree`` per shared neighbor.
+
+    ``pairs_with_degrees`` holds distinct pairs with ``du`` and ``dv``.  The
+    neighbors of the endpoint of lower degree are expanded (the cheaper side),
+    then kept only if they are adjacent to the other endpoint (a semi join on
+    the edge pair).
+    """
+    expanded = neighbors_of_pivots(pairs_with_degrees, edges, degrees, rows_per_cell)
+    adjacent = symmetric_edges(edges).select(F.col(SRC).alias("via_node"), F.col(DST).alias("other"))
     shared = expanded.join(adjacent, ["via_node", "other"], "left_semi")
     return shared.select(SRC, DST, "via_node", "via_degree")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlinks.functions.expressions import DST, SRC
-from graphlinks.operators import backtest
+from graphlinks.operators import backtest, distant
 from graphlinks.operators import events as ev
 from graphlinks.operators import proximity as prox
 from graphlinks.operators import request_history
@@ -125,6 +125,11 @@ def score_given_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return rq.score_requested_pairs(pair_requests(spark, base_dir), *graph_of(spark, base_dir))
 
 
+def distant_pair_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requested pairs without a shared co-author, scored by the chains of three collaborations between them."""
+    return distant.distant_pair_scores(pair_requests(spark, base_dir), *graph_of(spark, base_dir))
+
+
 def requested_author_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """For every author who is the source of a scoring request, the k best
     not-yet co-authors two steps away by Adamic-Adar.

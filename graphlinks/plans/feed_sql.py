@@ -77,6 +77,22 @@ JOIN deg dv ON dv.node = p.v
 LEFT JOIN shared sh ON sh.u = p.u AND sh.v = p.v
 """
 
+DISTANT_PAIRS = """distant AS (
+  SELECT * FROM pairs p
+  WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.a = p.u AND s.b = p.v)
+    AND NOT EXISTS (SELECT 1 FROM s s1 JOIN s s2 ON s2.a = s1.b WHERE s1.a = p.u AND s2.b = p.v)
+)"""
+
+DISTANT_PAIR_SCORES_SQL = with_ctes(GRAPH, SYMMETRIC, DEGREES, SCORABLE, REQUESTED_PAIRS, DISTANT_PAIRS) + """
+SELECT p.u AS source_node, p.v AS destination_node, CAST(p.requests AS BIGINT) AS requests,
+       count(dx.degree) AS three_step_paths,
+       coalesce(sum(1 / sqrt(CAST(dw.degree * dx.degree AS DOUBLE))), 0) AS path_score
+FROM distant p
+LEFT JOIN (s s1 JOIN s s2 ON s2.a = s1.b JOIN s s3 ON s3.a = s2.b JOIN deg dw ON dw.node = s1.b JOIN deg dx ON dx.node = s2.b)
+  ON s1.a = p.u AND s3.b = p.v
+GROUP BY p.u, p.v, p.requests
+"""
+
 FIRST_ARRIVALS = """firsts AS (
   SELECT event_id, source_node, destination_node, paper_key, op, event_time, ingest_time FROM (
     SELECT *, row_number() OVER (

@@ -51,6 +51,7 @@ CASES = {
     "pair_neighborhoods": (fq.pair_neighborhoods, fs.PAIR_NEIGHBORHOODS_SQL),
     "common_neighbor_rows": (fq.common_neighbor_rows, fs.COMMON_NEIGHBOR_ROWS_SQL),
     "score_given_pairs": (fq.score_given_pairs, fs.SCORE_GIVEN_PAIRS_SQL),
+    "distant_pair_scores": (fq.distant_pair_scores, fs.DISTANT_PAIR_SCORES_SQL),
     "requested_author_recommendations": (fq.requested_author_recommendations, gs.REQUESTED_AUTHOR_RECOMMENDATIONS_SQL),
     "event_dedup": (fq.event_dedup, fs.EVENT_DEDUP_SQL),
     "edge_upsert_from_events": (fq.edge_upsert_from_events, fs.EDGE_UPSERT_FROM_EVENTS_SQL),
