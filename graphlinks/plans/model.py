@@ -44,9 +44,13 @@ def hash_features(features: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
     return feature_hasher(width).transform(features)
 
 
+def normalizer(p: float = 2.0) -> Normalizer:
+    return Normalizer(inputCol="features", outputCol="norm_features", p=p)
+
+
 def normalize_features(df: DataFrame, p: float = 2.0) -> DataFrame:
     """Add ``norm_features``: ``features`` scaled per row to unit p-norm."""
-    return Normalizer(inputCol="features", outputCol="norm_features", p=p).transform(df)
+    return normalizer(p).transform(df)
 
 
 def split_side(seed: int = 42, train_fraction: float = 0.8) -> F.Column:
@@ -71,8 +75,7 @@ def link_classifier(
         seed=seed,
         featureSubsetStrategy="all",
     )
-    normalizer = Normalizer(inputCol="features", outputCol="norm_features", p=2.0)
-    return Pipeline(stages=[feature_hasher(width), normalizer, forest])
+    return Pipeline(stages=[feature_hasher(width), normalizer(), forest])
 
 
 def train_link_classifier(

@@ -92,3 +92,15 @@ def test_stored_model_predicts_like_a_new_one(spark, small_dir, tmp_out):
     assert model_queries.train_link_classifier(spark, small_dir, model_path=path).first()["trees"] == 1
     stored = model_queries.predict_links(spark, small_dir, model_path=path)
     assert sorted(stored.collect()) == sorted(model_queries.predict_links(spark, small_dir).collect())
+
+
+def test_best_model_is_chosen_on_the_train_side_and_stored(spark, small_dir, tmp_out):
+    path = f"{tmp_out}/model"
+    rows = model_queries.link_model_selection(spark, small_dir, model_path=path).collect()
+    assert {(r["model"], r["normalized"]) for r in rows} == {(m, n) for m in ("forest", "boosted") for n in (True, False)}
+    (chosen,) = [r for r in rows if r["chosen"]]
+    assert chosen["cv_accuracy"] == max(r["cv_accuracy"] for r in rows)
+    assert [r["test_accuracy"] is None for r in rows] == [not r["chosen"] for r in rows]
+    predicted = model_queries.predict_links(spark, small_dir, model_path=path).collect()
+    assert chosen["test_accuracy"] == pytest.approx(sum(r["prediction"] == r["label"] for r in predicted) / len(predicted))
+    assert chosen["test_accuracy"] >= 0.7
