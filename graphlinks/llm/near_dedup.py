@@ -245,15 +245,21 @@ def in_buckets(buckets: DataFrame, search: Callable[[pa.Table, float], pa.Record
 
 def linked_classes(docs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """``(node, component)``: the class of every document that has a link."""
+
+    def joined(classes: DataFrame, links: DataFrame) -> DataFrame:
+        known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        return materialize(connected_components(known.unionByName(links), "a", "b"))
+
     close = materialize(verified_links(docs, materialize(likely(candidate_links(sketches), sketches, similarity)), similarity))
-    buckets = open_buckets(sketches, materialize(connected_components(close, "a", "b")))
+    classes = materialize(connected_components(close, "a", "b"))
+    buckets = open_buckets(sketches, classes)
     partners = materialize(in_buckets(buckets, best_partners, similarity, "a long, b long").distinct())
-    close = close.unionByName(materialize(verified_links(docs, partners, similarity)))
-    buckets = open_buckets(sketches, materialize(connected_components(close, "a", "b")))
+    classes = joined(classes, materialize(verified_links(docs, partners, similarity)))
+    buckets = open_buckets(sketches, classes)
     open_ids = materialize(in_buckets(buckets, undecided, similarity, "band int, key long, doc_id long").distinct())
     # A part needs all members that any part found undecided.
     members = buckets.join(open_ids, ["band", "key", "doc_id"], "left_semi").join(shingled(docs, open_ids), "doc_id")
-    return materialize(connected_components(close.unionByName(materialize(in_buckets(members, joining_links, similarity, "a long, b long"))), "a", "b"))
+    return joined(classes, materialize(in_buckets(members, joining_links, similarity, "a long, b long")))
 
 
 def likely(links: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
