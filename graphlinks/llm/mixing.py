@@ -143,7 +143,8 @@ def mix_to_targets(
     totals = every_class.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = materialize(source_targets(totals, weights, share, cap))
     classes = every_class.where("size > 0")
-    copies = whole_copies(materialize(tilt_rates(classes, targets, cap)), cap)
+    blank = every_class.where("size = 0").withColumn("copies", F.col("n"))
+    copies = whole_copies(materialize(tilt_rates(classes, targets, cap)), cap).unionByName(blank)
 
     def by_source(left: DataFrame, right: DataFrame, *also: str) -> DataFrame:
         right = right.withColumnsRenamed({c: f"_{c}" for c in ("source", *also)})
@@ -154,16 +155,16 @@ def mix_to_targets(
 
     # A size class may hold a third of all documents: it is ranked in slices of
     # the hash order, and each slice learns how many rows come before it.
-    slices = F.ceil(F.coalesce("n", F.lit(1)) / RANKED_TOGETHER)
+    slices = F.ceil(F.col("n") / RANKED_TOGETHER)
     fraction = (F.xxhash64("doc_id") / F.lit(2.0**64)) + 0.5
     sliced = by_source(sized, copies, "size").withColumn("slice", F.floor(fraction * slices))
-    counts = sliced.where("copies is not null").groupBy("source", "size", "slice").agg(F.count("*").alias("in_slice"))
+    counts = sliced.groupBy("source", "size", "slice").agg(F.count("*").alias("in_slice"))
     up = W.partitionBy("source", "size").orderBy("slice").rowsBetween(W.unboundedPreceding, -1)
     before = counts.select("source", "size", "slice", F.coalesce(F.sum("in_slice").over(up), F.lit(0)).alias("before"))
     rank = F.row_number().over(W.partitionBy("source", "size", "slice").orderBy(F.xxhash64("doc_id"), "doc_id"))
     ranked = by_source(sliced.withColumn("rank", rank), before, "size", "slice")
     extra = F.when(F.col("before") + F.col("rank") <= F.pmod("copies", "n"), 1).otherwise(0)
-    whole = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("copies") / F.col("n")) + extra).cast("long")
+    whole = (F.floor(F.col("copies") / F.col("n")) + extra).cast("long")
     return by_source(ranked.select("doc_id", "source", "size", whole.alias("copies")), targets).select(
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )

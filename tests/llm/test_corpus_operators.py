@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from graphlinks.llm import near_dedup, sentence_dedup, substring_dedup
+from graphlinks.llm import mixing, near_dedup, sentence_dedup, substring_dedup
 from graphlinks.llm.decontaminate import contaminated, drop_contaminated
 from graphlinks.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from graphlinks.llm.html_text import main_text
@@ -312,3 +312,13 @@ def test_texts_in_unlearned_languages_are_rejected(spark, data_dir):
     clean = [t for t, w in zip(held_out, words, strict=True) if sum(map(str.__eq__, w, w[1:])) < 0.2 * len(w)]
     assert len(clean) > 0.8 * len(held_out)
     assert predict(clean, model)["rejected"].mean() < 0.01
+
+
+def test_blank_texts_are_ranked_in_slices_and_kept_once(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "RANKED_TOGETHER", 5)
+    rows = [(i, None if i % 3 else " \t", "web") for i in range(40)] + [(i, "one two three", s) for i in range(40, 60) for s in ("web", None)]
+    rows += [(99, "", "only blank")]
+    found = mix_to_targets(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    assert len(found) == len(rows)
+    assert (found[found["size"] == 0]["copies"] == 1).all() and (found[found["size"] == 0]["taken"] == 0).all()
+    assert found["taken"].sum() == 3 * 60
