@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators.graph import edge_endpoints, node_degrees, symmetric_edges
+from graphlinks.operators.paths import fan_out_partitions
 from graphlinks.operators.scores import JC, score_pairs
 
 HLL_LG_K = 14
@@ -80,9 +81,10 @@ def approx_candidate_pair_count(edges: DataFrame, lg_k: int = PAIR_HLL_LG_K) ->
 def minhash_signatures(edges: DataFrame, num_hashes: int, seed: int = 7) -> DataFrame:
     """``node, h0 .. h{n-1}``: the MinHash signature of every neighbor set.
 
-    All signature entries come from one partial-then-final aggregate.
+    Edge ends are shuffled before they are hashed: a partial signature of every node
+    in every task would take a hundred times their room.
     """
-    sym = symmetric_edges(edges)
+    sym = symmetric_edges(edges).repartition(fan_out_partitions(edges), SRC)
     return sym.groupBy(F.col(SRC).alias("node")).agg(
         *[F.min(F.xxhash64(F.lit(seed), F.lit(i), F.col(DST))).alias(f"h{i}") for i in range(num_hashes)]
     )
