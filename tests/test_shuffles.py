@@ -4,6 +4,7 @@ import pytest
 
 from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators.graph import simple_graph
+from graphlinks.operators.requests import pair_neighborhoods
 from graphlinks.operators.sketches import minhash_signatures
 
 
@@ -37,3 +38,15 @@ def graph_from(spark, pairs):
 def test_signatures_are_made_after_the_shuffle(spark, shuffled):
     edges = graph_from(spark, [(i, (i + 1) % 1000) for i in range(1000)])
     assert 0 < shuffled(minhash_signatures(edges, 128), "dataSize") < 1000 * 128 * 8 / 4
+
+
+def test_requests_carry_the_shorter_neighbor_list(spark, shuffled):
+    edges = graph_from(spark, [(0, i) for i in range(1, 501)])
+    requests = spark.createDataFrame([(i, 0, i) if i % 2 else (i, i, 0) for i in range(1, 501)], f"request_id long, {SRC} long, {DST} long")
+    found = pair_neighborhoods(requests, edges)
+    assert 0 < shuffled(found, "dataSize") < 500 * 500 * 8 / 4
+    rows = {r["request_id"]: r for r in found.collect()}
+    hub = list(range(1, 501))
+    assert len(rows) == 500 and all(
+        tuple(r)[1:] == ((0, i, hub, [0]) if i % 2 else (i, 0, [0], hub)) for i, r in rows.items()
+    )
