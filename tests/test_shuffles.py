@@ -3,8 +3,9 @@
 import pytest
 
 from graphlinks.functions.expressions import DST, SRC
-from graphlinks.operators.graph import simple_graph
+from graphlinks.operators.graph import node_degrees, simple_graph
 from graphlinks.operators.requests import pair_neighborhoods
+from graphlinks.operators.scores import score_candidates
 from graphlinks.operators.sketches import minhash_signatures
 
 
@@ -35,6 +36,12 @@ def graph_from(spark, pairs):
     return simple_graph(spark.createDataFrame(pairs, f"{SRC} long, {DST} long"))
 
 
+def test_candidates_shuffle_neighbor_lists_instead_of_paths(spark, shuffled):
+    edges = graph_from(spark, [(0, i) for i in range(1, 301)])
+    moved = shuffled(score_candidates(edges, node_degrees(edges)), "shuffleRecordsWritten")
+    assert 0 < moved < 300 * 299 / 2 / 5
+
+
 def test_signatures_are_made_after_the_shuffle(spark, shuffled):
     edges = graph_from(spark, [(i, (i + 1) % 1000) for i in range(1000)])
     assert 0 < shuffled(minhash_signatures(edges, 128), "dataSize") < 1000 * 128 * 8 / 4
