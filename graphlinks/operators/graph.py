@@ -117,7 +117,8 @@ def edge_validation_report(raw_edges: DataFrame, src: str = SRC, dst: str = DST)
 
 
 def triangles(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
-    """``source_node, via_node, destination_node``: every triple of pairwise adjacent nodes, once.
+    """``source_node, via_node, destination_node`` and their ``source_degree, via_degree,
+    destination_degree``: every triple of pairwise adjacent nodes, once.
 
     Each edge is oriented from its endpoint of lower ``(degree, id)`` rank to
     the higher one, and only wedges at a triangle's lowest-ranked corner are
@@ -135,10 +136,16 @@ def triangles(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
     oriented = ranked.select(
         F.when(forward, F.col(SRC)).otherwise(F.col(DST)).alias("via_node"),
         F.when(forward, F.col(DST)).otherwise(F.col(SRC)).alias("end_node"),
+        F.least("ds", "dd").alias("corner_degree"),
+        F.greatest("ds", "dd").alias("end_degree"),
     )
     out_degree = oriented.groupBy("via_node").agg(F.count(F.lit(1)).alias("via_degree"))
-    wedges = pair_neighbors(oriented.join(out_degree, "via_node"))
-    return wedges.join(edges, [SRC, DST], "left_semi").select(SRC, "via_node", DST)
+    wedges = pair_neighbors(
+        oriented.join(out_degree, "via_node"),
+        [F.col("end_degree").alias("source_degree"), F.col("corner_degree").alias("via_degree")],
+        [F.col("end_degree").alias("destination_degree")],
+    )
+    return wedges.join(edges, [SRC, DST], "left_semi").select(SRC, "via_node", DST, "source_degree", "via_degree", "destination_degree")
 
 
 def triangle_count(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
@@ -146,10 +153,12 @@ def triangle_count(edges: DataFrame, degrees: DataFrame | None = None) -> DataFr
     return triangles(edges, degrees).agg(F.count(F.lit(1)).cast("long").alias("triangles"))
 
 
-def triangle_edges(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
-    """The edges whose endpoints share a neighbor, found without walking every two-hop path."""
-    sides = F.array(*[F.struct(low(a, b).alias(SRC), high(a, b).alias(DST)) for a, b in ((SRC, DST), (SRC, "via_node"), (DST, "via_node"))])
-    return triangles(edges, degrees).select(F.inline(sides)).distinct()
+def triangle_sides(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
+    """``source_node, destination_node, via_degree``: each edge once per shared neighbor, with
+    that neighbor's degree, found without walking every two-hop path."""
+    corners = [(SRC, DST, "via_degree"), (SRC, "via_node", "destination_degree"), (DST, "via_node", "source_degree")]
+    sides = F.array(*[F.struct(low(a, b).alias(SRC), high(a, b).alias(DST), F.col(d).alias("via_degree")) for a, b, d in corners])
+    return triangles(edges, degrees).select(F.inline(sides))
 
 
 def clustering_coefficients(edges: DataFrame, degrees: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ and as many missing links: those with the smallest seeded hash, so the choice de
 on the seed and the pair ids alone.
 
 Missing links outnumber positives by far in large graphs, and each is found once per
-shared neighbor.  ``chosen_missing_links`` therefore drops paths by their pair's hash
+shared neighbor.  ``chosen_missing_sums`` therefore drops paths by their pair's hash
 as soon as they are formed.  Only pairs below a cut are shuffled, compared with the
 edges and stored.  The cut comes from the number of paths, which the degrees tell, and
 widens if too few pairs remain.
@@ -25,9 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlinks.functions.expressions import DST, SRC, seeded_hash
-from graphlinks.operators.graph import triangle_edges
-from graphlinks.operators.paths import DEFAULT_PATHS_PER_CELL, two_hop_pairs
-from graphlinks.operators.scores import FEATURES, score_pairs
+from graphlinks.operators.graph import triangle_sides
+from graphlinks.operators.paths import DEFAULT_PATHS_PER_CELL, path_rows
+from graphlinks.operators.scores import FEATURES, scored_sums, shared_sums
 from graphlinks.runtime import materialize
 
 HASH_BITS = 16
@@ -43,7 +43,7 @@ def missing_links(candidates: DataFrame) -> DataFrame:
 
 def positive_links(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
     """Edges whose endpoints share a neighbor, with ``label = 1``."""
-    return triangle_edges(edges, degrees).select(SRC, DST, F.lit(1).alias("label"))
+    return triangle_sides(edges, degrees).select(SRC, DST).distinct().select(SRC, DST, F.lit(1).alias("label"))
 
 
 def negative_hash(seed: int) -> Column:
@@ -80,7 +80,7 @@ def smallest_by_hash(df: DataFrame, k: int, hash_col: Column, exact_limit: int =
     return df.where(taken).unionByName(edge)
 
 
-def chosen_missing_links(
+def chosen_missing_sums(
     edges: DataFrame,
     degrees: DataFrame,
     k: int,
@@ -91,6 +91,7 @@ def chosen_missing_links(
 ) -> DataFrame:
     """The ``k`` missing links with the smallest seeded hash, or all if there are fewer.
 
+    Each comes with the ``shared_sums`` of its paths, since all paths of a pair have its hash.
     Pairs of ``taken`` are left out.  ``first_share`` sets how many paths the first cut
     lets through for each wanted pair; it changes the cost, never the result.
     """
@@ -100,10 +101,12 @@ def chosen_missing_links(
         known = known.unionByName(taken.select(SRC, DST))
     share = min(1.0, first_share * k / paths) if paths else 1.0
     while True:
-        pairs = two_hop_pairs(edges, paths_per_cell=paths_per_cell, degrees=degrees)
+        pairs = path_rows(edges, degrees, {"via": F.col("via_degree")}, with_end_degree=False, paths_per_cell=paths_per_cell).select(
+            SRC, DST, F.col("via").alias("via_degree")
+        )
         if share < 1:
             pairs = pairs.where(negative_hash(seed) < F.lit(int(share * 2**64) - 2**63))
-        found = materialize(pairs.distinct().join(known, [SRC, DST], "left_anti"))
+        found = materialize(pairs.groupBy(SRC, DST).agg(*shared_sums()).join(known, [SRC, DST], "left_anti"))
         n = found.count()
         if n >= k or share >= 1:
             return smallest_by_hash(found, k, negative_hash(seed))
@@ -111,16 +114,37 @@ def chosen_missing_links(
         share = min(1.0, max(2 * share, 1.2 * share * k / n if n else 1.0))
 
 
-def labeled_links(
+def chosen_missing_links(
+    edges: DataFrame,
+    degrees: DataFrame,
+    k: int,
+    seed: int = 42,
+    taken: DataFrame | None = None,
+    paths_per_cell: int = DEFAULT_PATHS_PER_CELL,
+    first_share: float = FIRST_SHARE,
+) -> DataFrame:
+    """The ``k`` missing links with the smallest seeded hash, or all if there are fewer."""
+    return chosen_missing_sums(edges, degrees, k, seed, taken, paths_per_cell, first_share).select(SRC, DST)
+
+
+def labeled_sums(
     edges: DataFrame, degrees: DataFrame, seed: int = 42, paths_per_cell: int = DEFAULT_PATHS_PER_CELL
 ) -> DataFrame:
-    """All positives plus the balanced negatives: the pairs the job scores.
+    """All positives plus the balanced negatives with their ``label`` and ``shared_sums``.
 
-    Rows = P + min(P, M); every pair appears once, with one label.
+    Rows = P + min(P, M); every pair appears once, with one label.  The triangles and
+    paths that find a pair also tell its shared neighbors.
     """
-    positives = materialize(positive_links(edges, degrees))
-    negatives = chosen_missing_links(edges, degrees, positives.count(), seed, paths_per_cell=paths_per_cell)
-    return positives.unionByName(negatives.select(SRC, DST, F.lit(0).alias("label")))
+    positives = materialize(triangle_sides(edges, degrees).groupBy(SRC, DST).agg(*shared_sums()))
+    negatives = chosen_missing_sums(edges, degrees, positives.count(), seed, paths_per_cell=paths_per_cell)
+    return positives.withColumn("label", F.lit(1)).unionByName(negatives.withColumn("label", F.lit(0)))
+
+
+def labeled_links(
+    edges: DataFrame, degrees: DataFrame, seed: int = 42, paths_per_cell: int = DEFAULT_PATHS_PER_CELL
+) -> DataFrame:
+    """All positives plus the balanced negatives: the pairs the job scores."""
+    return labeled_sums(edges, degrees, seed, paths_per_cell).select(SRC, DST, "label")
 
 
 def balanced_negatives(edges: DataFrame, degrees: DataFrame, seed: int = 42) -> DataFrame:
@@ -129,7 +153,6 @@ def balanced_negatives(edges: DataFrame, degrees: DataFrame, seed: int = 42) ->
     return chosen.select(SRC, DST, F.lit(0).alias("label"))
 
 
-def with_features(labeled: DataFrame, edges: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Labeled pairs with their seven features, scoring only these pairs."""
-    scored = score_pairs(labeled, edges, degrees, keep=["label"])
-    return scored.select(SRC, DST, *FEATURES, F.col("label").cast("int").alias("label"))
+def with_features(labeled: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The pairs of ``labeled_sums`` with their seven features."""
+    return scored_sums(labeled, degrees, ["label"]).select(SRC, DST, *FEATURES, "label")

@@ -77,19 +77,10 @@ def score_candidates(
     Columns: source_node, destination_node, the seven features, label.
     """
     degrees = node_degrees(edges) if degrees is None else degrees
-    paths = gathered_paths(edges, degrees, paths_per_cell).withColumns({
-        "is_edge": F.col("via_degree").isNull().cast("int"),
-        "aa_term": adamic_weight_units("via_degree"),
-        "ra_term": resource_weight_units("via_degree"),
-    })
     grouped = (
-        paths.groupBy("part", "end_node", "other_node", "end_degree", "other_degree")
-        .agg(
-            F.count("via_degree").alias("cn"),
-            F.sum("aa_term").alias("aa"),
-            F.sum("ra_term").alias("ra"),
-            F.max("is_edge").alias("label"),
-        )
+        gathered_paths(edges, degrees, paths_per_cell)
+        .groupBy("part", "end_node", "other_node", "end_degree", "other_degree")
+        .agg(*shared_sums(), F.max(F.col("via_degree").isNull().cast("int")).alias("label"))
         .where(F.col("cn") > 0)
     )
     in_order = F.col("end_node") < F.col("other_node")
@@ -108,6 +99,21 @@ def score_candidates(
     )
 
 
+def shared_sums() -> list[Column]:
+    """Aggregates over a pair's shared neighbors (``via_degree``) from which all measures follow."""
+    return [
+        F.count("via_degree").alias("cn"),
+        F.sum(adamic_weight_units("via_degree")).alias("aa"),
+        F.sum(resource_weight_units("via_degree")).alias("ra"),
+    ]
+
+
+def scored_sums(pairs: DataFrame, degrees: DataFrame, keep: list[str]) -> DataFrame:
+    """The seven features of pairs that hold their ``shared_sums``; ``keep`` lists more columns to carry through."""
+    known = attach_degrees(pairs, degrees)
+    return known.select(SRC, DST, *_score_columns(F.col("cn"), F.col("du"), F.col("dv"), F.col("aa"), F.col("ra")), *keep)
+
+
 def attach_degrees(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
     """Add ``du`` and ``dv``; pairs with an endpoint outside the graph drop out."""
     return pairs.join(degree_lookup(degrees, SRC, "du"), SRC).join(

@@ -183,7 +183,7 @@ def labeled_links(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED)
 def labeled_feature_table(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Labeled pairs with features; only the labeled pairs are scored."""
     edges, degrees = graph_of(spark, base_dir)
-    return labels.with_features(labels.labeled_links(edges, degrees, seed), edges, degrees)
+    return labels.with_features(labels.labeled_sums(edges, degrees, seed), degrees)
 
 
 def link_features(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

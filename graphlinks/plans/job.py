@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators.graph import node_degrees, simple_graph
-from graphlinks.operators.labels import labeled_links, with_features
+from graphlinks.operators.labels import labeled_sums, with_features
 from graphlinks.operators.paths import DEFAULT_PATHS_PER_CELL
 from graphlinks.operators.ranking import top_links
 from graphlinks.operators.scores import AA, CN, JC, ND, PA, RA
@@ -89,7 +89,7 @@ def labeled_features(
     """
     edges = materialize(simple_graph(raw_edges))
     degrees = materialize(node_degrees(edges))
-    features = with_features(labeled_links(edges, degrees, seed, paths_per_cell), edges, degrees)
+    features = with_features(labeled_sums(edges, degrees, seed, paths_per_cell), degrees)
     labeled = materialize(train_test_split(features, seed, train_fraction))
     return edges, degrees, labeled
 

@@ -4,6 +4,7 @@ import pytest
 
 from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators.graph import node_degrees, simple_graph
+from graphlinks.operators.labels import labeled_sums, with_features
 from graphlinks.operators.requests import pair_neighborhoods
 from graphlinks.operators.scores import score_candidates
 from graphlinks.operators.sketches import minhash_signatures
@@ -57,3 +58,13 @@ def test_requests_carry_the_shorter_neighbor_list(spark, shuffled):
     assert len(rows) == 500 and all(
         tuple(r)[1:] == ((0, i, hub, [0]) if i % 2 else (i, 0, [0], hub)) for i, r in rows.items()
     )
+
+
+def test_labeled_pairs_are_scored_without_another_walk(spark, shuffled):
+    edges = graph_from(spark, [(i, j) for i in range(60) for j in range(i)] + [(59, 60)])
+    degrees = node_degrees(edges)
+    features = with_features(labeled_sums(edges, degrees), degrees)
+    assert 0 < shuffled(features, "shuffleRecordsWritten") < 1770 * 58 / 5
+    every = {tuple(r) for r in score_candidates(edges, degrees).select(features.columns).collect()}
+    rows = {tuple(r) for r in features.collect()}
+    assert len(rows) == 1770 + 59 and rows == every
