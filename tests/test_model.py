@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators.scores import FEATURES
 from graphlinks.plans import model as m
-from graphlinks.plans import model_queries
+from graphlinks.plans import model_queries, model_selection
 
 
 def feature_rows(spark, n=400, seed=0):
@@ -104,3 +104,16 @@ def test_best_model_is_chosen_on_the_train_side_and_stored(spark, small_dir, tmp
     predicted = model_queries.predict_links(spark, small_dir, model_path=path).collect()
     assert chosen["test_accuracy"] == pytest.approx(sum(r["prediction"] == r["label"] for r in predicted) / len(predicted))
     assert chosen["test_accuracy"] >= 0.7
+
+
+def test_folds_read_stored_rows(spark, tmp_out, monkeypatch):
+    seen = []
+
+    def stop(search, train):
+        seen.append(train.is_cached)
+        raise InterruptedError
+
+    monkeypatch.setattr(model_selection.CrossValidator, "fit", stop)
+    with pytest.raises(InterruptedError):
+        model_selection.select_link_model(m.train_test_split(feature_rows(spark, 30)), f"{tmp_out}/model")
+    assert seen == [True]
