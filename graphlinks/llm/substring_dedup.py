@@ -9,7 +9,7 @@ times over.  Prefix-free parsing avoids that:
   ``WINDOW`` bytes holds its own trigger.  The strings that share a trigger form a
   phrase, which overlaps the next one by ``WINDOW - 1`` bytes.
 * Triggers that occur in one document only are dropped: nothing in their phrases
-  repeats.  A bitmap of fixed size marks the others.
+  repeats.  A bitmap, which grows with the texts, marks the others.
 * The parse says which documents hold a phrase.  All but the first lose it whole.
 * The dictionary holds each phrase once.  Where several phrases share a trigger,
   the sorted suffixes of these phrases show which strings they have in common.
@@ -38,8 +38,8 @@ from graphlinks.runtime import materialize
 WINDOW = 50
 #: Bytes under the rolling hash.  A window has WINDOW - TRIGGER + 1 = 31 of them, fewer than the bits of a long.
 TRIGGER = 20
-#: Positions of the trigger filter (16 MiB when packed).
-TRIGGER_BITS = 1 << 27
+#: Least and most positions of the trigger filter (16 and 128 MiB when packed).
+TRIGGER_BITS, MOST_TRIGGER_BITS = 1 << 27, 1 << 30
 #: Phrases of one trigger that are sorted together.
 SORTED_TOGETHER = 10_000
 #: Bytes parsed at once.
@@ -109,7 +109,7 @@ def shared_phrases(marked: Callable[[], np.ndarray]) -> Callable[[Iterator[pd.Da
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 data, own = _encoded(text), {}
                 for triggers, starts, ends in phrases(data):
-                    at = triggers & np.uint64(TRIGGER_BITS - 1)
+                    at = triggers & np.uint64(8 * len(bits) - 1)
                     kept = np.flatnonzero(bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
                     for trigger, a, b in zip(triggers[kept].view(np.int64).tolist(), starts[kept].tolist(), ends[kept].tolist(), strict=True):
                         phrase = data[a : b + WINDOW - 1]
@@ -124,10 +124,15 @@ def shared_phrases(marked: Callable[[], np.ndarray]) -> Callable[[Iterator[pd.Da
 
 
 def repeated_triggers(docs: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with the triggers that several documents have."""
+    """A bitmap with the triggers that several documents have.
+
+    It has a position for every 8 bytes of text or more, so that few other triggers pass.
+    """
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    positions = max(TRIGGER_BITS, min(MOST_TRIGGER_BITS, 1 << (size // 8).bit_length()))
     repeated = docs.mapInPandas(trigger_keys, "trigger long").groupBy("trigger").count().where("count > 1")
-    marked = packed(repeated.select(F.pmod("trigger", F.lit(TRIGGER_BITS)).alias("position")).distinct())
-    bits = np.zeros(TRIGGER_BITS // 8, np.uint8)
+    marked = materialize(packed(repeated.select(F.pmod("trigger", F.lit(positions)).alias("position")).distinct()))
+    bits = np.zeros(positions // 8, np.uint8)
     for row in marked.toLocalIterator():
         at = row["bucket"] * BITMAP_BITS // 8
         bits[at : at + BITMAP_BITS // 8] = np.frombuffer(row["bits"], np.uint8)

@@ -147,6 +147,14 @@ def test_repeated_strings_match_brute_force(spark, monkeypatch, together):
     assert [found[i] for i in range(len(texts))] == without_long_strings(texts)
 
 
+def test_trigger_filter_grows_with_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "TRIGGER_BITS", 1 << 15)
+    # Made-up text of random letters, which the first two documents share.
+    shared, other = ("".join(map(chr, np.random.default_rng(seed).integers(97, 123, 300_000))) for seed in (1, 2))
+    bits = substring_dedup.repeated_triggers(docs(spark, [shared, shared, other]))
+    assert 0.05 < np.unpackbits(bits).mean() < 0.2
+
+
 def test_repeated_passages_go_from_later_documents(spark):
     passage = ". ".join(prose(600 + 8 * i, 8) for i in range(7)) + "."
     texts = [f"{prose(0, 9)}. {passage} {prose(20, 9)}.", f"{prose(50, 9)}. {passage} {prose(70, 9)}.", prose(90, 40)]
