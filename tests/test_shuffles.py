@@ -1,5 +1,7 @@
 """How much the operators move between tasks, as Spark counts it."""
 
+import time
+
 import pytest
 
 from graphlinks.functions.expressions import DST, SRC
@@ -8,6 +10,7 @@ from graphlinks.operators.labels import labeled_sums, with_features
 from graphlinks.operators.requests import pair_neighborhoods
 from graphlinks.operators.scores import score_candidates
 from graphlinks.operators.sketches import minhash_signatures
+from graphlinks.runtime import SHUFFLE_CLEANUP, materialize
 
 
 @pytest.fixture()
@@ -68,3 +71,19 @@ def test_labeled_pairs_are_scored_without_another_walk(spark, shuffled):
     every = {tuple(r) for r in score_candidates(edges, degrees).select(features.columns).collect()}
     rows = {tuple(r) for r in features.collect()}
     assert len(rows) == 1770 + 59 and rows == every
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files():
+        found = disk.getAllFiles()
+        return {name for i in range(found.size()) if (name := found.apply(i).getName()).startswith("shuffle_")}
+
+    before, setting = files(), spark.conf.get(SHUFFLE_CLEANUP)
+    counts = materialize(spark.range(100_000).selectExpr("id % 1000 as k").groupBy("k").count())
+    ends = time.time() + 20
+    while files() - before and time.time() < ends:
+        time.sleep(0.1)
+    assert not files() - before
+    assert counts.count() == 1000 and spark.conf.get(SHUFFLE_CLEANUP) == setting
