@@ -10,7 +10,7 @@ from graphlinks.operators.labels import labeled_sums, with_features
 from graphlinks.operators.requests import pair_neighborhoods
 from graphlinks.operators.scores import score_candidates
 from graphlinks.operators.sketches import minhash_signatures
-from graphlinks.runtime import SHUFFLE_CLEANUP, materialize
+from graphlinks.runtime import SHUFFLE_CLEANUP, materialize, scratch_path
 
 
 @pytest.fixture()
@@ -87,3 +87,9 @@ def test_stored_tables_leave_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not files() - before
     assert counts.count() == 1000 and spark.conf.get(SHUFFLE_CLEANUP) == setting
+
+
+def test_a_stored_table_can_take_the_place_of_another(spark):
+    path = scratch_path(spark, "turns")
+    assert materialize(spark.range(5), path).count() == 5
+    assert sorted(r[0] for r in materialize(spark.range(7, 9), path).collect()) == [7, 8]
