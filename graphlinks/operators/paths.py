@@ -22,10 +22,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphlinks.functions.expressions import DST, SRC
+from graphlinks.functions.expressions import DST, SRC, adamic_weight_units, resource_weight_units
 from graphlinks.operators.graph import node_degrees, symmetric_edges
 
 DEFAULT_PATHS_PER_CELL = 1 << 21
+#: Paths whose pairs one task adds up in memory.
+PATHS_PER_PART = 1 << 22
 
 
 def fan_out_partitions(df: DataFrame) -> int:
@@ -158,17 +160,28 @@ def two_hop_pairs(
     return pairs.unionByName(pairs.select(F.col(DST).alias(SRC), F.col(SRC).alias(DST)))
 
 
+def path_parts(degrees: DataFrame, paths_per_part: int = PATHS_PER_PART) -> int:
+    """Parts over which all two-hop paths are dealt, so that the pairs of one fit into a task's memory."""
+    paths = degrees.agg(F.sum(F.expr("degree * (degree - 1) div 2"))).first()[0] or 0
+    return max(fan_out_partitions(degrees), -(-paths // paths_per_part))
+
+
+def part_of(node: str, parts: int) -> F.Column:
+    return F.pmod(F.xxhash64(node), F.lit(parts)).cast("int")
+
+
 def gathered_paths(edges: DataFrame, degrees: DataFrame, paths_per_cell: int = DEFAULT_PATHS_PER_CELL) -> DataFrame:
-    """``part, via_degree, end_node, end_degree, other_node, other_degree``: one row per
+    """``part, via_degree, aa, ra, end_node, end_degree, other_node, other_degree``: one row per
     two-hop path, with all paths of a pair in the same partition and ``part``.
 
     A pair belongs to its endpoint of lower ``(degree, id)`` rank, the ``end_node``; so a
     hub is charged only with pairs of even busier nodes.  Paths are formed after the
     shuffle: a middle node sends its neighbor list once to every part that holds some of
-    its neighbors, however many these are.  Edges between nodes of degree 2 or more are
-    rows with a null ``via_degree``.
+    its neighbors, however many these are.  ``aa`` and ``ra`` are the middle node's terms,
+    computed once per list.  Edges between nodes of degree 2 or more are rows with a null
+    ``via_degree``.
     """
-    n = fan_out_partitions(edges)
+    n = path_parts(degrees)
     around = symmetric_edges(edges).select(F.col(SRC).alias("via_node"), F.col(DST).alias("end_node"))
     # A node's own row meets its neighbor list too, which gives its edges.
     own = degrees.select(F.col("node").alias("via_node"), F.col("node").alias("end_node"), F.col("degree").alias("end_degree"))
@@ -180,28 +193,36 @@ def gathered_paths(edges: DataFrame, degrees: DataFrame, paths_per_cell: int = D
         .join(degree_lookup(degrees, "via_node", "via_degree"), "via_node")
         .where("via_degree > 1")
     )
-    neighbor = F.struct(F.col("end_degree").alias("degree"), F.col("end_node").alias("node"))
+    neighbor = F.struct(F.col("end_degree").cast("int").alias("degree"), F.col("end_node").alias("node"))
     itself = F.col("end_node") == F.col("via_node")
-    ends = rows.groupBy(
-        "via_node",
-        F.when(~itself, F.col("via_degree")).alias("via_degree"),
-        F.pmod(F.xxhash64("end_node"), F.lit(n)).cast("int").alias("part"),
-    ).agg(F.collect_list(neighbor).alias("ends"))
-    # Long neighbor lists are cut, so that no row grows with its hub.
+    ends = rows.groupBy("via_node", F.when(~itself, F.col("via_degree")).alias("via_degree"), part_of("end_node", n).alias("part")).agg(
+        F.collect_list(neighbor).alias("ends"), F.min(neighbor).alias("lowest")
+    )
+    # Long neighbor lists are cut, so that no row grows with its hub.  The own row is left out
+    # inside the aggregate: a filter before it would shuffle the neighbor rows a second time.
     cell = F.pmod(F.xxhash64("end_node"), grid_side("via_degree", paths_per_cell)).alias("cell")
-    others = rows.where(~itself).groupBy("via_node", cell).agg(F.collect_list(neighbor).alias("others")).drop("cell")
-    above = F.filter("others", lambda other: other > F.array_min("ends"))
+    others = rows.groupBy("via_node", cell).agg(F.sort_array(F.collect_list(F.when(~itself, neighbor))).alias("others")).drop("cell")
+    above = F.filter("others", lambda other: other > F.col("lowest"))
+    listed = F.concat("ends", "others")
     sent = (
         ends.join(others, "via_node")
         .select("part", "via_degree", "ends", above.alias("others"))
         .where(F.size("others") > 0)
-        .select("part", "via_degree", *[F.col(f"{side}.{field}").alias(f"{side}_{field}") for side in ("ends", "others") for field in ("node", "degree")])
+        .select("part", "via_degree", F.size("ends").alias("n_ends"), listed["node"].alias("nodes"), listed["degree"].alias("node_degrees"))
+    )
+    n_ends = F.col("n_ends")
+    there = sent.repartitionById(n, "part").select(
+        "part",
+        "via_degree",
+        adamic_weight_units("via_degree").alias("aa"),
+        resource_weight_units("via_degree").alias("ra"),
+        *[F.slice(c, F.lit(1), n_ends).alias(f"ends_{c}") for c in ("nodes", "node_degrees")],
+        *[F.slice(c, n_ends + 1, F.size(c) - n_ends).alias(f"others_{c}") for c in ("nodes", "node_degrees")],
     )
-    there = sent.repartitionById(n, "part")
-    of_end = there.select("*", F.posexplode("ends_node").alias("i", "end_node")).withColumn("end_degree", F.col("ends_degree")[F.col("i")])
+    of_end = there.select("*", F.posexplode("ends_nodes").alias("i", "end_node")).withColumn("end_degree", F.col("ends_node_degrees")[F.col("i")])
     return (
-        of_end.select("*", F.posexplode("others_node").alias("j", "other_node"))
-        .withColumn("other_degree", F.col("others_degree")[F.col("j")])
+        of_end.select("*", F.posexplode("others_nodes").alias("j", "other_node"))
+        .withColumn("other_degree", F.col("others_node_degrees")[F.col("j")])
         .where("other_degree > end_degree or (other_degree = end_degree and other_node > end_node)")
-        .select("part", "via_degree", "end_node", "end_degree", "other_node", "other_degree")
+        .select("part", "via_degree", "aa", "ra", "end_node", "end_degree", "other_node", "other_degree")
     )

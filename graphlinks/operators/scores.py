@@ -80,7 +80,12 @@ def score_candidates(
     grouped = (
         gathered_paths(edges, degrees, paths_per_cell)
         .groupBy("part", "end_node", "other_node", "end_degree", "other_degree")
-        .agg(*shared_sums(), F.max(F.col("via_degree").isNull().cast("int")).alias("label"))
+        .agg(
+            F.count("via_degree").alias("cn"),
+            F.sum("aa").alias("aa"),
+            F.sum("ra").alias("ra"),
+            F.max(F.col("via_degree").isNull().cast("int")).alias("label"),
+        )
         .where(F.col("cn") > 0)
     )
     in_order = F.col("end_node") < F.col("other_node")

@@ -46,6 +46,21 @@ def test_candidates_shuffle_neighbor_lists_instead_of_paths(spark, shuffled):
     assert 0 < moved < 300 * 299 / 2 / 5
 
 
+def test_neighbors_are_shuffled_once_for_both_ends_of_a_path(spark, shuffled):
+    edges = materialize(graph_from(spark, [(i, (i + 1) % 1000) for i in range(1000)]))
+    degrees = materialize(node_degrees(edges))
+    moved = shuffled(score_candidates(edges, degrees), "shuffleRecordsWritten")
+    assert 0 < moved < 12_000
+
+
+def test_more_paths_are_dealt_over_more_parts(spark):
+    from graphlinks.operators.paths import path_parts
+
+    degrees = node_degrees(graph_from(spark, [(0, i) for i in range(1, 301)]))
+    assert path_parts(degrees, 1000) == 45
+    assert path_parts(degrees) == path_parts(degrees.limit(0)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_signatures_are_made_after_the_shuffle(spark, shuffled):
     edges = graph_from(spark, [(i, (i + 1) % 1000) for i in range(1000)])
     assert 0 < shuffled(minhash_signatures(edges, 128), "dataSize") < 1000 * 128 * 8 / 4
