@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from graphlinks.operators import backtest
 from graphlinks.operators.backtest import measure_backtest
 from graphlinks.operators.components import connected_components
 from graphlinks.operators.scores import AA, CN, JC, ND, PA, RA, score_candidates
@@ -55,6 +56,23 @@ def test_backtest_without_missing_links(spark):
     assert all(r["missing_links"] == r["future_links"] == 0 and r["auc"] is None for r in rows)
 
 
+def test_scored_links_are_counted_without_a_join(spark, monkeypatch):
+    edges = spark.createDataFrame([(i, j) for i in range(12) for j in range(i + 1, 12) if (i * j) % 5 == 1], EDGES)
+    scored = backtest.materialize(score_candidates(edges))
+    later = backtest.materialize(scored.where("label = 0 and (source_node + destination_node) % 3 = 0"))
+    expected = sorted(map(tuple, measure_backtest(scored, later.select("source_node", "destination_node")).collect()))
+    plans = []
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df)
+
+    materialize = backtest.materialize
+    monkeypatch.setattr(backtest, "materialize", stored)
+    assert sorted(map(tuple, measure_backtest(scored, later).collect())) == expected
+    assert expected[0][2] > 0 and len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_backtest_of_the_feed(spark, small_dir):
     rows = feed_queries.measure_backtest(spark, small_dir).collect()
     assert len(rows) == 6 and len({(r["missing_links"], r["future_links"]) for r in rows}) == 1
