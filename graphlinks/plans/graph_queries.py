@@ -15,6 +15,7 @@ from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators import graph, labels, ranking, sketches
 from graphlinks.operators.components import connected_components as components_of
 from graphlinks.operators.paths import path_rows
+from graphlinks.operators.recommend import recommendations_for
 from graphlinks.operators.scores import AA, CN, DU, FEATURES, JC, ND, PA, RA, score_candidates
 from graphlinks.runtime import materialize, scratch_path
 from graphlinks.sources.sinks import read_ranking, write_ranking
@@ -320,8 +321,8 @@ def top_missing_links_nd(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def per_author_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """For every author, the k best authors two steps away by Adamic-Adar."""
-    missing = candidates_of(spark, base_dir).where(F.col("label") == 0)
-    return ranking.per_node_top_k(missing, AA, k)
+    edges, degrees = graph_of(spark, base_dir)
+    return recommendations_for(degrees.select("node"), edges, degrees, k)
 
 
 # Sketches
