@@ -9,7 +9,7 @@ that canonical edge table (called ``edges`` below).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlinks.functions.expressions import DST, SRC, high, low, valid_pair
@@ -126,26 +126,20 @@ def triangles(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
     hubs -- which rank highest -- contribute few wedges; each wedge is closed
     with a semi join against the edge table.
     """
-    from graphlinks.operators.paths import degree_lookup, pair_neighbors
+    from graphlinks.operators.paths import edges_with_degrees, pair_neighbors
 
-    degrees = node_degrees(edges) if degrees is None else degrees
-    ranked = edges.join(degree_lookup(degrees, SRC, "ds"), SRC).join(
-        degree_lookup(degrees, DST, "dd"), DST
-    )
-    forward = (F.col("ds") < F.col("dd")) | ((F.col("ds") == F.col("dd")) & (F.col(SRC) < F.col(DST)))
+    ranked = edges_with_degrees(edges, degrees)
+    forward = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col(SRC) < F.col(DST)))
     oriented = ranked.select(
         F.when(forward, F.col(SRC)).otherwise(F.col(DST)).alias("via_node"),
         F.when(forward, F.col(DST)).otherwise(F.col(SRC)).alias("end_node"),
-        F.least("ds", "dd").alias("corner_degree"),
-        F.greatest("ds", "dd").alias("end_degree"),
+        F.least("du", "dv").alias("via_degree"),
+        F.greatest("du", "dv").alias("end_degree"),
     )
-    out_degree = oriented.groupBy("via_node").agg(F.count(F.lit(1)).alias("via_degree"))
-    wedges = pair_neighbors(
-        oriented.join(out_degree, "via_node"),
-        [F.col("end_degree").alias("source_degree"), F.col("corner_degree").alias("via_degree")],
-        [F.col("end_degree").alias("destination_degree")],
+    wedges = pair_neighbors(oriented)
+    return wedges.join(edges.select(SRC, DST), [SRC, DST], "left_semi").select(
+        SRC, "via_node", DST, "source_degree", "via_degree", "destination_degree"
     )
-    return wedges.join(edges, [SRC, DST], "left_semi").select(SRC, "via_node", DST, "source_degree", "via_degree", "destination_degree")
 
 
 def triangle_count(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
@@ -154,11 +148,22 @@ def triangle_count(edges: DataFrame, degrees: DataFrame | None = None) -> DataFr
 
 
 def triangle_sides(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
-    """``source_node, destination_node, via_degree``: each edge once per shared neighbor, with
-    that neighbor's degree, found without walking every two-hop path."""
-    corners = [(SRC, DST, "via_degree"), (SRC, "via_node", "destination_degree"), (DST, "via_node", "source_degree")]
-    sides = F.array(*[F.struct(low(a, b).alias(SRC), high(a, b).alias(DST), F.col(d).alias("via_degree")) for a, b, d in corners])
-    return triangles(edges, degrees).select(F.inline(sides))
+    """``source_node, destination_node, du, dv, via_degree``: each edge and the degrees of its ends
+    once per shared neighbor, with that neighbor's degree, found without walking every two-hop path."""
+    corners = [(SRC, "source_degree"), (DST, "destination_degree"), ("via_node", "via_degree")]
+
+    def side(a: tuple[str, str], b: tuple[str, str], via: tuple[str, str]) -> Column:
+        in_order = F.col(a[0]) < F.col(b[0])
+        return F.struct(
+            low(a[0], b[0]).alias(SRC),
+            high(a[0], b[0]).alias(DST),
+            F.when(in_order, F.col(a[1])).otherwise(F.col(b[1])).alias("du"),
+            F.when(in_order, F.col(b[1])).otherwise(F.col(a[1])).alias("dv"),
+            F.col(via[1]).alias("via_degree"),
+        )
+
+    s, d, v = corners
+    return triangles(edges, degrees).select(F.inline(F.array(side(s, d, v), side(s, v, d), side(d, v, s))))
 
 
 def clustering_coefficients(edges: DataFrame, degrees: DataFrame) -> DataFrame:

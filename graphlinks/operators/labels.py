@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 
 from graphlinks.functions.expressions import DST, SRC, seeded_hash
 from graphlinks.operators.graph import triangle_sides
-from graphlinks.operators.paths import DEFAULT_PATHS_PER_CELL, path_rows
+from graphlinks.operators.paths import DEFAULT_PATHS_PER_CELL, edges_with_degrees, path_rows
 from graphlinks.operators.scores import FEATURES, scored_sums, shared_sums
 from graphlinks.runtime import materialize
 
 HASH_BITS = 16
 EXACT_ORDER_LIMIT = 100_000
 #: Paths let through for each missing link that is wanted.
-FIRST_SHARE = 4
+FIRST_SHARE = 2
 
 
 def missing_links(candidates: DataFrame) -> DataFrame:
@@ -101,8 +101,8 @@ def chosen_missing_sums(
         known = known.unionByName(taken.select(SRC, DST))
     share = min(1.0, first_share * k / paths) if paths else 1.0
     while True:
-        pairs = path_rows(edges, degrees, {"via": F.col("via_degree")}, with_end_degree=False, paths_per_cell=paths_per_cell).select(
-            SRC, DST, F.col("via").alias("via_degree")
+        pairs = path_rows(edges, degrees, paths_per_cell).select(
+            SRC, DST, F.col("source_degree").alias("du"), F.col("destination_degree").alias("dv"), "via_degree"
         )
         if share < 1:
             pairs = pairs.where(negative_hash(seed) < F.lit(int(share * 2**64) - 2**63))
@@ -133,10 +133,11 @@ def labeled_sums(
     """All positives plus the balanced negatives with their ``label`` and ``shared_sums``.
 
     Rows = P + min(P, M); every pair appears once, with one label.  The triangles and
-    paths that find a pair also tell its shared neighbors.
+    paths that find a pair also tell its shared neighbors and its degrees.
     """
-    positives = materialize(triangle_sides(edges, degrees).groupBy(SRC, DST).agg(*shared_sums()))
-    negatives = chosen_missing_sums(edges, degrees, positives.count(), seed, paths_per_cell=paths_per_cell)
+    ranked = materialize(edges_with_degrees(edges, degrees))
+    positives = materialize(triangle_sides(ranked).groupBy(SRC, DST).agg(*shared_sums()))
+    negatives = chosen_missing_sums(ranked, degrees, positives.count(), seed, paths_per_cell=paths_per_cell)
     return positives.withColumn("label", F.lit(1)).unionByName(negatives.withColumn("label", F.lit(0)))
 
 
@@ -153,6 +154,6 @@ def balanced_negatives(edges: DataFrame, degrees: DataFrame, seed: int = 42) ->
     return chosen.select(SRC, DST, F.lit(0).alias("label"))
 
 
-def with_features(labeled: DataFrame, degrees: DataFrame) -> DataFrame:
+def with_features(labeled: DataFrame) -> DataFrame:
     """The pairs of ``labeled_sums`` with their seven features."""
-    return scored_sums(labeled, degrees, ["label"]).select(SRC, DST, *FEATURES, "label")
+    return scored_sums(labeled, ["label"]).select(SRC, DST, *FEATURES, "label")

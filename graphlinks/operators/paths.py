@@ -6,15 +6,13 @@ paths, so one hub can produce billions of rows in the single task that owns
 its join key.  Sizing by input bytes (as adaptive skew handling does) cannot
 see this: the hub's input is small, its output is quadratic.
 
-Here every middle node's neighbors are spread over an ``s x s`` grid of join
-cells, with ``s`` chosen from the node's degree so that no cell produces more
-than ``paths_per_cell`` paths.  A left row for neighbor ``u`` goes to row
-``a = hash(u) mod s`` and is copied to every column ``b``; a right row for
-``v`` goes to column ``b = hash(v) mod s`` and is copied to every row ``a``.
-The pair ``(u, v)`` therefore meets in exactly one cell, ``(a(u), b(v))``, so
-each path is produced once.  Replication costs ``2 s d`` rows per hub, a small
-fraction of its ``d^2 / 2`` paths; ordinary nodes get ``s = 1`` and are joined
-exactly as an unsalted equi-join would.
+Here every middle node's neighbors are dealt over ``s`` buckets by hash, with ``s``
+chosen from the node's degree so that no join cell produces more than about
+``paths_per_cell`` paths.  There is a cell for every two buckets and one for
+every single bucket; a neighbor goes to the ``s`` cells of its bucket.  Two neighbors
+thus meet in the cell of their two buckets, and each path is produced once.
+Replication costs ``s d`` rows per hub, a small fraction of its ``d^2 / 2`` paths;
+ordinary nodes get ``s = 1`` and are joined exactly as an unsalted equi-join would.
 """
 
 from __future__ import annotations
@@ -45,26 +43,27 @@ def degree_lookup(degrees: DataFrame, key: str, degree: str) -> DataFrame:
     return degrees.select(F.col("node").alias(key), F.col("degree").alias(degree))
 
 
-def neighbor_rows(
-    edges: DataFrame,
-    degrees: DataFrame | None = None,
-    with_end_degree: bool = True,
-) -> DataFrame:
-    """``via_node, end_node, via_degree[, end_degree]``: the neighbor relation.
+def edges_with_degrees(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
+    """The edges with the degrees ``du, dv`` of both ends; as they are if they have them.
 
     Degrees are attached with equi-joins on the node id.  The degree table has
     one row per node; adaptive execution broadcasts it when its measured size
     is under the broadcast threshold and otherwise keeps a shuffle join (with
     skew splitting for hubs), so nothing is broadcast without a size check.
     """
+    if "du" in edges.columns:
+        return edges
     degrees = node_degrees(edges) if degrees is None else degrees
-    rows = symmetric_edges(edges).select(
-        F.col(SRC).alias("via_node"), F.col(DST).alias("end_node")
-    )
-    rows = rows.join(degree_lookup(degrees, "via_node", "via_degree"), "via_node")
-    if with_end_degree:
-        rows = rows.join(degree_lookup(degrees, "end_node", "end_degree"), "end_node")
-    return rows
+    return edges.select(SRC, DST).join(degree_lookup(degrees, SRC, "du"), SRC).join(degree_lookup(degrees, DST, "dv"), DST)
+
+
+def neighbor_rows(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
+    """``via_node, end_node, via_degree, end_degree``: the neighbor relation."""
+    ends = [
+        F.struct(F.col(via).alias("via_node"), F.col(end).alias("end_node"), F.col(d).alias("via_degree"), F.col(e).alias("end_degree"))
+        for via, end, d, e in ((SRC, DST, "du", "dv"), (DST, SRC, "dv", "du"))
+    ]
+    return edges_with_degrees(edges, degrees).select(F.inline(F.array(*ends)))
 
 
 def grid_side(degree: str, paths_per_cell: int) -> F.Column:
@@ -74,75 +73,48 @@ def grid_side(degree: str, paths_per_cell: int) -> F.Column:
     return F.greatest(F.lit(1), F.least(s, F.col(degree))).cast("int")
 
 
-def pair_neighbors(
-    rows: DataFrame,
-    left_keep: list[F.Column] | None = None,
-    right_keep: list[F.Column] | None = None,
-    paths_per_cell: int = DEFAULT_PATHS_PER_CELL,
-) -> DataFrame:
+def pair_neighbors(rows: DataFrame, paths_per_cell: int = DEFAULT_PATHS_PER_CELL) -> DataFrame:
     """Pair up the neighbors of every middle node on a hub-aware grid.
 
-    ``rows`` holds ``via_node, end_node, via_degree`` where ``via_degree`` is
-    the number of rows of that ``via_node`` (it sizes the grid).  Returns one
-    row per ``(via_node, source_node < destination_node)`` with the extra
-    left and right columns (expressions over ``rows``).
+    ``rows`` holds ``via_node, end_node, via_degree, end_degree`` where ``via_degree`` is at
+    least the number of rows of that ``via_node`` (it sizes the grid).  Returns ``via_node,
+    via_degree`` once per ``source_node < destination_node``, with ``source_degree`` and
+    ``destination_degree``.
     """
     # A middle node with one neighbor forms no path; its rows need not move.
-    rows = rows.where(F.col("via_degree") > 1).withColumn("cells", grid_side("via_degree", paths_per_cell))
-    bucket = F.pmod(F.xxhash64("end_node"), F.col("cells")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
-    left = rows.select(
-        "via_node",
-        F.col("end_node").alias(SRC),
-        *(left_keep or []),
-        bucket.alias("cell_a"),
-        every.alias("cell_b"),
+    sides = grid_side("via_degree", paths_per_cell)
+    bucket = F.pmod(F.xxhash64("end_node"), sides).cast("int")
+    keys = ["via_node", "via_degree", "cell_a", "cell_b"]
+    # Both sides of the join read the same rows, hash-partitioned on the join keys, so
+    # they are shuffled once.
+    sent = (
+        rows.where(F.col("via_degree") > 1)
+        .select("via_node", "via_degree", "end_node", "end_degree", bucket.alias("own"), F.explode(F.sequence(F.lit(0), sides - 1)).alias("other"))
+        .select("via_node", "via_degree", F.least("own", "other").alias("cell_a"), F.greatest("own", "other").alias("cell_b"), "end_node", "end_degree")
+        .repartition(fan_out_partitions(rows), *keys)
     )
-    right = rows.select(
-        "via_node",
-        F.col("end_node").alias(DST),
-        *(right_keep or []),
-        bucket.alias("cell_b"),
-        every.alias("cell_a"),
+    left = sent.select(*keys, F.col("end_node").alias(SRC), F.col("end_degree").alias("source_degree"), bucket.alias("left_bucket"))
+    right = sent.select(*keys, F.col("end_node").alias(DST), F.col("end_degree").alias("destination_degree"), bucket.alias("right_bucket"))
+    # Two neighbors of one bucket share all cells of that bucket; they count in its own.
+    once = (F.col("cell_a") == F.col("cell_b")) | (F.col("left_bucket") != F.col("right_bucket"))
+    return (
+        left.join(right, keys)
+        .where((F.col(SRC) < F.col(DST)) & once)
+        .select("via_node", "via_degree", SRC, DST, "source_degree", "destination_degree")
     )
-    keys = ["via_node", "cell_a", "cell_b"]
-    # Both sides are hash-partitioned on the join keys with the same width, so
-    # the sort-merge join reuses this partitioning and adds no shuffle.
-    n = fan_out_partitions(rows)
-    left = left.repartition(n, *keys)
-    right = right.repartition(n, *keys)
-    return left.join(right, keys).where(F.col(SRC) < F.col(DST)).drop("cell_a", "cell_b")
-
-
-def path_rows(
-    edges: DataFrame,
-    degrees: DataFrame | None = None,
-    left_columns: dict[str, F.Column] | None = None,
-    with_end_degree: bool = True,
-    paths_per_cell: int = DEFAULT_PATHS_PER_CELL,
-) -> DataFrame:
-    """One row per path ``u - w - v`` with ``u < v``.
 
-    Columns: ``source_node`` (u), ``via_node`` (w), ``destination_node`` (v),
-    and when ``with_end_degree`` also ``source_degree`` and
-    ``destination_degree``.  ``left_columns`` are extra expressions over the
-    neighbor rows (which hold ``via_degree``) evaluated once per edge end on
-    the left side of the join rather than once per path.
-    """
-    rows = neighbor_rows(edges, degrees, with_end_degree)
-    extra = [expr.alias(name) for name, expr in (left_columns or {}).items()]
-    left_degree = [F.col("end_degree").alias("source_degree")] if with_end_degree else []
-    right_degree = [F.col("end_degree").alias("destination_degree")] if with_end_degree else []
-    return pair_neighbors(rows, left_degree + extra, right_degree, paths_per_cell)
+
+def path_rows(edges: DataFrame, degrees: DataFrame | None = None, paths_per_cell: int = DEFAULT_PATHS_PER_CELL) -> DataFrame:
+    """One row per path ``u - w - v`` with ``u < v``: ``source_node`` (u), ``via_node`` (w),
+    ``destination_node`` (v) and their ``source_degree, via_degree, destination_degree``."""
+    return pair_neighbors(neighbor_rows(edges, degrees), paths_per_cell)
 
 
 def two_hop_paths(
     edges: DataFrame, paths_per_cell: int = DEFAULT_PATHS_PER_CELL, degrees: DataFrame | None = None
 ) -> DataFrame:
     """``source_node, via_node, destination_node`` for every path with u < v."""
-    return path_rows(edges, degrees, with_end_degree=False, paths_per_cell=paths_per_cell).select(
-        SRC, "via_node", DST
-    )
+    return path_rows(edges, degrees, paths_per_cell).select(SRC, "via_node", DST)
 
 
 def two_hop_pairs(

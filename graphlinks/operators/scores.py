@@ -105,18 +105,20 @@ def score_candidates(
 
 
 def shared_sums() -> list[Column]:
-    """Aggregates over a pair's shared neighbors (``via_degree``) from which all measures follow."""
+    """Aggregates over a pair's shared neighbors (``via_degree``), with the pair's own degrees
+    ``du`` and ``dv``, from which all measures follow."""
     return [
         F.count("via_degree").alias("cn"),
         F.sum(adamic_weight_units("via_degree")).alias("aa"),
         F.sum(resource_weight_units("via_degree")).alias("ra"),
+        F.max("du").alias("du"),
+        F.max("dv").alias("dv"),
     ]
 
 
-def scored_sums(pairs: DataFrame, degrees: DataFrame, keep: list[str]) -> DataFrame:
+def scored_sums(pairs: DataFrame, keep: list[str]) -> DataFrame:
     """The seven features of pairs that hold their ``shared_sums``; ``keep`` lists more columns to carry through."""
-    known = attach_degrees(pairs, degrees)
-    return known.select(SRC, DST, *_score_columns(F.col("cn"), F.col("du"), F.col("dv"), F.col("aa"), F.col("ra")), *keep)
+    return pairs.select(SRC, DST, *_score_columns(F.col("cn"), F.col("du"), F.col("dv"), F.col("aa"), F.col("ra")), *keep)
 
 
 def attach_degrees(pairs: DataFrame, degrees: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def edge_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def two_hop_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every path u - w - v with u < v."""
     edges, degrees = graph_of(spark, base_dir)
-    return path_rows(edges, degrees, with_end_degree=False).select(SRC, "via_node", DST)
+    return path_rows(edges, degrees).select(SRC, "via_node", DST)
 
 
 def triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,7 +184,7 @@ def labeled_links(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED)
 def labeled_feature_table(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Labeled pairs with features; only the labeled pairs are scored."""
     edges, degrees = graph_of(spark, base_dir)
-    return labels.with_features(labels.labeled_sums(edges, degrees, seed), degrees)
+    return labels.with_features(labels.labeled_sums(edges, degrees, seed))
 
 
 def link_features(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

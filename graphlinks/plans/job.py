@@ -89,7 +89,7 @@ def labeled_features(
     """
     edges = materialize(simple_graph(raw_edges))
     degrees = materialize(node_degrees(edges))
-    features = with_features(labeled_sums(edges, degrees, seed, paths_per_cell), degrees)
+    features = with_features(labeled_sums(edges, degrees, seed, paths_per_cell))
     labeled = materialize(train_test_split(features, seed, train_fraction))
     return edges, degrees, labeled
 

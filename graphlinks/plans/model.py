@@ -91,8 +91,9 @@ def train_link_classifier(
     would predict that label for every pair.
 
     Tree binning samples rows per partition, so the rows are first
-    hash-partitioned and sorted by pair: with the same seed and input the
-    fitted tree is then the same on every run, whatever the upstream layout.
+    hash-partitioned by pair and sorted by their features: with the same seed and input
+    the fitted tree is then the same on every run, whatever the upstream layout.  The
+    pair ids themselves need not move.
     """
     spark = train.sparkSession
     check_feature_slots(spark, width)
@@ -100,16 +101,19 @@ def train_link_classifier(
     if sorted(labels) != [0, 1]:
         raise ValueError(f"training data needs both labels 0 and 1, found {sorted(labels)}")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    *steps, forest = link_classifier(width, num_trees, max_depth, seed).getStages()
     training = (
-        train.repartition(partitions, SRC, DST)
-        .sortWithinPartitions(SRC, DST)
-        .withColumn("label", F.col("label").cast("double"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        train.select(*FEATURES, F.col("label").cast("double").alias("label"), F.pmod(F.hash(SRC, DST), F.lit(partitions)).alias("part"))
+        .repartitionById(partitions, "part")
+        .sortWithinPartitions(*FEATURES, "label")
     )
+    for step in steps:
+        training = step.transform(training)
     # The forest scans its input several times (metadata, split candidates,
-    # one pass per level); keep the shuffled training rows for those scans.
+    # one pass per level); keep the finished vectors for those scans.
+    training = training.select("norm_features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return link_classifier(width, num_trees, max_depth, seed).fit(training)
+        return PipelineModel([*steps, forest.fit(training)])
     finally:
         training.unpersist()
 

@@ -7,9 +7,12 @@ import pytest
 from graphlinks.functions.expressions import DST, SRC
 from graphlinks.operators.graph import node_degrees, simple_graph
 from graphlinks.operators.labels import labeled_sums, with_features
+from graphlinks.operators.paths import edges_with_degrees, path_rows
+from graphlinks.operators.recommend import two_step_scores
 from graphlinks.operators.requests import pair_neighborhoods
 from graphlinks.operators.scores import score_candidates
 from graphlinks.operators.sketches import minhash_signatures
+from graphlinks.plans.graph_queries import per_author_recommendations
 from graphlinks.runtime import SHUFFLE_CLEANUP, materialize, scratch_path
 
 
@@ -53,6 +56,12 @@ def test_neighbors_are_shuffled_once_for_both_ends_of_a_path(spark, shuffled):
     assert 0 < moved < 12_000
 
 
+def test_both_ends_of_a_path_read_one_shuffle(spark, shuffled):
+    edges = graph_from(spark, [(i, (i + 1) % 1000) for i in range(1000)])
+    ranked = materialize(edges_with_degrees(edges))
+    assert shuffled(path_rows(ranked), "shuffleRecordsWritten") == 2000
+
+
 def test_more_paths_are_dealt_over_more_parts(spark):
     from graphlinks.operators.paths import path_parts
 
@@ -81,8 +90,8 @@ def test_requests_carry_the_shorter_neighbor_list(spark, shuffled):
 def test_labeled_pairs_are_scored_without_another_walk(spark, shuffled):
     edges = graph_from(spark, [(i, j) for i in range(60) for j in range(i)] + [(59, 60)])
     degrees = node_degrees(edges)
-    features = with_features(labeled_sums(edges, degrees), degrees)
-    assert 0 < shuffled(features, "shuffleRecordsWritten") < 1770 * 58 / 5
+    features = with_features(labeled_sums(edges, degrees))
+    assert shuffled(features, "shuffleRecordsWritten") == 0
     every = {tuple(r) for r in score_candidates(edges, degrees).select(features.columns).collect()}
     rows = {tuple(r) for r in features.collect()}
     assert len(rows) == 1770 + 59 and rows == every
@@ -108,3 +117,18 @@ def test_a_stored_table_can_take_the_place_of_another(spark):
     path = scratch_path(spark, "turns")
     assert materialize(spark.range(5), path).count() == 5
     assert sorted(r[0] for r in materialize(spark.range(7, 9), path).collect()) == [7, 8]
+
+
+def test_recommendations_shuffle_neighbor_lists_instead_of_walks(spark, shuffled):
+    edges = graph_from(spark, [(0, i) for i in range(1, 301)])
+    degrees = node_degrees(edges)
+    found = two_step_scores(degrees.select("node"), edges, degrees)
+    assert 0 < shuffled(found, "shuffleRecordsWritten") < 300 * 299 / 10
+    assert found.count() == 300 * 299
+
+
+def test_only_the_best_partners_of_an_author_are_shuffled(spark, shuffled, tmp_out):
+    spark.createDataFrame([(0, i) for i in range(1, 301)], f"{SRC} long, {DST} long").write.parquet(f"{tmp_out}/coauthor_edges.parquet")
+    found = per_author_recommendations(spark, tmp_out, k=10)
+    assert 0 < shuffled(found, "shuffleRecordsWritten") < 6_000
+    assert found.count() == 300 * 10
