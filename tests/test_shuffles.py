@@ -5,12 +5,13 @@ import time
 import pytest
 
 from graphlinks.functions.expressions import DST, SRC
+from graphlinks.operators.distant import distant_pair_scores
 from graphlinks.operators.graph import node_degrees, simple_graph
 from graphlinks.operators.labels import labeled_sums, with_features
 from graphlinks.operators.paths import edges_with_degrees, path_rows
 from graphlinks.operators.recommend import two_step_scores
 from graphlinks.operators.requests import pair_neighborhoods
-from graphlinks.operators.scores import score_candidates
+from graphlinks.operators.scores import attach_degrees, score_candidates, shared_neighbor_rows
 from graphlinks.operators.sketches import minhash_signatures
 from graphlinks.plans.graph_queries import per_author_recommendations
 from graphlinks.runtime import SHUFFLE_CLEANUP, materialize, scratch_path
@@ -132,3 +133,20 @@ def test_only_the_best_partners_of_an_author_are_shuffled(spark, shuffled, tmp_o
     found = per_author_recommendations(spark, tmp_out, k=10)
     assert 0 < shuffled(found, "shuffleRecordsWritten") < 6_000
     assert found.count() == 300 * 10
+
+
+def test_chains_of_distant_pairs_are_found_without_shuffling_walks(spark, shuffled):
+    edges = materialize(graph_from(spark, [(0, i) for i in range(1, 301)] + [(i, 1000 + i) for i in range(1, 301)]))
+    degrees = materialize(node_degrees(edges))
+    requests = spark.createDataFrame([(1000 + i, i % 300 + 1) for i in range(1, 301)] + [(1, 2)], f"{SRC} long, {DST} long")
+    found = distant_pair_scores(requests, edges, degrees)
+    assert 0 < shuffled(found, "shuffleRecordsWritten") < 20_000
+    assert [r["three_step_paths"] for r in found.collect()] == [1] * 300
+
+
+def test_expanded_neighbors_of_requested_pairs_hold_ids_only(spark, shuffled):
+    edges = materialize(graph_from(spark, [(i, j) for i in range(60) for j in range(i)]))
+    degrees = materialize(node_degrees(edges))
+    shared = shared_neighbor_rows(materialize(attach_degrees(edges, degrees)), edges, degrees)
+    assert 0 < shuffled(shared, "dataSize") < 1770 * 59 * 40
+    assert shared.count() == 1770 * 58
