@@ -52,8 +52,8 @@ def write_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_run_report(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The six-statement run report, written as one text file and read back."""
-    split = split_table(spark, base_dir, seed)
-    counts = job.run_counts(graph_of(spark, base_dir)[1], split)
+    graph = graph_of(spark, base_dir)
+    counts = job.run_counts(graph[1], split_table(spark, base_dir, seed, graph))
     path = scratch_path(spark, "write_run_report")
     sinks.write_run_report(spark.createDataFrame([counts]), path)
     return sinks.read_run_report(spark, path)
