@@ -91,9 +91,8 @@ def train_link_classifier(
     would predict that label for every pair.
 
     Tree binning samples rows per partition, so the rows are first
-    hash-partitioned by pair and sorted by their features: with the same seed and input
-    the fitted tree is then the same on every run, whatever the upstream layout.  The
-    pair ids themselves need not move.
+    hash-partitioned and sorted by pair: with the same seed and input the
+    fitted tree is then the same on every run, whatever the upstream layout.
     """
     spark = train.sparkSession
     check_feature_slots(spark, width)
@@ -103,9 +102,10 @@ def train_link_classifier(
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     *steps, forest = link_classifier(width, num_trees, max_depth, seed).getStages()
     training = (
-        train.select(*FEATURES, F.col("label").cast("double").alias("label"), F.pmod(F.hash(SRC, DST), F.lit(partitions)).alias("part"))
-        .repartitionById(partitions, "part")
-        .sortWithinPartitions(*FEATURES, "label")
+        train.select(SRC, DST, *FEATURES, "label")
+        .repartition(partitions, SRC, DST)
+        .sortWithinPartitions(SRC, DST)
+        .withColumn("label", F.col("label").cast("double"))
     )
     for step in steps:
         training = step.transform(training)
